@@ -20,6 +20,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def as_datetime(value: str | _dt.datetime) -> _dt.datetime:
+    """A clock value given as text (``2026-06-30 12:00:00``) or datetime."""
+    if isinstance(value, _dt.datetime):
+        return value
+    return _dt.datetime.fromisoformat(str(value))
+
+
 def to_ntz(value: str | _dt.datetime | Column) -> Column:
     """A naive timestamp literal from text such as ``2026-06-30 12:00:00``."""
     if isinstance(value, Column):

@@ -68,3 +68,19 @@ def source_quality(spark: SparkSession, data_dir: str, as_of=PERIOD_END) -> Data
 def monthly_quality_trend(spark: SparkSession, data_dir: str, as_of=PERIOD_END) -> DataFrame:
     """Volume, rejections, overdue cases and score per month of registration."""
     return metrics.monthly_quality_trend(complaints(spark, data_dir, as_of))
+
+
+# Departments of the standard selection view.
+SELECTION_DEPTS = ["QA"]
+
+
+def selection_kpis(spark: SparkSession, data_dir: str, as_of=PERIOD_END, depts=None) -> DataFrame:
+    """Headline counts of the register filtered to chosen departments."""
+    from loomwatch.operators.browse import filter_complaints
+    from loomwatch.plans.complaints import register_complaints_view
+
+    rows = filter_complaints(
+        register_complaints_view(spark, data_dir, as_of), "common",
+        SELECTION_DEPTS if depts is None else depts,
+    )
+    return metrics.selection_kpis(rows)

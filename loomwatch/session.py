@@ -8,6 +8,7 @@ that every executor and a restarted driver see the same files.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -24,17 +25,23 @@ RECOMMENDED_CONF = {
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: a machine-local fallback would not
-    be visible to the other executors of a cluster.
+    When the session names none, a local-mode session (where this machine is
+    the whole cluster) gets a fresh folder of its own; any other session
+    raises, since a machine-local folder would not be visible to the other
+    executors of a cluster.
     """
     found = spark.sparkContext.getCheckpointDir()
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
+    if not found and spark.sparkContext.master.startswith("local"):
+        found = tempfile.mkdtemp(prefix="loomwatch-")
     if not found:
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder shared by the cluster; the jobs "
             "keep their tables and alarm state there"
         )
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(found)
     return found.rstrip("/")
 
 
