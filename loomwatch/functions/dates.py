@@ -53,7 +53,7 @@ def parse_register_date(text: Column | str) -> Column:
     Blank text, placeholders such as ``N/A`` or ``TBD`` and impossible dates
     read as null.
     """
-    return parse_day(text, "M/d/yyyy", "yyyy-MM-dd")
+    return parse_day(text, "M/d/yyyy", "yyyy-M-d")
 
 
 def days_between(start: Column | str, end: Column) -> Column:

@@ -16,6 +16,18 @@ from loomwatch.functions.dates import as_datetime
 
 FORMATS = ("csv", "json", "parquet")
 
+# CSV options that keep text exactly: no trimming, and values may span lines.
+_CSV_TEXT = {
+    "header": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "multiLine": True,
+}
+# On read, only an unquoted empty field is null: the null marker is set to a
+# control character that the writer never produces on its own, and a quoted
+# empty field reads as the empty string.
+_CSV_READ = {**_CSV_TEXT, "nullValue": "\u0001", "emptyValue": ""}
+
 
 def stamp(as_of) -> str:
     """Folder-safe form of a clock value, such as ``20260630T120000``."""
@@ -36,7 +48,7 @@ def write_table(
     if partition_by:
         w = w.partitionBy(*partition_by)
     if fmt == "csv":
-        w.option("header", True).csv(path)
+        w.options(**_CSV_TEXT).csv(path)
     elif fmt == "json":
         w.option("ignoreNullFields", False).json(path)
     else:
@@ -47,7 +59,7 @@ def read_back(spark: SparkSession, path: str, fmt: str, like: DataFrame) -> Data
     """Read a table written by :func:`write_table` with ``like``'s schema."""
     r = spark.read.schema(like.schema)
     if fmt == "csv":
-        return r.option("header", True).csv(path)
+        return r.options(**_CSV_READ).csv(path)
     if fmt == "json":
         return r.json(path)
     return r.parquet(path)
