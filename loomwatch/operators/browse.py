@@ -128,8 +128,13 @@ def distinct_repeats(df: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("repeat_count"),
         F.min(
             F.struct(
-                order_key().alias("o"), "source_id", "source_ord", "file_path", "row_seq",
-                "sr_no", "registered_at", "dept",
+                order_key().alias("o"),
+                # Rows sharing the first position (a serial delivered twice
+                # with different content) resolve to a dated row first, then
+                # the earliest date, then the department.
+                F.col("registered_at").isNull().alias("_undated"), "registered_at",
+                F.col("dept").isNull().alias("_no_dept"), "dept",
+                "source_id", "source_ord", "file_path", "row_seq", "sr_no",
             )
         ).alias("m"),
     )

@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from loomwatch.settings import BAND_AVERAGE, BAND_GOOD, COMMON, SCORE_WEIGHTS
 
-_ZERO = F.lit(0).cast("bigint")
-
 
 def _is(decision: str) -> Column:
     return F.lower(F.col("decision")) == decision
@@ -63,14 +61,12 @@ def band(score: Column) -> Column:
     )
 
 
-# Named conditions counted by the summaries.
-MEASURES: dict[str, Column] = {
-    "accepted": _is("accepted"),
-    "rejected": F.col("is_rejected"),
-    "overdue": F.col("is_overdue"),
-    "repeats": F.col("is_repeat"),
-    "critical": F.col("is_critical"),
-}
+def measure(name: str) -> Column:
+    """Named conditions counted by the summaries."""
+    if name == "accepted":
+        return _is("accepted")
+    flags = {"rejected": "is_rejected", "overdue": "is_overdue", "repeats": "is_repeat", "critical": "is_critical"}
+    return F.col(flags[name])
 
 
 def with_top_issue(
@@ -90,7 +86,7 @@ def with_top_issue(
     by_issue = kept.groupBy(*keys, "issue").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.min(order_key()).alias("_first"),
-        *[F.count_if(MEASURES[m]).alias(m) for m in measures],
+        *[F.count_if(measure(m)).alias(m) for m in measures],
     )
     top = F.min(
         F.when(
@@ -108,7 +104,7 @@ def with_top_issue(
         "total",
         *measures,
         F.col("_top.issue").alias("top_issue"),
-        F.coalesce(-F.col("_top.neg_rows"), _ZERO).cast("bigint").alias("issue_rows"),
+        F.coalesce(-F.col("_top.neg_rows"), F.lit(0)).cast("bigint").alias("issue_rows"),
     )
 
 

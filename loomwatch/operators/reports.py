@@ -30,18 +30,23 @@ REPORT_TITLES = {
     "issue": "Complaints by issue",
 }
 
-_KIND_FILTER: dict[str, Column] = {
-    "weekly": F.lit(True),
-    "critical": F.col("is_critical"),
-    "rejected": F.col("is_rejected"),
-    "overdue": F.col("is_overdue"),
-    "repeat": F.col("is_repeat"),
-    "department": F.lit(True),
-    "customer": F.lit(True),
-    "issue": F.lit(True),
+_KIND_FLAG = {
+    "weekly": None,
+    "critical": "is_critical",
+    "rejected": "is_rejected",
+    "overdue": "is_overdue",
+    "repeat": "is_repeat",
+    "department": None,
+    "customer": None,
+    "issue": None,
 }
 
 
+def _kind_filter() -> dict[str, Column]:
+    """Rows each report kind keeps when no value list is given."""
+    return {k: (F.lit(True) if f is None else F.col(f)) for k, f in _KIND_FLAG.items()}
+
+
 def select_sources(df: DataFrame, sources: Sequence[str] = ()) -> DataFrame:
     """Complaints of the chosen sources; choosing none means the register."""
     chosen = list(sources) or [COMMON]
@@ -61,7 +66,7 @@ def report_kpis(df: DataFrame) -> DataFrame:
 def report_kinds_of_row() -> Column:
     """The report kinds (without value lists) that include each row."""
     return F.filter(
-        F.array(*[F.when(cond, F.lit(k)) for k, cond in _KIND_FILTER.items()]),
+        F.array(*[F.when(cond, F.lit(k)) for k, cond in _kind_filter().items()]),
         lambda k: k.isNotNull(),
     )
 
@@ -76,7 +81,7 @@ def report_headlines(
     rows left over.
     """
     aggs = []
-    for kind, cond in _KIND_FILTER.items():
+    for kind, cond in _kind_filter().items():
         aggs += [
             F.count_if(cond).alias(f"{kind}__total"),
             F.count_if(cond & F.col("is_critical")).alias(f"{kind}__critical"),

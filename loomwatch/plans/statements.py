@@ -200,7 +200,7 @@ FROM register_rows WHERE customer IS NOT NULL AND issue IS NOT NULL GROUP BY cus
 FIRST_OF_REPEATS_SQL = COMMON_ONLY + """
 SELECT customer, issue, CAST(sr_no AS BIGINT) AS sr_no, registered_at, dept, repeat_count
 FROM enriched WHERE repeat_count > 1
-QUALIFY row_number() OVER (PARTITION BY customer, issue ORDER BY line_no) = 1"""
+QUALIFY row_number() OVER (PARTITION BY customer, issue ORDER BY line_no, registered_at NULLS LAST, dept NULLS LAST) = 1"""
 
 COMPLAINT_LISTING_SQL = COMMON_ONLY + f"""
 SELECT sr_no, customer, {_label('registered_at')} AS registered, issue, dept, decision, days_open,
