@@ -144,6 +144,22 @@ enriched AS (
 )"""
 
 
+def enriched_at(as_of: str, all_sources: bool = True, received_until: str | None = None) -> str:
+    """The ``WITH`` clause of the enriched complaints at clock value ``as_of``
+    (a SQL timestamp literal), optionally only register rows received up to
+    ``received_until``; follow it with a ``SELECT ... FROM enriched``."""
+    reg = _REGISTER.strip()
+    if received_until is not None:
+        reg = reg.replace("FROM register_rows", f"FROM register_rows WHERE received_at <= {received_until}")
+    if all_sources:
+        return (
+            "WITH " + _FEEDS.strip() + ",\n" + reg
+            + ",\nall_rows AS (SELECT * FROM reg_rows UNION ALL BY NAME SELECT * FROM feed_rows),\n"
+            + _enriched("all_rows", as_of).strip() + "\n"
+        )
+    return "WITH " + reg + ",\n" + _enriched("reg_rows", as_of).strip() + "\n"
+
+
 ALL_SOURCES = (
     "WITH " + _FEEDS.strip() + ",\n" + _REGISTER.strip()
     + ",\nall_rows AS (SELECT * FROM reg_rows UNION ALL BY NAME SELECT * FROM feed_rows),\n"
@@ -330,6 +346,12 @@ m AS (SELECT strftime(registered_at, '%Y-%m') AS month, count(*) AS total,
 SELECT month, total, accepted, rejected, overdue, repeats,
   {_score('total', 'accepted', 'overdue', 'repeats')} AS score FROM m"""
 
+REGISTER_HEADLINES_SQL = COMMON_ONLY + """
+SELECT count(*) AS received, count(*) AS total, count(*) FILTER (is_critical) AS critical,
+  count(*) FILTER (is_rejected) AS rejected, count(*) FILTER (is_overdue) AS overdue,
+  count(*) FILTER (is_repeat) AS repeats
+FROM enriched"""
+
 QA_SELECTION_KPIS_SQL = COMMON_ONLY + """
 SELECT count(*) AS total, count(*) FILTER (is_rejected) AS rejected, count(*) FILTER (is_overdue) AS overdue,
   count(*) FILTER (is_repeat) AS repeats, count(*) FILTER (lower(decision) = 'accepted') AS accepted
@@ -591,6 +613,7 @@ STATEMENTS: dict[str, str] = {
     "source_quality": SOURCE_QUALITY_SQL,
     "monthly_quality_trend": MONTHLY_TREND_SQL,
     "selection_kpis": QA_SELECTION_KPIS_SQL,
+    "streaming_overview_kpis": REGISTER_HEADLINES_SQL,
     "select_sources": ACCOUNT_ROWS_SQL,
     "report_kpis": ACCOUNT_REJECTED_KPIS_SQL,
     "weekly_stats": WEEKLY_STATS_SQL,

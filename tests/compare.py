@@ -67,3 +67,32 @@ def diff(df, con, sql: str, limit: int = 5) -> str:
         f"spark {sum(a.values())} rows, sql {sum(b.values())} rows\n"
         f"  only in spark: {only_a}\n  only in sql: {only_b}"
     )
+
+
+def alarm_sequence(con, ticks, all_sources: bool = True, received_filter: bool = False) -> Counter:
+    """Alarms of daily checks computed one check at a time in plain Python.
+
+    Each check ages the complaints at its time (in DuckDB), groups the
+    overdue keys per department and alarms departments with any key not in
+    the state; the alarmed departments' keys then join the state.
+    """
+    from loomwatch.plans.statements import enriched_at
+
+    state = {r[0] for r in con.sql("SELECT alert_key FROM alert_keys").fetchall()}
+    routes = dict(con.sql("SELECT dept, recipient FROM dept_routes").fetchall())
+    out = Counter()
+    for t in ticks:
+        lit = f"TIMESTAMP '{t:%Y-%m-%d %H:%M:%S}'"
+        sql = enriched_at(lit, all_sources, lit if received_filter else None) + (
+            "SELECT dept, coalesce(customer, 'nan') || '|' || coalesce(issue, 'nan') || '|' || "
+            "CAST(days_open AS VARCHAR) FROM enriched WHERE is_overdue AND dept IS NOT NULL"
+        )
+        by_dept: dict[str, list[str]] = {}
+        for dept, key in con.sql(sql).fetchall():
+            by_dept.setdefault(dept, []).append(key)
+        alarmed = [d for d, keys in by_dept.items() if any(k not in state for k in keys)]
+        for d in alarmed:
+            out[(t.isoformat(), d, len(by_dept[d]), routes.get(d, routes.get("Other")))] += 1
+        for d in alarmed:
+            state.update(by_dept[d])
+    return out
