@@ -88,7 +88,9 @@ def prepare(df: DataFrame) -> DataFrame:
     pairs = pair_counts(df)
     # One row per source: bounded by the feed registry plus the register.
     named = F.broadcast(named_counts(pairs))
-    pairs = pairs.filter(F.col("issue").isNotNull()).select(
+    # The same pair aggregate feeds both joins, so Spark computes it once
+    # and reuses its shuffle output.
+    pairs = pairs.select(
         F.col("source_id").alias("_p_source"),
         F.col("customer").alias("_p_customer"),
         F.col("issue").alias("_p_issue"),
@@ -98,7 +100,7 @@ def prepare(df: DataFrame) -> DataFrame:
         pairs,
         (F.col("source_id") == F.col("_p_source"))
         & F.col("customer").eqNullSafe(F.col("_p_customer"))
-        & (F.col("issue") == F.col("_p_issue")),
+        & F.col("issue").eqNullSafe(F.col("_p_issue")),
         "left",
     )
     customer = F.when(F.col("named") == 0, fill_value(F.col("source_id"))).otherwise(

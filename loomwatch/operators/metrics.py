@@ -83,11 +83,20 @@ def with_top_issue(
     kept = df
     for k in keys:
         kept = kept.filter(F.col(k).isNotNull())
-    by_issue = kept.groupBy(*keys, "issue").agg(
+    # The heavy first step groups every row with fixed-width buffers only,
+    # so it runs as a hash aggregation; the first row in file order is found
+    # per file (smallest line), then among the few files of each group.
+    file_key = F.coalesce(F.col("file_path"), F.lit(""))
+    per_file = kept.groupBy(*keys, "issue", "source_ord", file_key.alias("_file")).agg(
         F.count(F.lit(1)).alias("_rows"),
-        F.min(order_key()).alias("_first"),
+        F.min("row_seq").alias("_line"),
         *[F.count_if(measure(m)).alias(m) for m in measures],
     )
+    by_issue = per_file.groupBy(*keys, "issue").agg(
+        F.sum("_rows").alias("_rows"),
+        F.min(F.struct("source_ord", "_file", "_line")).alias("_first"),
+        *[F.sum(m).alias(m) for m in measures],
+    )
     top = F.min(
         F.when(
             F.col("issue").isNotNull(),

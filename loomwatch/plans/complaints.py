@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loomwatch.operators.enrich import age, enrich, prepare
 from loomwatch.settings import COMMON, COMMON_KIND, PERIOD_END
-from loomwatch.sources.feeds import feed_layouts, feed_rows
+from loomwatch.sources.feeds import feed_rows, usable_layouts
 from loomwatch.sources.register import common_rows
 from loomwatch.sources.tables import read_table
 
@@ -43,7 +43,7 @@ def register_canonical(register: DataFrame) -> DataFrame:
 
 def feeds_canonical(lines: DataFrame, registry: DataFrame) -> DataFrame:
     """Account feed rows in the shared canonical columns."""
-    rows = feed_rows(lines, feed_layouts(lines, registry))
+    rows = feed_rows(lines, usable_layouts(lines, registry))
     return rows.withColumn("row_seq", F.col("line_no")).select(*CANONICAL)
 
 

@@ -73,17 +73,8 @@ def file_sources(lines: DataFrame, registry: DataFrame) -> DataFrame:
     under folders that no registry path prefixes are dropped.
     """
     files = lines.select("file_path").distinct()
-    prefixes = files.select(
-        "file_path",
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(1), F.length("file_path")),
-                lambda n: F.substring(F.col("file_path"), F.lit(1), n),
-            )
-        ).alias("path"),
-    )
     # The registry has one row per key account: a small, fixed table.
-    matched = prefixes.join(
+    matched = _prefixes(files).join(
         F.broadcast(registry.select("path", "source_id", "source_ord")), "path"
     )
     best = matched.groupBy("file_path").agg(
@@ -118,24 +109,43 @@ def _header_positions(fields: Column) -> dict[str, Column]:
     }
 
 
-def feed_layouts(lines: DataFrame, registry: DataFrame) -> DataFrame:
-    """Resolve every registered feed file's header into a layout row.
+def _prefixes(df: DataFrame) -> DataFrame:
+    """Every prefix of each row's ``file_path``, as ``path``."""
+    return df.withColumn(
+        "path",
+        F.explode(
+            F.transform(
+                F.sequence(F.lit(1), F.length("file_path")),
+                lambda n: F.substring(F.col("file_path"), F.lit(1), n),
+            )
+        ),
+    )
 
-    One row per distinct file that a registry path prefixes.  ``*_header``
-    names the header supplying each canonical column (null where the
-    fallback applies) and ``*_idx`` its 1-based field position, used to read
-    the data lines.  A file is usable when its header has at least three
-    fields; for other files every header column is null.
+
+def header_lines(lines: DataFrame, registry: DataFrame) -> DataFrame:
+    """Header line of every file with one, with the account it belongs to.
+
+    One small aggregation resolves the longest matching registry path and
+    drops re-delivered copies of a header line at the same time.
     """
-    files = file_sources(lines, registry)
-    headers = (
-        lines.filter(F.col("line_no") == 0)
-        .select("file_path", drop_trailing_cr("line").alias("header"))
-        .dropDuplicates(["file_path"])
+    heads = lines.filter(F.col("line_no") == 0).select(
+        "file_path", drop_trailing_cr("line").alias("header")
     )
-    h = files.join(headers, "file_path", "left").withColumn(
-        "fields", F.when(F.col("header").isNotNull(), csv_fields("header"))
+    # The registry has one row per key account: a small, fixed table.
+    matched = _prefixes(heads).join(
+        F.broadcast(registry.select("path", "source_id", "source_ord")), "path"
     )
+    best = matched.groupBy("file_path").agg(
+        F.min(F.struct(-F.length("path"), "source_ord", "source_id")).alias("m"),
+        F.min("header").alias("header"),
+    )
+    return best.select("file_path", "m.source_id", "m.source_ord", "header")
+
+
+def _resolve(h: DataFrame) -> DataFrame:
+    """Layout columns from ``file_path``, ``source_id``, ``source_ord`` and
+    the header text (null when the file has no header line)."""
+    h = h.withColumn("fields", F.when(F.col("header").isNotNull(), csv_fields("header")))
     fields = F.col("fields")
     n = F.coalesce(F.size(fields), F.lit(0))
     usable = n >= MIN_HEADER_FIELDS
@@ -154,6 +164,27 @@ def feed_layouts(lines: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+def usable_layouts(lines: DataFrame, registry: DataFrame) -> DataFrame:
+    """Layouts of the registered files that can be read (header of at least
+    three fields): all that reading the data lines needs."""
+    return _resolve(header_lines(lines, registry)).filter("usable")
+
+
+def feed_layouts(lines: DataFrame, registry: DataFrame) -> DataFrame:
+    """Resolve every registered feed file's header into a layout row.
+
+    One row per distinct file that a registry path prefixes.  ``*_header``
+    names the header supplying each canonical column (null where the
+    fallback applies) and ``*_idx`` its 1-based field position, used to read
+    the data lines.  A file is usable when its header has at least three
+    fields; for other files, including files without a header line, every
+    header column is null.
+    """
+    files = file_sources(lines, registry)
+    heads = header_lines(lines, registry).select("file_path", "header")
+    return _resolve(files.join(heads, "file_path", "left"))
+
+
 def layout_view(layouts: DataFrame) -> DataFrame:
     """The public columns of :func:`feed_layouts`."""
     return layouts.select(*LAYOUT_COLUMNS)
@@ -174,8 +205,7 @@ def feed_rows(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     data = lines.filter(F.col("line_no") > 0).select(
         "file_path", "line_no", drop_trailing_cr("line").alias("text")
     ).filter(F.col("text") != "")
-    usable = layouts.filter("usable")
-    joined = data.join(usable, "file_path").withColumn("fields", csv_fields("text"))
+    joined = data.join(layouts.filter("usable"), "file_path").withColumn("fields", csv_fields("text"))
     action = _field("action_idx")
     return joined.select(
         "source_id",
@@ -200,7 +230,7 @@ def feed_rows(lines: DataFrame, layouts: DataFrame) -> DataFrame:
 
 def read_account_feed(lines: DataFrame, registry: DataFrame) -> DataFrame:
     """Every registered feed's data lines in canonical complaint columns."""
-    return feed_rows(lines, feed_layouts(lines, registry)).select(*FEED_COLUMNS)
+    return feed_rows(lines, usable_layouts(lines, registry)).select(*FEED_COLUMNS)
 
 
 def feed_status(lines: DataFrame, registry: DataFrame) -> DataFrame:
@@ -212,22 +242,13 @@ def feed_status(lines: DataFrame, registry: DataFrame) -> DataFrame:
     """
     layouts = feed_layouts(lines, registry)
     files = lines.select("file_path").distinct()
-    prefixes = files.select(
-        "file_path",
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(1), F.length("file_path")),
-                lambda n: F.substring(F.col("file_path"), F.lit(1), n),
-            )
-        ).alias("path"),
-    )
-    per_path = prefixes.join(F.broadcast(registry.select("path")), "path").groupBy(
+    per_path = _prefixes(files).join(F.broadcast(registry.select("path")), "path").groupBy(
         "path"
     ).agg(F.count("*").alias("files"))
     usable_files = layouts.groupBy("source_id").agg(
         F.count_if("usable").alias("usable_files")
     )
-    rows = feed_rows(lines, layouts).groupBy("source_id").agg(F.count("*").alias("rows"))
+    rows = feed_rows(lines, layouts).groupBy("source_id").agg(F.count(F.lit(1)).alias("rows"))
     files_n = F.coalesce(F.col("files"), F.lit(0)).cast("bigint")
     out = (
         registry.join(per_path, "path", "left")
