@@ -31,14 +31,40 @@ def alert_key_expr() -> Column:
     )
 
 
-def alert_key(df: DataFrame) -> DataFrame:
-    """Add the de-duplication key of each complaint."""
-    return df.withColumn("alert_key", alert_key_expr())
+def record_key_expr() -> Column:
+    """``source|serial|department|age``; a missing part is written ``nan``.
+
+    Unlike the content key, it names the complaint itself, so a newer
+    complaint of the same customer and issue can never reuse an older one's
+    key and stay silent, in its own department or another.
+    """
+    return F.concat_ws(
+        "|",
+        *[
+            F.coalesce(F.col(c).cast("string"), F.lit(MISSING_PART))
+            for c in ("source_id", "sr_no", "dept", "days_open")
+        ],
+    )
+
+
+KEY_MODES = ("content", "record")
+
+
+def alert_key(df: DataFrame, key_mode: str = "content") -> DataFrame:
+    """Add the de-duplication key of each complaint.
+
+    ``content`` keys on customer, issue and age; ``record`` on source,
+    serial, department and age.
+    """
+    if key_mode not in KEY_MODES:
+        raise ValueError(f"unknown key mode {key_mode!r}; expected one of {KEY_MODES}")
+    key = alert_key_expr() if key_mode == "content" else record_key_expr()
+    return df.withColumn("alert_key", key)
 
 
-def alarm_candidates(df: DataFrame) -> DataFrame:
+def alarm_candidates(df: DataFrame, key_mode: str = "content") -> DataFrame:
     """Overdue complaints with a department, keyed; others never alarm."""
-    return alert_key(df.filter(F.col("is_overdue") & F.col("dept").isNotNull()))
+    return alert_key(df.filter(F.col("is_overdue") & F.col("dept").isNotNull()), key_mode)
 
 
 def known_keys(state: DataFrame) -> DataFrame:

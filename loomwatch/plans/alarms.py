@@ -155,17 +155,21 @@ def run_check(
 
 def alarm_check(
     spark: SparkSession, data_dir: str, as_of=PERIOD_END, run_id: str | None = None,
-    store: str | None = None,
+    store: str | None = None, key_mode: str = "content",
 ) -> DataFrame:
     """Run one overdue-alarm check and record outbox, log and alert state.
 
     ``run_id`` defaults to one derived from ``as_of``, so repeating the
     standard check rewrites the same run; pass a new id for a further run.
+    ``key_mode`` chooses content keys (customer, issue, age; the default)
+    or record keys (source, serial, department, age); a store should keep
+    to one mode.
     """
-    base = store or work_dir(spark, "alarm_check", data_dir)
+    base = store or work_dir(spark, f"alarm_check_{key_mode}", data_dir)
     rid = run_id or f"check-{stamp(as_of)}"
+    candidates = alarms.alarm_candidates(complaints(spark, data_dir, as_of), key_mode)
     return run_check(
-        spark, _candidates(spark, data_dir, as_of), _state(spark, data_dir),
+        spark, candidates, _state(spark, data_dir),
         read_table(spark, data_dir, "dept_routes"), base, rid, as_of,
     )
 

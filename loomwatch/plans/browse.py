@@ -152,3 +152,10 @@ def alert_key(spark: SparkSession, data_dir: str, as_of=PERIOD_END) -> DataFrame
     from loomwatch.operators.alarms import alert_key_expr
 
     return register_complaints_view(spark, data_dir, as_of).select("sr_no", alert_key_expr().alias("alert_key"))
+
+
+def alert_key_by_record(spark: SparkSession, data_dir: str, as_of=PERIOD_END) -> DataFrame:
+    """The record-based alarm key of every register complaint."""
+    from loomwatch.operators.alarms import record_key_expr
+
+    return register_complaints_view(spark, data_dir, as_of).select("sr_no", record_key_expr().alias("alert_key"))

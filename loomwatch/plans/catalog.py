@@ -28,6 +28,7 @@ JOBS: dict[str, Job] = {
     "complaint_listing": browse.complaint_listing,
     "classify_severity": browse.classify_severity,
     "alert_key": browse.alert_key,
+    "alert_key_by_record": browse.alert_key_by_record,
     "filter_complaints": browse.filter_complaints,
     "filter_date_range": browse.filter_date_range,
     "select_report_rows": browse.select_report_rows,

@@ -237,6 +237,11 @@ ALERT_KEY_SQL = COMMON_ONLY + """
 SELECT sr_no, coalesce(customer, 'nan') || '|' || coalesce(issue, 'nan') || '|' || CAST(days_open AS VARCHAR) AS alert_key
 FROM enriched"""
 
+RECORD_KEY_SQL = COMMON_ONLY + """
+SELECT sr_no, coalesce(source_id, 'nan') || '|' || coalesce(sr_no, 'nan') || '|' || coalesce(dept, 'nan') || '|'
+  || CAST(days_open AS VARCHAR) AS alert_key
+FROM enriched"""
+
 QA_BROWSE_SQL = COMMON_ONLY + """
 SELECT sr_no, customer, issue, dept, decision, days_open, is_critical FROM enriched
 WHERE dept IN ('QA', 'Packing') AND decision IN ('Rejected', 'Pending') AND is_critical"""
@@ -593,6 +598,7 @@ STATEMENTS: dict[str, str] = {
     "complaint_listing": COMPLAINT_LISTING_SQL,
     "classify_severity": SEVERITY_SQL,
     "alert_key": ALERT_KEY_SQL,
+    "alert_key_by_record": RECORD_KEY_SQL,
     "filter_complaints": QA_BROWSE_SQL,
     "filter_date_range": MARCH_COMPLAINTS_SQL,
     "select_report_rows": ISSUE_REPORT_ROWS_SQL,

@@ -50,6 +50,22 @@ def test_three_runs_from_empty_state(spark, tmp_path):
     ]
 
 
+def test_record_keys_let_the_newer_complaint_alarm(spark, tmp_path):
+    canon = canonical_complaints(
+        register(spark, EDGE_REGISTER), feed(spark, EDGE_FEED), registry(spark, [("Acme", "feeds/acme/")])
+    )
+    empty = spark.createDataFrame([], SCHEMAS["alert_keys"])
+    store = str(tmp_path / "alarms")
+
+    def run(as_of, rid):
+        cand = alarms.alarm_candidates(enrich(canon, as_of), "record")
+        return alarm_jobs.run_check(spark, cand, empty, _routes(spark), store, rid, as_of).collect()
+
+    assert _outbox(run("2026-06-10 12:00:00", "r1")) == [("QA", 2), ("Yarn", 1)]
+    assert run("2026-06-10 12:10:00", "r2") == []
+    assert _outbox(run("2026-06-11 12:00:00", "r3")) == [("Packing", 1), ("QA", 2), ("Yarn", 1)]
+
+
 def test_department_without_route_uses_default(spark):
     depts = spark.createDataFrame([("QA",), ("Dyeing",)], "dept string")
     got = {r.dept: (r.recipient, r.by_default) for r in alarms.route_alarms(depts, _routes(spark)).collect()}
