@@ -19,6 +19,20 @@ from loomwatch.operators.metrics import order_key
 from loomwatch.settings import AGED_AFTER_DAYS, COMMON, REPORT_DETAIL_ROWS
 
 
+# Columns that order rows sharing one file position (a serial delivered
+# more than once with different content): dated rows first, then by date,
+# customer, issue, department, decision and age, missing values last.
+TIE_COLUMNS = ("registered_at", "customer", "issue", "dept", "decision", "days_open")
+
+
+def file_order_columns() -> list[Column]:
+    """Sort columns of file order with a deterministic tie-break."""
+    cols = [order_key()]
+    for c in TIE_COLUMNS:
+        cols += [F.col(c).isNull(), F.col(c)]
+    return cols
+
+
 def _yes_no(flag: str) -> Column:
     return F.when(F.col(flag), "Yes").otherwise("No")
 
@@ -103,18 +117,20 @@ def lookup_complaint(
     # The request list is a parameter of the call, small by construction.
     hits = df.join(F.broadcast(wanted), ["source_id", "sr_no"])
     cols = [c for c in df.columns if c not in ("source_id", "sr_no")]
+    keys = [c.alias(f"_k{i}") for i, c in enumerate(file_order_columns())]
     first = hits.groupBy("source_id", "sr_no").agg(
-        F.min(F.struct(order_key().alias("o"), *[F.col(c) for c in cols])).alias("m")
+        F.min(F.struct(*keys, *[F.col(c) for c in cols])).alias("m")
     )
     return first.select("source_id", "sr_no", *[F.col(f"m.{c}").alias(c) for c in cols])
 
 
 def _first_rows(df: DataFrame, section: str, n: int) -> DataFrame:
     """The first ``n`` rows in file order, numbered from 1."""
-    top = df.withColumn("_o", order_key()).orderBy("_o").limit(n)
+    order = file_order_columns()
+    top = df.orderBy(*order).limit(n)
     # The window sees at most n rows.
-    pos = F.row_number().over(Window.orderBy("_o"))
-    return top.select(F.lit(section).alias("section"), pos.cast("int").alias("position"), "*").drop("_o")
+    pos = F.row_number().over(Window.orderBy(*file_order_columns()))
+    return top.select(F.lit(section).alias("section"), pos.cast("int").alias("position"), "*")
 
 
 def distinct_repeats(df: DataFrame) -> DataFrame:
@@ -133,14 +149,14 @@ def distinct_repeats(df: DataFrame) -> DataFrame:
                 # with different content) resolve to a dated row first, then
                 # the earliest date, then the department.
                 F.col("registered_at").isNull().alias("_undated"), "registered_at",
-                F.col("dept").isNull().alias("_no_dept"), "dept",
+                F.col("dept").isNull().alias("_no_dept"), "dept", "days_open",
                 "source_id", "source_ord", "file_path", "row_seq", "sr_no",
             )
         ).alias("m"),
     )
     return first.filter(F.col("repeat_count") > 1).select(
         "customer", "issue", "m.source_id", "m.source_ord", "m.file_path", "m.row_seq",
-        "m.sr_no", "m.registered_at", "m.dept", "repeat_count",
+        "m.sr_no", "m.registered_at", "m.dept", "m.days_open", "repeat_count",
     )
 
 
@@ -156,7 +172,7 @@ def active_alarm_feed(df: DataFrame) -> DataFrame:
     """
     common = df.filter(F.col("source_id") == COMMON)
     accounts = df.filter(F.col("source_id") != COMMON)
-    pairs = distinct_repeats(common).withColumn("days_open", F.lit(None).cast("bigint"))
+    pairs = distinct_repeats(common).withColumn("decision", F.lit(None).cast("string"))
     sections = [
         _first_rows(common.filter("is_overdue"), "overdue_common", 4),
         _first_rows(accounts.filter("is_overdue"), "overdue_accounts", 2),
@@ -200,8 +216,9 @@ def report_details(df: DataFrame, max_rows: int = REPORT_DETAIL_ROWS) -> DataFra
     """The first ``max_rows`` report rows with status and age, and how many
     rows are left over (the same value on every row)."""
     total = df.agg(F.count(F.lit(1))).scalar()
-    top = df.withColumn("_o", order_key()).orderBy("_o").limit(max_rows)
-    pos = F.row_number().over(Window.orderBy("_o"))
+    top = df.orderBy(*file_order_columns()).limit(max_rows)
+    # The window sees at most max_rows rows.
+    pos = F.row_number().over(Window.orderBy(*file_order_columns()))
     status = severity_columns()[2]
     return top.select(
         pos.cast("int").alias("position"), "sr_no", "customer", "issue", "dept",

@@ -216,7 +216,7 @@ FROM register_rows WHERE customer IS NOT NULL AND issue IS NOT NULL GROUP BY cus
 FIRST_OF_REPEATS_SQL = COMMON_ONLY + """
 SELECT customer, issue, CAST(sr_no AS BIGINT) AS sr_no, registered_at, dept, repeat_count
 FROM enriched WHERE repeat_count > 1
-QUALIFY row_number() OVER (PARTITION BY customer, issue ORDER BY line_no, registered_at NULLS LAST, dept NULLS LAST) = 1"""
+QUALIFY row_number() OVER (PARTITION BY customer, issue ORDER BY line_no, registered_at NULLS LAST, dept NULLS LAST, days_open) = 1"""
 
 COMPLAINT_LISTING_SQL = COMMON_ONLY + f"""
 SELECT sr_no, customer, {_label('registered_at')} AS registered, issue, dept, decision, days_open,
@@ -586,6 +586,68 @@ SELECT v.submission_id, v.source_id, len(v.errors) = 0 AS accepted, v.errors, r.
   v.customer, v.issue, v.dept
 FROM v LEFT JOIN refs r USING (submission_id)"""
 
+# File order with the tie-break for rows sharing one position.
+_FILE_ORDER = (
+    "source_ord, coalesce(file_path, ''), line_no, registered_at NULLS LAST, customer NULLS LAST, "
+    "issue NULLS LAST, dept NULLS LAST, decision NULLS LAST, days_open NULLS LAST"
+)
+
+_ACTION_DONE = f"(corrective_action IS NOT NULL AND {_strip('corrective_action')} <> '' AND lower({_strip('corrective_action')}) <> 'nan')"
+_RESOLVED = "lower(decision) IN ('accepted', 'closed')"
+
+TIMELINE_SQL = COMMON_ONLY + f"""
+SELECT CAST(sr_no AS BIGINT) AS sr_no, 1 AS stage_no, 'Registered' AS stage,
+  coalesce({_label('registered_at')}, '—') AS detail, true AS done, 'info' AS tone,
+  CASE WHEN registered_at IS NOT NULL THEN days_open END AS days_ago FROM enriched
+UNION ALL
+SELECT CAST(sr_no AS BIGINT), 2, 'Corrective Action',
+  CASE WHEN {_ACTION_DONE} THEN substr(corrective_action, 1, 40) ELSE 'Pending' END,
+  {_ACTION_DONE}, CASE WHEN {_ACTION_DONE} THEN 'good' ELSE 'waiting' END, CAST(NULL AS BIGINT) FROM enriched
+UNION ALL
+SELECT CAST(sr_no AS BIGINT), 3, 'QA Decision', decision, lower(decision) NOT IN ('pending', 'nan', ''),
+  CASE WHEN {_RESOLVED} THEN 'good' WHEN lower(decision) = 'rejected' THEN 'bad' ELSE 'waiting' END,
+  CAST(NULL AS BIGINT) FROM enriched
+UNION ALL
+SELECT CAST(sr_no AS BIGINT), 4, 'Closed / Resolved', CASE WHEN {_RESOLVED} THEN 'Resolved' ELSE 'Open' END,
+  {_RESOLVED}, CASE WHEN {_RESOLVED} THEN 'good' ELSE 'neutral' END, CAST(NULL AS BIGINT) FROM enriched"""
+
+LOOKUP_SQL = ALL_SOURCES + f""",
+req(source_id, sr_no) AS (VALUES ('common', '1000'), ('HALVORSEN WEAVES AS', 'B900'),
+  ('CASA LUMEN S.R.L.', '860'), ('common', '0'))
+SELECT e.source_id, e.sr_no, customer, issue, dept, decision, days_open, is_critical
+FROM enriched e JOIN req USING (source_id, sr_no)
+QUALIFY row_number() OVER (PARTITION BY e.source_id, e.sr_no ORDER BY {_FILE_ORDER}) = 1"""
+
+CRITICAL_DETAILS_SQL = COMMON_ONLY + f""",
+r AS (SELECT *, row_number() OVER (ORDER BY {_FILE_ORDER}) AS position FROM enriched WHERE is_critical)
+SELECT CAST(position AS INTEGER) AS position, sr_no, customer, issue, dept,
+  CASE WHEN {_RESOLVED} THEN 'resolved' WHEN lower(decision) = 'rejected' THEN 'rejected' ELSE 'open' END AS status,
+  days_open, greatest((SELECT count(*) FROM r) - 12, 0) AS more
+FROM r WHERE position <= 12"""
+
+ALARM_FEED_SQL = ALL_SOURCES + f""",
+firsts AS (
+  SELECT * REPLACE (CAST(NULL AS VARCHAR) AS decision) FROM enriched
+  WHERE source_id = 'common' AND repeat_count > 1
+  QUALIFY row_number() OVER (PARTITION BY customer, issue
+    ORDER BY line_no, registered_at NULLS LAST, dept NULLS LAST, days_open) = 1
+),
+sections AS (
+  SELECT 'overdue_common' AS section, row_number() OVER (ORDER BY {_FILE_ORDER}) AS position, *
+  FROM enriched WHERE source_id = 'common' AND is_overdue QUALIFY position <= 4
+  UNION ALL BY NAME
+  SELECT 'overdue_accounts' AS section, row_number() OVER (ORDER BY {_FILE_ORDER}) AS position, *
+  FROM enriched WHERE source_id <> 'common' AND is_overdue QUALIFY position <= 2
+  UNION ALL BY NAME
+  SELECT 'rejected_common' AS section, row_number() OVER (ORDER BY {_FILE_ORDER}) AS position, *
+  FROM enriched WHERE source_id = 'common' AND is_rejected QUALIFY position <= 3
+  UNION ALL BY NAME
+  SELECT 'repeat_common' AS section, row_number() OVER (ORDER BY {_FILE_ORDER}) AS position, *
+  FROM firsts QUALIFY position <= 3
+)
+SELECT section, CAST(position AS INTEGER) AS position, source_id, sr_no, customer, issue, dept, days_open
+FROM sections"""
+
 # Statement of each job result, by job name.
 STATEMENTS: dict[str, str] = {
     "enrich_complaints": ENRICH_COMPLAINTS_SQL,
@@ -647,4 +709,8 @@ STATEMENTS: dict[str, str] = {
     "reference_number": REFERENCE_NUMBERS_SQL,
     "intake_error_summary": INTAKE_ERRORS_SQL,
     "register_complaints": REGISTERED_BATCH_SQL,
+    "complaint_timeline": TIMELINE_SQL,
+    "lookup_complaint": LOOKUP_SQL,
+    "report_details": CRITICAL_DETAILS_SQL,
+    "active_alarm_feed": ALARM_FEED_SQL,
 }
