@@ -89,22 +89,17 @@ def unalerted_groups(candidates: DataFrame, state: DataFrame) -> DataFrame:
 def route_alarms(depts: DataFrame, routes: DataFrame, default_route: str = DEFAULT_ROUTE) -> DataFrame:
     """Recipient per department: its own route, else the default route.
 
-    Both look-ups are equi-joins against the small routing table.
+    The own route is an equi-join against the small routing table; the
+    default recipient is a single value, read as a scalar subquery.
     """
     own = F.broadcast(routes.select(F.col("dept"), F.col("recipient").alias("_own")))
-    fallback = F.broadcast(
-        routes.filter(F.col("dept") == default_route).select(
-            F.col("dept").alias("_route"), F.col("recipient").alias("_fallback")
-        )
-    )
-    j = depts.join(own, "dept", "left").withColumn("_route", F.lit(default_route)).join(
-        fallback, "_route", "left"
-    )
+    fallback = routes.filter(F.col("dept") == default_route).agg(F.min("recipient")).scalar()
+    j = depts.join(own, "dept", "left")
     return j.select(
         "*",
-        F.coalesce(F.col("_own"), F.col("_fallback")).alias("recipient"),
+        F.coalesce(F.col("_own"), fallback).alias("recipient"),
         F.col("_own").isNull().alias("by_default"),
-    ).drop("_own", "_fallback", "_route")
+    ).drop("_own")
 
 
 def alarm_outbox(groups: DataFrame, routes: DataFrame) -> DataFrame:

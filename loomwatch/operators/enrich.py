@@ -10,13 +10,14 @@ the jobs store raw facts and derive flags on read for an explicit
   critical flags for one ``as_of``.
 
 Repeat counts use a grouped count joined back to the rows rather than a
-window: partial aggregation shrinks the data before the shuffle, and a
-customer holding a large share of all rows is never gathered into one task.
+window over complaint rows: partial aggregation shrinks the data before the
+shuffle, and a customer holding a large share of all rows is never gathered
+into one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomwatch.functions import days_between, strip_spaces, title_case, to_ntz
@@ -85,18 +86,21 @@ def prepare(df: DataFrame) -> DataFrame:
     one source over exact customer and issue text; a row whose customer or
     issue is null has no count.
     """
+    # Each row meets its own (source, customer, issue) group, which also
+    # carries its source's count of named rows, so one join brings both.
+    # The window runs over the aggregated pairs, not over complaint rows.
     pairs = pair_counts(df)
-    # One row per source: bounded by the feed registry plus the register.
-    named = F.broadcast(named_counts(pairs))
-    # The same pair aggregate feeds both joins, so Spark computes it once
-    # and reuses its shuffle output.
+    named = F.sum(F.when(F.col("customer").isNotNull(), F.col("pair_rows")).otherwise(0)).over(
+        Window.partitionBy("source_id")
+    )
     pairs = pairs.select(
         F.col("source_id").alias("_p_source"),
         F.col("customer").alias("_p_customer"),
         F.col("issue").alias("_p_issue"),
         "pair_rows",
+        named.alias("named"),
     )
-    joined = df.join(named, "source_id", "left").join(
+    joined = df.join(
         pairs,
         (F.col("source_id") == F.col("_p_source"))
         & F.col("customer").eqNullSafe(F.col("_p_customer"))
