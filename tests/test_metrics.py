@@ -6,7 +6,11 @@ from pyspark.sql import functions as F
 
 from loomwatch.operators import browse, metrics
 
-FLAGS = "dept string, issue string, decision string, is_rejected boolean, is_overdue boolean, is_repeat boolean, is_critical boolean, days_open bigint, source_id string, source_ord int, file_path string, row_seq long, sr_no string, customer string"
+FLAGS = (
+    "dept string, issue string, decision string, is_rejected boolean, is_overdue boolean, "
+    "is_repeat boolean, is_critical boolean, days_open bigint, source_id string, source_ord int, "
+    "file_path string, row_seq long, sr_no string, customer string, registered_at timestamp_ntz"
+)
 
 
 def test_empty_input_gives_zero_rates_and_full_score(spark):
@@ -28,7 +32,7 @@ def test_issue_risk_levels(spark):
     for issue, rejected, repeats in [("a", 3, 0), ("b", 0, 4), ("c", 2, 3), ("d", 2, 0)]:
         n = max(rejected, repeats)
         for i in range(n):
-            rows.append(("QA", issue, "x", i < rejected, False, i < repeats, True, 1, "common", 0, None, i, str(i), "c"))
+            rows.append(("QA", issue, "x", i < rejected, False, i < repeats, True, 1, "common", 0, None, i, str(i), "c", None))
     risk = {r.issue: r.risk for r in metrics.issue_risk(spark.createDataFrame(rows, FLAGS)).collect()}
     assert risk == {"a": "High", "b": "High", "c": "Medium", "d": "Low"}
 
@@ -36,7 +40,7 @@ def test_issue_risk_levels(spark):
 def test_report_details_counts_what_is_left(spark):
     def rows(n):
         return spark.createDataFrame(
-            [("QA", "i", "Open", False, False, False, True, 1, "common", 0, None, k, str(k), "c") for k in range(n)], FLAGS)
+            [("QA", "i", "Open", False, False, False, True, 1, "common", 0, None, k, str(k), "c", None) for k in range(n)], FLAGS)
     assert {r.more for r in browse.report_details(rows(12)).collect()} == {0}
     got = browse.report_details(rows(13)).collect()
     assert len(got) == 12 and {r.more for r in got} == {1}

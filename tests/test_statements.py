@@ -8,6 +8,9 @@ from loomwatch.plans.catalog import JOBS
 from loomwatch.plans.statements import STATEMENTS
 from tests.compare import diff, duck
 
+# Batch jobs with a statement; streaming results are checked with their runs.
+BATCH = sorted(name for name in STATEMENTS if name in JOBS)
+
 # Views over the whole register and every feed; the rest build on them.
 CORE = [
     "load_complaints", "department_scorecard", "customer_summary", "top_issue",
@@ -28,12 +31,12 @@ def _check(spark, cons, folder, name):
     assert not problem, f"{name} at {folder}:\n{problem}"
 
 
-@pytest.mark.parametrize("name", sorted(STATEMENTS))
+@pytest.mark.parametrize("name", BATCH)
 def test_smallest_scale(spark, cons, data_root, name):
     _check(spark, cons, f"{data_root}/sf0.001", name)
 
 
-@pytest.mark.parametrize("name", sorted(STATEMENTS))
+@pytest.mark.parametrize("name", BATCH)
 def test_odd_rows(spark, cons, data_root, name):
     """Nulls, repeated rows and repeated keys."""
     _check(spark, cons, f"{data_root}/odd", name)
