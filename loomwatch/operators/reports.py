@@ -111,30 +111,41 @@ def report_headlines(
     )
 
 
-def _ranked(df: DataFrame, column: str, section: str, k: int) -> DataFrame:
-    counts = df.filter(F.col(column).isNotNull()).groupBy(column).agg(
-        F.count(F.lit(1)).alias("count")
-    )
-    order = [F.desc("count"), F.asc(column)]
-    top = counts.orderBy(*order).limit(k)
+def _top_of(counts: DataFrame, section: str, k: int) -> DataFrame:
+    part = counts.filter(F.col("section") == section)
+    order = [F.desc("count"), F.asc("label")]
+    top = part.orderBy(*order).limit(k)
     # The window sees at most k rows.
     rank = F.row_number().over(Window.orderBy(*order))
-    return top.select(
-        F.lit(section).alias("section"), rank.cast("int").alias("rank"),
-        F.col(column).alias("label"), "count",
-    )
+    return top.select("section", rank.cast("int").alias("rank"), "label", "count")
 
 
 def weekly_stats(df: DataFrame, issues: int = 5, customers: int = 3, departments: int = 3) -> DataFrame:
     """Top issues, top customers and departments with most rejections.
 
-    Ranks are 1-based by count, ties broken by label in code-point order;
-    departments without rejections are absent.
+    One pass: every complaint contributes its issue, its customer and, when
+    rejected, its department to one grouped count; the three top lists are
+    cut from that small result.  Ranks are 1-based by count, ties broken by
+    label in code-point order; departments without rejections are absent.
     """
+    labels = F.array(
+        F.struct(F.lit("issues").alias("section"), F.col("issue").alias("label")),
+        F.struct(F.lit("customers").alias("section"), F.col("customer").alias("label")),
+        F.struct(
+            F.lit("departments").alias("section"),
+            F.when(F.col("is_rejected"), F.col("dept")).alias("label"),
+        ),
+    )
+    counts = (
+        df.select(F.inline(labels))
+        .filter(F.col("label").isNotNull())
+        .groupBy("section", "label")
+        .agg(F.count(F.lit(1)).alias("count"))
+    )
     return (
-        _ranked(df, "issue", "issues", issues)
-        .unionByName(_ranked(df, "customer", "customers", customers))
-        .unionByName(_ranked(df.filter("is_rejected"), "dept", "departments", departments))
+        _top_of(counts, "issues", issues)
+        .unionByName(_top_of(counts, "customers", customers))
+        .unionByName(_top_of(counts, "departments", departments))
     )
 
 
