@@ -17,7 +17,7 @@ into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loomwatch.functions import days_between, strip_spaces, title_case, to_ntz
@@ -78,27 +78,33 @@ def fill_customer(df: DataFrame) -> DataFrame:
     )
 
 
-def prepare(df: DataFrame) -> DataFrame:
+def prepare(df: DataFrame, single_source: bool = False) -> DataFrame:
     """Add ``decision``, the filled ``customer`` and ``repeat_count``.
 
     ``df`` holds canonical complaint rows with at least ``source_id``,
     ``customer``, ``issue`` and ``decision_raw``.  Repeats are counted within
     one source over exact customer and issue text; a row whose customer or
-    issue is null has no count.
+    issue is null has no count.  ``single_source`` declares that ``df``
+    holds one source only (such as the register alone); its count of named
+    rows is then a single value.
     """
     # Each row meets its own (source, customer, issue) group, which also
     # carries its source's count of named rows, so one join brings both.
-    # The window runs over the aggregated pairs, not over complaint rows.
     pairs = pair_counts(df)
-    named = F.sum(F.when(F.col("customer").isNotNull(), F.col("pair_rows")).otherwise(0)).over(
-        Window.partitionBy("source_id")
-    )
+    if single_source:
+        total = pairs.agg(
+            F.sum(F.when(F.col("customer").isNotNull(), F.col("pair_rows")).otherwise(0))
+        ).scalar()
+        pairs = pairs.withColumn("named", F.coalesce(total, F.lit(0)).cast("bigint"))
+    else:
+        # One row per source: bounded by the feed registry plus the register.
+        pairs = pairs.join(F.broadcast(named_counts(pairs)), "source_id")
     pairs = pairs.select(
         F.col("source_id").alias("_p_source"),
         F.col("customer").alias("_p_customer"),
         F.col("issue").alias("_p_issue"),
         "pair_rows",
-        named.alias("named"),
+        "named",
     )
     joined = df.join(
         pairs,
@@ -151,6 +157,8 @@ def age(df: DataFrame, as_of, overdue_after: int = OVERDUE_AFTER_DAYS) -> DataFr
     )
 
 
-def enrich(df: DataFrame, as_of, overdue_after: int = OVERDUE_AFTER_DAYS) -> DataFrame:
+def enrich(
+    df: DataFrame, as_of, overdue_after: int = OVERDUE_AFTER_DAYS, single_source: bool = False
+) -> DataFrame:
     """All derived columns of canonical complaint rows at ``as_of``."""
-    return age(prepare(df), as_of, overdue_after)
+    return age(prepare(df, single_source), as_of, overdue_after)

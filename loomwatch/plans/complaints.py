@@ -77,7 +77,8 @@ def complaints(spark: SparkSession, data_dir: str, as_of=PERIOD_END) -> DataFram
 
 def register_complaints_view(spark: SparkSession, data_dir: str, as_of=PERIOD_END) -> DataFrame:
     """The common register alone, enriched at ``as_of`` (lazy plan)."""
-    return enrich(register_canonical(read_table(spark, data_dir, "register_rows")), as_of)
+    register = register_canonical(read_table(spark, data_dir, "register_rows"))
+    return enrich(register, as_of, single_source=True)
 
 
 __all__ = [

@@ -72,7 +72,7 @@ def run_due_checks(
         if path_exists(spark, f"{store}/alarms/state/run_dir={rid}/_SUCCESS"):
             continue
         rows = received(spark, store).filter(F.col("received_at") <= F.lit(tick))
-        candidates = alarms.alarm_candidates(enrich(register_canonical(rows), tick))
+        candidates = alarms.alarm_candidates(enrich(register_canonical(rows), tick, single_source=True))
         run_check(spark, candidates, initial_state, routes, f"{store}/alarms", rid, tick)
 
 

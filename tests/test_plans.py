@@ -27,15 +27,11 @@ def test_no_python_and_no_cartesian_join(spark, data_root, name):
         assert node not in plan, f"{name}: {node}"
 
 
-def test_scorecard_reads_only_needed_columns_and_windows_no_complaint_rows(spark, data_root):
+def test_scorecard_reads_only_needed_columns_and_uses_no_window(spark, data_root):
     plan = _plan(JOBS["department_scorecard"](spark, f"{data_root}/sf0.001"))
     register_scans = [line for line in plan.splitlines() if "register_rows" in line and "FileScan" in line]
     assert register_scans
     for line in register_scans:
         for unused in ("root_cause", "amount", "reference_no", "product_hierarchy"):
             assert unused not in line
-    # The only window counts named rows per source over the aggregated
-    # (source, customer, issue) pairs.
-    windows = [line for line in plan.splitlines() if "Window [" in line]
-    assert len(windows) == 1
-    assert "windowspecdefinition(source_id" in windows[0], windows
+    assert "Window" not in plan
