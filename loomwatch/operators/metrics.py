@@ -284,3 +284,36 @@ def monthly_quality_trend(df: DataFrame) -> DataFrame:
         "month", "total", "accepted", "rejected", "overdue", "repeats",
         quality_score_expr(F.col("total"), F.col("accepted"), F.col("overdue"), F.col("repeats")).alias("score"),
     ).orderBy("month")
+
+
+# Upper bounds (inclusive, in days) of the age bands of open complaints; the
+# last band holds everything older.
+AGE_BANDS = (2, 7, 30)
+
+
+def aging_buckets(df: DataFrame, bands: Sequence[int] = AGE_BANDS) -> DataFrame:
+    """Open complaints per department by age band.
+
+    Open means neither closed nor accepted.  Band ``upto_N`` counts ages up
+    to N days (undated and future-dated complaints fall in the first band),
+    ``over_M`` those older than the last bound; ``overdue`` and ``oldest``
+    complete the row.
+    """
+    from loomwatch.operators.enrich import resolved
+
+    open_rows = df.filter(F.col("dept").isNotNull() & ~resolved("decision"))
+    aggs = []
+    lower = None
+    for upper in bands:
+        cond = F.col("days_open") <= upper
+        if lower is not None:
+            cond = cond & (F.col("days_open") > lower)
+        aggs.append(F.count_if(cond).alias(f"upto_{upper}"))
+        lower = upper
+    aggs.append(F.count_if(F.col("days_open") > lower).alias(f"over_{lower}"))
+    return open_rows.groupBy("dept").agg(
+        F.count(F.lit(1)).alias("open_rows"),
+        *aggs,
+        F.count_if("is_overdue").alias("overdue"),
+        F.max("days_open").alias("oldest"),
+    )

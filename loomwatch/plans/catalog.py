@@ -51,6 +51,7 @@ JOBS: dict[str, Job] = {
     "source_quality": dashboard.source_quality,
     "monthly_quality_trend": dashboard.monthly_quality_trend,
     "selection_kpis": dashboard.selection_kpis,
+    "aging_buckets": dashboard.aging_buckets,
     "select_sources": reports.select_sources,
     "report_kpis": reports.report_kpis,
     "weekly_stats": reports.weekly_stats,

@@ -84,3 +84,8 @@ def selection_kpis(spark: SparkSession, data_dir: str, as_of=PERIOD_END, depts=N
         SELECTION_DEPTS if depts is None else depts,
     )
     return metrics.selection_kpis(rows)
+
+
+def aging_buckets(spark: SparkSession, data_dir: str, as_of=PERIOD_END) -> DataFrame:
+    """Open complaints per department by age band, over all sources."""
+    return metrics.aging_buckets(complaints(spark, data_dir, as_of))

@@ -351,6 +351,15 @@ m AS (SELECT strftime(registered_at, '%Y-%m') AS month, count(*) AS total,
 SELECT month, total, accepted, rejected, overdue, repeats,
   {_score('total', 'accepted', 'overdue', 'repeats')} AS score FROM m"""
 
+AGING_BUCKETS_SQL = ALL_SOURCES + """
+SELECT dept, count(*) AS open_rows,
+  count(*) FILTER (days_open <= 2) AS upto_2,
+  count(*) FILTER (days_open > 2 AND days_open <= 7) AS upto_7,
+  count(*) FILTER (days_open > 7 AND days_open <= 30) AS upto_30,
+  count(*) FILTER (days_open > 30) AS over_30,
+  count(*) FILTER (is_overdue) AS overdue, max(days_open) AS oldest
+FROM enriched WHERE dept IS NOT NULL AND lower(decision) NOT IN ('accepted', 'closed') GROUP BY dept"""
+
 REGISTER_HEADLINES_SQL = COMMON_ONLY + """
 SELECT count(*) AS received, count(*) AS total, count(*) FILTER (is_critical) AS critical,
   count(*) FILTER (is_rejected) AS rejected, count(*) FILTER (is_overdue) AS overdue,
@@ -681,6 +690,7 @@ STATEMENTS: dict[str, str] = {
     "source_quality": SOURCE_QUALITY_SQL,
     "monthly_quality_trend": MONTHLY_TREND_SQL,
     "selection_kpis": QA_SELECTION_KPIS_SQL,
+    "aging_buckets": AGING_BUCKETS_SQL,
     "streaming_overview_kpis": REGISTER_HEADLINES_SQL,
     "select_sources": ACCOUNT_ROWS_SQL,
     "report_kpis": ACCOUNT_REJECTED_KPIS_SQL,
