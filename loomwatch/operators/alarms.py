@@ -72,10 +72,15 @@ def known_keys(state: DataFrame) -> DataFrame:
     return state.select("alert_key").distinct()
 
 
-def unalerted_groups(candidates: DataFrame, state: DataFrame) -> DataFrame:
-    """Per department: overdue rows, distinct keys, keys never alerted and
-    whether it alarms.  A key alerted from any department counts as known."""
-    per_key = candidates.groupBy("dept", "alert_key").agg(F.count(F.lit(1)).alias("_rows"))
+def key_counts(candidates: DataFrame) -> DataFrame:
+    """Overdue complaints per (department, key): all an alarm check needs."""
+    return candidates.groupBy("dept", "alert_key").agg(F.count(F.lit(1)).alias("_rows"))
+
+
+def groups_from_keys(per_key: DataFrame, state: DataFrame) -> DataFrame:
+    """Per department, from :func:`key_counts`: overdue rows, distinct keys,
+    keys never alerted and whether it alarms.  A key alerted from any
+    department counts as known."""
     known = known_keys(state).withColumn("_known", F.lit(True))
     j = per_key.join(known, "alert_key", "left")
     g = j.groupBy("dept").agg(
@@ -86,6 +91,12 @@ def unalerted_groups(candidates: DataFrame, state: DataFrame) -> DataFrame:
     return g.withColumn("alarm", F.col("new_keys") > 0)
 
 
+def unalerted_groups(candidates: DataFrame, state: DataFrame) -> DataFrame:
+    """Per department: overdue rows, distinct keys, keys never alerted and
+    whether it alarms."""
+    return groups_from_keys(key_counts(candidates), state)
+
+
 def route_alarms(depts: DataFrame, routes: DataFrame, default_route: str = DEFAULT_ROUTE) -> DataFrame:
     """Recipient per department: its own route, else the default route.
 

@@ -97,6 +97,32 @@ def first_digits(serial: Column | str) -> Column:
     return F.when(digits != "", digits.try_cast("decimal(38,0)"))
 
 
+def serial_bases(common_largest: Column, account_bases: DataFrame) -> DataFrame:
+    """Per source, the number the next serial follows: the register's
+    largest serial (0 when empty) and each account's from
+    :func:`account_serial_base`."""
+    spark = account_bases.sparkSession
+    common = spark.range(1).select(
+        F.lit(COMMON).alias("source_id"),
+        F.coalesce(common_largest.cast("decimal(38,0)"), F.lit(0).cast("decimal(38,0)")).alias("_base"),
+    )
+    return common.unionByName(account_bases.select("source_id", "_base"))
+
+
+def assign_serials(accepted: DataFrame, bases: DataFrame) -> DataFrame:
+    """Number accepted submissions per source after its base, in ascending
+    ``submission_id`` without gaps: plain numbers for the register, ``B`` +
+    number for accounts.  All sources are numbered in one pass."""
+    ranked = rank_within(accepted, "source_id", "submission_id", "_r")
+    # One row per source: bounded by the feed registry plus the register.
+    j = ranked.join(F.broadcast(bases), "source_id", "left")
+    number = (F.coalesce(F.col("_base"), F.lit(0).cast("decimal(38,0)")) + F.col("_r")).cast("string")
+    serial = F.when(F.col("source_id") == COMMON, number).otherwise(
+        F.concat(F.lit(ACCOUNT_SERIAL_PREFIX), number)
+    )
+    return j.withColumn("sr_no", serial).drop("_r", "_base")
+
+
 def assign_common_serials(accepted: DataFrame, largest: Column) -> DataFrame:
     """Number accepted register submissions after the largest serial.
 
@@ -127,14 +153,7 @@ def assign_account_serials(accepted: DataFrame, bases: DataFrame) -> DataFrame:
     ``bases`` comes from :func:`account_serial_base`; numbering continues per
     account in ascending ``submission_id``.
     """
-    rows = accepted.filter(F.col("source_id") != COMMON)
-    ranked = rank_within(rows, "source_id", "submission_id", "_r")
-    # One row per account: bounded by the feed registry.
-    j = ranked.join(F.broadcast(bases), "source_id", "left")
-    number = F.coalesce(F.col("_base"), F.lit(0)).cast("decimal(38,0)") + F.col("_r")
-    return j.withColumn(
-        "sr_no", F.concat(F.lit(ACCOUNT_SERIAL_PREFIX), number.cast("string"))
-    ).drop("_r", "_base")
+    return assign_serials(accepted.filter(F.col("source_id") != COMMON), bases)
 
 
 def _name10(c: Column) -> Column:

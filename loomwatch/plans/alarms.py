@@ -132,11 +132,17 @@ def run_check(
     """One alarm check over keyed overdue ``candidates``; returns the outbox.
 
     Writes outbox, log and state for ``run_id`` (replacing that run's
-    folders) and reads the state of every other run.
+    folders) and reads the state of every other run.  Needs the session's
+    checkpoint folder.
     """
+    checkpoint_dir(spark)
     earlier = _other_runs(spark, f"{store}/state", run_id)
     state = initial_state.select("alert_key").unionByName(earlier.select("alert_key"))
-    groups = alarms.unalerted_groups(candidates, state)
+    # Counts per (department, key) serve both the department test and the
+    # keys to record; computing them once spares a second pass over the
+    # complaints.
+    per_key = alarms.key_counts(candidates).checkpoint(eager=True)
+    groups = alarms.groups_from_keys(per_key, state)
     outbox = alarms.alarm_outbox(groups, routes)
     out_path = f"{store}/outbox/run_dir={run_id}"
     outbox.write.mode("overwrite").parquet(out_path)
@@ -146,7 +152,7 @@ def run_check(
         when.alias("logged_at"), "dept", "complaints", "recipient", F.lit(run_id).alias("run_id")
     )
     log.write.mode("overwrite").parquet(f"{store}/log/run_dir={run_id}")
-    keys = candidates.join(sent.select("dept"), "dept", "left_semi").select("alert_key").distinct()
+    keys = per_key.join(sent.select("dept"), "dept", "left_semi").select("alert_key").distinct()
     keys.select("alert_key", F.lit(run_id).alias("run_id"), when.alias("alerted_at")).write.mode(
         "overwrite"
     ).parquet(f"{store}/state/run_dir={run_id}")

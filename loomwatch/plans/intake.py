@@ -101,34 +101,33 @@ def intake_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.intake_error_summary(validated_forms(forms, lines, registry))
 
 
-def _numbered(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _numbered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted submissions of every source with their new serials."""
     forms, register, lines, registry = _inputs(spark, data_dir)
     checkpoint_dir(spark)
     accepted = validated_forms(forms, lines, registry).filter("accepted")
-    largest = register.agg(F.max("sr_no")).scalar()
-    common = intake.assign_common_serials(accepted, largest)
-    bases = intake.account_serial_base(account_serials(lines, registry))
-    accounts = intake.assign_account_serials(accepted, bases)
-    return common, accounts
+    bases = intake.serial_bases(
+        register.agg(F.max("sr_no")).scalar(),
+        intake.account_serial_base(account_serials(lines, registry)),
+    )
+    return intake.assign_serials(accepted, bases)
 
 
 def assign_common_serials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serials of accepted register submissions, after the largest one."""
-    common, _ = _numbered(spark, data_dir)
-    return common.select("submission_id", "sr_no")
+    rows = _numbered(spark, data_dir).filter(F.col("source_id") == COMMON)
+    return rows.select("submission_id", F.col("sr_no").cast("bigint").alias("sr_no"))
 
 
 def assign_account_serials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serials of accepted account submissions: ``B`` + the next numbers."""
-    _, accounts = _numbered(spark, data_dir)
-    return accounts.select("submission_id", "source_id", "sr_no")
+    rows = _numbered(spark, data_dir).filter(F.col("source_id") != COMMON)
+    return rows.select("submission_id", "source_id", "sr_no")
 
 
 def reference_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reference numbers of the accepted submissions."""
-    common, accounts = _numbered(spark, data_dir)
-    rows = common.withColumn("sr_no", F.col("sr_no").cast("string")).unionByName(accounts)
-    return intake.reference_number(rows).select("submission_id", "reference_no")
+    return intake.reference_number(_numbered(spark, data_dir)).select("submission_id", "reference_no")
 
 
 def register_complaints(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -154,14 +153,11 @@ def register_complaints(spark: SparkSession, data_dir: str, store: str | None =
         F.max(F.col("sr_no").try_cast("bigint"))
     ).scalar()
     largest = F.greatest(register.agg(F.max("sr_no")).scalar(), done_common)
-    common = intake.assign_common_serials(accepted, largest).withColumn(
-        "sr_no", F.col("sr_no").cast("string")
-    )
     serials = account_serials(lines, registry).unionByName(
         done.filter(F.col("source_id") != COMMON).select("source_id", F.col("sr_no").alias("serial"))
     )
-    accounts = intake.assign_account_serials(accepted, intake.account_serial_base(serials))
-    numbered = intake.reference_number(common.unionByName(accounts))
+    bases = intake.serial_bases(largest, intake.account_serial_base(serials))
+    numbered = intake.reference_number(intake.assign_serials(accepted, bases))
     batch = uuid.uuid4().hex
     numbered.select(*[f.name for f in REGISTERED.fields]).write.mode("overwrite").parquet(
         f"{base}/accepted/batch={batch}"

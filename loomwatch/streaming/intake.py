@@ -58,14 +58,13 @@ def register_batch(
         F.max(F.col("sr_no").try_cast("bigint"))
     ).scalar()
     largest = F.greatest(register.agg(F.max("sr_no")).scalar(), done_common)
-    common = intake.assign_common_serials(accepted, largest).withColumn("sr_no", F.col("sr_no").cast("string"))
     serials = account_serials.unionByName(
         earlier.filter(F.col("accepted") & (F.col("source_id") != COMMON)).select(
             "source_id", F.col("sr_no").alias("serial")
         )
     )
-    accounts = intake.assign_account_serials(accepted, intake.account_serial_base(serials))
-    numbered = intake.reference_number(common.unionByName(accounts))
+    bases = intake.serial_bases(largest, intake.account_serial_base(serials))
+    numbered = intake.reference_number(intake.assign_serials(accepted, bases))
     cols = [f.name for f in STORED.fields if f.name != "batch"]
     refused = checked.filter(~F.col("accepted")).select(
         *[
