@@ -12,12 +12,26 @@ from pyspark.sql import functions as F
 
 from loomwatch.operators import metrics
 from loomwatch.plans.complaints import complaints
+from loomwatch.session import work_dir
 from loomwatch.settings import PERIOD_END
+from loomwatch.sources.sinks import export_table, read_back
 
 
-def department_scorecard(spark: SparkSession, data_dir: str, as_of=PERIOD_END) -> DataFrame:
-    """Score every department 0-100, band it, with its counts and top issue."""
-    return metrics.department_scorecard(complaints(spark, data_dir, as_of))
+def _exported(spark: SparkSession, df: DataFrame, name: str, data_dir: str, as_of, out_dir: str | None) -> DataFrame:
+    """Export ``df`` as CSV for download and return it as read back."""
+    base = out_dir or work_dir(spark, "exports", data_dir)
+    path = export_table(df, base, name, as_of, "csv")
+    return read_back(spark, path, "csv", df)
+
+
+def department_scorecard(spark: SparkSession, data_dir: str, as_of=PERIOD_END, out_dir: str | None = None) -> DataFrame:
+    """Score every department 0-100, band it, with its counts and top issue.
+
+    The scorecard is exported as CSV under a folder named with the result
+    and ``as_of`` (replaced on rerun) and returned as read back.
+    """
+    card = metrics.department_scorecard(complaints(spark, data_dir, as_of))
+    return _exported(spark, card, "department_scorecard", data_dir, as_of, out_dir)
 
 
 def overview_kpis(spark: SparkSession, data_dir: str, as_of=PERIOD_END) -> DataFrame:
@@ -50,9 +64,13 @@ def quality_score(spark: SparkSession, data_dir: str, as_of=PERIOD_END) -> DataF
     return metrics.quality_score(complaints(spark, data_dir, as_of))
 
 
-def customer_summary(spark: SparkSession, data_dir: str, as_of=PERIOD_END) -> DataFrame:
-    """Per customer: counts, acceptance percentage and top issue."""
-    return metrics.customer_summary(complaints(spark, data_dir, as_of))
+def customer_summary(spark: SparkSession, data_dir: str, as_of=PERIOD_END, out_dir: str | None = None) -> DataFrame:
+    """Per customer: counts, acceptance percentage and top issue.
+
+    Exported as CSV like the scorecard and returned as read back.
+    """
+    summary = metrics.customer_summary(complaints(spark, data_dir, as_of))
+    return _exported(spark, summary, "customer_summary", data_dir, as_of, out_dir)
 
 
 def issue_risk(spark: SparkSession, data_dir: str, as_of=PERIOD_END) -> DataFrame:

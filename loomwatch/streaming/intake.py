@@ -34,6 +34,7 @@ STORED = T.StructType(
         T.StructField("dept", T.StringType()),
         T.StructField("registered_at", T.TimestampNTZType()),
         T.StructField("batch", T.LongType()),
+        T.StructField("outcome", T.StringType()),
     ]
 )
 
@@ -65,7 +66,7 @@ def register_batch(
     )
     bases = intake.serial_bases(largest, intake.account_serial_base(serials))
     numbered = intake.reference_number(intake.assign_serials(accepted, bases))
-    cols = [f.name for f in STORED.fields if f.name != "batch"]
+    cols = [f.name for f in STORED.fields if f.name not in ("batch", "outcome")]
     refused = checked.filter(~F.col("accepted")).select(
         *[
             F.lit(None).cast("string").alias(c) if c in ("sr_no", "reference_no") else F.col(c)
@@ -73,7 +74,10 @@ def register_batch(
         ]
     )
     out = numbered.select(*cols).unionByName(refused)
-    out.write.mode("overwrite").parquet(f"{store}/submissions/batch={epoch_id}")
+    # Accepted rows land in their source's folder; refused ones apart.
+    out.withColumn("outcome", F.when(F.col("accepted"), "accepted").otherwise("refused")).write.mode(
+        "overwrite"
+    ).partitionBy("outcome", "source_id").parquet(f"{store}/submissions/batch={epoch_id}")
 
 
 def start_intake(

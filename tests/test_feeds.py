@@ -63,3 +63,16 @@ def test_longest_registry_prefix_wins(spark):
     (lay,) = feeds.feed_layouts(lines, reg).collect()
     assert lay.source_id == "INNER"
     assert feeds.feed_status(lines, reg).filter(F.col("files") == 1).count() == 2
+
+
+def test_timeline_falls_back_to_root_cause_without_action_column(spark):
+    from loomwatch.operators.browse import complaint_timeline
+
+    files = {
+        "feeds/c/e.csv": ["SRNO,ref,CTG RECD DATE,Route Cause Analysis", "B1,r,01/02/2026,Loose tension"],
+        "feeds/d/e.csv": ["SRNO,ref,CTG RECD DATE,Route Cause Analysis,Corrective action", "B2,r,01/02/2026,Loose tension,"],
+    }
+    reg = registry(spark, [("C", "feeds/c/"), ("D", "feeds/d/")])
+    rows = enrich(canonical_complaints(register(spark, []), feed(spark, files), reg), "2026-02-01")
+    stage2 = {r.sr_no: (r.detail, r.done) for r in complaint_timeline(rows).filter("stage_no = 2").collect()}
+    assert stage2 == {"B1": ("Loose tension", True), "B2": ("Pending", False)}
