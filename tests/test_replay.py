@@ -8,7 +8,7 @@ from loomwatch.plans import alarms
 from tests.compare import alarm_sequence, duck
 
 
-def test_replay_matches_sequential_reference(spark, data_root, tmp_path):
+def test_replay_matches_checks_run_one_at_a_time(spark, data_root, tmp_path):
     folder = f"{data_root}/sf0.001"
     ticks = list(alarms.daily_ticks())
     got = Counter(
