@@ -127,6 +127,47 @@ def prepare(df: DataFrame, single_source: bool = False) -> DataFrame:
     return out.drop("named", "pair_rows", "_p_source", "_p_customer", "_p_issue")
 
 
+def fill_names(df: DataFrame, single_source: bool = False) -> DataFrame:
+    """Replace missing customer names of sources that carry no names at all.
+
+    The lighter sibling of :func:`prepare` for jobs that need names but not
+    repeat counts: it only counts named rows per source.
+    """
+    return fill_names_from(df, df, single_source)
+
+
+def overdue_rows(
+    df: DataFrame, as_of, overdue_after: int = OVERDUE_AFTER_DAYS, single_source: bool = False
+) -> DataFrame:
+    """Overdue complaints with a department at ``as_of``, names filled.
+
+    Equal to the overdue rows of :func:`enrich` with a department, without
+    counting repeats: being overdue depends on the complaint alone.
+    """
+    decided = df.withColumn("decision", normalize_decision("decision_raw"))
+    days = F.coalesce(days_between("registered_at", to_ntz(as_of)), F.lit(0).cast("bigint"))
+    due = decided.withColumn("days_open", days).filter(
+        F.col("corrective_action").isNull()
+        & ~resolved("decision")
+        & (F.col("days_open") >= overdue_after)
+        & F.col("dept").isNotNull()
+    )
+    return fill_names_from(due, df, single_source)
+
+
+def fill_names_from(rows: DataFrame, source_rows: DataFrame, single_source: bool = False) -> DataFrame:
+    """Fill names of ``rows`` by the named counts of all ``source_rows``."""
+    named_expr = F.count("customer").alias("named")
+    if single_source:
+        out = rows.withColumn("named", source_rows.agg(named_expr).scalar())
+    else:
+        # One row per source: bounded by the feed registry plus the register.
+        counts = F.broadcast(source_rows.groupBy("source_id").agg(named_expr))
+        out = rows.join(counts, "source_id", "left")
+    customer = F.when(F.col("named") == 0, fill_value(F.col("source_id"))).otherwise(F.col("customer"))
+    return out.withColumn("customer", customer).drop("named")
+
+
 def resolved(decision: Column | str) -> Column:
     """True for decisions that close a complaint (closed or accepted)."""
     decision = F.col(decision) if isinstance(decision, str) else decision

@@ -19,8 +19,8 @@ from pyspark.sql import types as T
 from loomwatch.functions import days_between, to_ntz
 from loomwatch.functions.dates import as_datetime
 from loomwatch.operators import alarms
-from loomwatch.operators.enrich import prepare, resolved
-from loomwatch.plans.complaints import complaints, read_canonical
+from loomwatch.operators.enrich import fill_names_from, normalize_decision, overdue_rows, resolved
+from loomwatch.plans.complaints import read_canonical
 from loomwatch.session import checkpoint_dir, path_exists, work_dir
 from loomwatch.settings import OVERDUE_AFTER_DAYS, PERIOD_END
 from loomwatch.sources.sinks import stamp
@@ -40,8 +40,9 @@ REPLAY_LAST_DAY = _dt.date(2026, 6, 30)
 CHECK_TIME = _dt.time(12, 0, 0)
 
 
-def _candidates(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
-    return alarms.alarm_candidates(complaints(spark, data_dir, as_of))
+def _candidates(spark: SparkSession, data_dir: str, as_of, key_mode: str = "content") -> DataFrame:
+    """Keyed overdue complaints of every source; alarms need no repeat counts."""
+    return alarms.alert_key(overdue_rows(read_canonical(spark, data_dir), as_of), key_mode)
 
 
 def _state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +174,7 @@ def alarm_check(
     """
     base = store or work_dir(spark, f"alarm_check_{key_mode}", data_dir)
     rid = run_id or f"check-{stamp(as_of)}"
-    candidates = alarms.alarm_candidates(complaints(spark, data_dir, as_of), key_mode)
+    candidates = _candidates(spark, data_dir, as_of, key_mode)
     return run_check(
         spark, candidates, _state(spark, data_dir),
         read_table(spark, data_dir, "dept_routes"), base, rid, as_of,
@@ -188,15 +189,19 @@ def daily_ticks(first: _dt.date = REPLAY_FIRST_DAY, last: _dt.date = REPLAY_LAST
         day += _dt.timedelta(days=1)
 
 
-def open_candidates(prepared: DataFrame) -> DataFrame:
+def open_candidates(canonical: DataFrame) -> DataFrame:
     """Complaints that become overdue once old enough: no action, not
-    closed or accepted, with a date and a department."""
-    return prepared.filter(
+    closed or accepted, with a date and a department; names filled."""
+    decided = canonical.withColumn("decision", normalize_decision("decision_raw"))
+    open_rows = decided.filter(
         F.col("corrective_action").isNull()
         & ~resolved("decision")
         & F.col("dept").isNotNull()
         & F.col("registered_at").isNotNull()
-    ).select("source_id", "sr_no", "customer", "issue", "dept", "registered_at")
+    )
+    return fill_names_from(open_rows, canonical).select(
+        "source_id", "sr_no", "customer", "issue", "dept", "registered_at"
+    )
 
 
 def keyed_at(candidates: DataFrame, as_of, overdue_after: int = OVERDUE_AFTER_DAYS) -> DataFrame:
@@ -210,9 +215,9 @@ def alarm_replay(
 ) -> DataFrame:
     """Replay daily alarm checks, each run's state feeding the next.
 
-    The clock-independent part of the enrichment (decisions, name fill,
-    repeat counts) is computed once and checkpointed; each tick then only
-    ages the open complaints.  A tick is complete once its state folder is
+    The complaints that can become overdue (no action, still open, dated,
+    with a department; names filled) are found once and checkpointed; each
+    tick then only ages them.  A tick is complete once its state folder is
     written; a restarted replay skips completed ticks and resumes at the
     first incomplete one.
     """
@@ -227,7 +232,7 @@ def alarm_replay(
         if path_exists(spark, f"{base}/state/run_dir={rid}/_SUCCESS"):
             continue
         if cand is None:
-            cand = open_candidates(prepare(read_canonical(spark, data_dir))).checkpoint(eager=True)
+            cand = open_candidates(read_canonical(spark, data_dir)).checkpoint(eager=True)
         run_check(spark, keyed_at(cand, tick), initial, routes, base, rid, tick)
     wanted = [f"tick-{stamp(t)}" for t in todo]
     out = spark.read.schema(_with_run_dir(OUTBOX)).parquet(f"{base}/outbox")

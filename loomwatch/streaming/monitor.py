@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loomwatch.functions.dates import as_datetime
 from loomwatch.operators import alarms
-from loomwatch.operators.enrich import enrich
+from loomwatch.operators.enrich import overdue_rows
 from loomwatch.plans.alarms import OUTBOX, run_check
 from loomwatch.plans.complaints import register_canonical
 from loomwatch.session import path_exists
@@ -72,7 +72,7 @@ def run_due_checks(
         if path_exists(spark, f"{store}/alarms/state/run_dir={rid}/_SUCCESS"):
             continue
         rows = received(spark, store).filter(F.col("received_at") <= F.lit(tick))
-        candidates = alarms.alarm_candidates(enrich(register_canonical(rows), tick, single_source=True))
+        candidates = alarms.alert_key(overdue_rows(register_canonical(rows), tick, single_source=True))
         run_check(spark, candidates, initial_state, routes, f"{store}/alarms", rid, tick)
 
 
