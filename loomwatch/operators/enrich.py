@@ -127,15 +127,6 @@ def prepare(df: DataFrame, single_source: bool = False) -> DataFrame:
     return out.drop("named", "pair_rows", "_p_source", "_p_customer", "_p_issue")
 
 
-def fill_names(df: DataFrame, single_source: bool = False) -> DataFrame:
-    """Replace missing customer names of sources that carry no names at all.
-
-    The lighter sibling of :func:`prepare` for jobs that need names but not
-    repeat counts: it only counts named rows per source.
-    """
-    return fill_names_from(df, df, single_source)
-
-
 def overdue_rows(
     df: DataFrame, as_of, overdue_after: int = OVERDUE_AFTER_DAYS, single_source: bool = False
 ) -> DataFrame:

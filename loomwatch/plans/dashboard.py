@@ -8,7 +8,6 @@ the driver: the result is a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loomwatch.operators import metrics
 from loomwatch.plans.complaints import complaints
