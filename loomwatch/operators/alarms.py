@@ -119,6 +119,16 @@ def alarm_outbox(groups: DataFrame, routes: DataFrame) -> DataFrame:
     return route_alarms(alarming, routes).select("dept", "complaints", "recipient")
 
 
+def alarm_subjects(outbox: DataFrame, organisation: str = "Quality") -> DataFrame:
+    """A message subject per outbox row, such as ``Quality - 3 overdue
+    complaints in QA`` (singular for one)."""
+    noun = F.when(F.col("complaints") == 1, "complaint").otherwise("complaints")
+    subject = F.format_string(
+        "%s - %d overdue %s in %s", F.lit(organisation), F.col("complaints"), noun, F.col("dept")
+    )
+    return outbox.withColumn("subject", subject)
+
+
 def alarm_digest(candidates: DataFrame, groups: DataFrame) -> DataFrame:
     """Every overdue complaint of each alarming department, for the message."""
     alarming = groups.filter("alarm").select("dept")
