@@ -1,10 +1,11 @@
 """The overdue monitor: de-duplicated department alarms on a schedule.
 
 Complaints arrive as a stream; alarms are due at fixed check times whether
-or not new rows came in.  Each micro-batch appends its rows to the store of
-received complaints (one folder per micro-batch, rewritten on replay) and
-then runs every scheduled check that the clock has passed and that is not
-complete yet, in order.  A check reads the complaints received up to its
+or not new rows came in.  Each micro-batch of the arrival query appends its
+rows to the store of received complaints (one folder per micro-batch,
+rewritten on replay) and then runs every scheduled check that the clock has
+passed and that is not complete yet, in order.  A second, timer-driven query
+(:func:`start_scheduler`) runs due checks when no complaints arrive.  A check reads the complaints received up to its
 time, ages them at that time and runs the alarm check of
 :mod:`loomwatch.plans.alarms`, whose outbox, log and state folders are per
 check; a check counts as complete once its state is written.  A stop and
@@ -95,6 +96,30 @@ def start_monitor(
     return w.trigger(**(trigger or {"processingTime": "10 minutes"})).start()
 
 
+def start_scheduler(
+    spark: SparkSession, store: str, checkpoint: str, ticks: Iterable,
+    initial_state: DataFrame, routes: DataFrame, clock: Clock = wall_clock,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Run due checks on a timer, whether or not complaints arrive.
+
+    A file stream runs no micro-batch while no file arrives, so the arrival
+    query alone cannot keep a schedule.  This query streams one tick row
+    per trigger from the ``rate-micro-batch`` source and runs, against the
+    same store, every check that ``clock`` has passed.  Checks are complete
+    once their state is written, so this query and the arrival query never
+    run a check twice.
+    """
+    schedule = [as_datetime(t) for t in ticks]
+    timer = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+
+    def on_tick(batch: DataFrame, epoch_id: int) -> None:
+        run_due_checks(spark, store, schedule, clock(spark, store), initial_state, routes)
+
+    w = timer.writeStream.foreachBatch(on_tick).option("checkpointLocation", checkpoint)
+    return w.trigger(**(trigger or {"processingTime": "10 minutes"})).start()
+
+
 def alarms_sent(spark: SparkSession, store: str, ticks: Iterable) -> DataFrame:
     """The outbox rows of the given checks: one row per check and alarming
     department."""
