@@ -28,7 +28,12 @@ def test_no_python_and_no_cartesian_join(spark, data_root, name):
 
 
 def test_scorecard_reads_only_needed_columns_and_uses_no_window(spark, data_root):
-    plan = _plan(JOBS["department_scorecard"](spark, f"{data_root}/sf0.001"))
+    from loomwatch.operators.metrics import department_scorecard
+    from loomwatch.plans.complaints import complaints
+
+    # The job exports its result and returns it read back; the plan that
+    # matters is the one computing the scorecard.
+    plan = _plan(department_scorecard(complaints(spark, f"{data_root}/sf0.001")))
     register_scans = [line for line in plan.splitlines() if "register_rows" in line and "FileScan" in line]
     assert register_scans
     for line in register_scans:
