@@ -129,12 +129,15 @@ def run_check(
     store: str,
     run_id: str,
     as_of,
+    materialize: bool = True,
 ) -> DataFrame:
     """One alarm check over keyed overdue ``candidates``; returns the outbox.
 
     Writes outbox, log and state for ``run_id`` (replacing that run's
-    folders) and reads the state of every other run.  Needs the session's
-    checkpoint folder.
+    folders) and reads the state of every other run.  With ``materialize``
+    the per-key counts are checkpointed into the session's checkpoint folder
+    so the complaints are read once; leave it off when ``candidates`` is
+    itself already materialised.
     """
     checkpoint_dir(spark)
     earlier = _other_runs(spark, f"{store}/state", run_id)
@@ -142,7 +145,9 @@ def run_check(
     # Counts per (department, key) serve both the department test and the
     # keys to record; computing them once spares a second pass over the
     # complaints.
-    per_key = alarms.key_counts(candidates).checkpoint(eager=True)
+    per_key = alarms.key_counts(candidates)
+    if materialize:
+        per_key = per_key.checkpoint(eager=True)
     groups = alarms.groups_from_keys(per_key, state)
     outbox = alarms.alarm_outbox(groups, routes)
     out_path = f"{store}/outbox/run_dir={run_id}"
@@ -233,7 +238,7 @@ def alarm_replay(
             continue
         if cand is None:
             cand = open_candidates(read_canonical(spark, data_dir)).checkpoint(eager=True)
-        run_check(spark, keyed_at(cand, tick), initial, routes, base, rid, tick)
+        run_check(spark, keyed_at(cand, tick), initial, routes, base, rid, tick, materialize=False)
     wanted = [f"tick-{stamp(t)}" for t in todo]
     out = spark.read.schema(_with_run_dir(OUTBOX)).parquet(f"{base}/outbox")
     tick_of = F.to_timestamp_ntz(F.regexp_extract("run_dir", r"tick-(.*)", 1), F.lit("yyyyMMdd'T'HHmmss"))
