@@ -186,6 +186,12 @@ def alarm_check(
     )
 
 
+def alarm_check_by_record(spark: SparkSession, data_dir: str, as_of=PERIOD_END) -> DataFrame:
+    """One alarm check keyed by record (source, serial, department, age), so
+    that a newer complaint never reuses an older one's key."""
+    return alarm_check(spark, data_dir, as_of, key_mode="record")
+
+
 def daily_ticks(first: _dt.date = REPLAY_FIRST_DAY, last: _dt.date = REPLAY_LAST_DAY, at: _dt.time = CHECK_TIME):
     """Check times at ``at`` on every day from ``first`` to ``last``."""
     day = first

@@ -79,5 +79,6 @@ JOBS: dict[str, Job] = {
     "read_alarm_log": alarms.read_alarm_log,
     "read_alert_state": alarms.read_alert_state,
     "alarm_check": alarms.alarm_check,
+    "alarm_check_by_record": alarms.alarm_check_by_record,
     "alarm_replay": alarms.alarm_replay,
 }

@@ -505,6 +505,12 @@ FROM groups g LEFT JOIN dept_routes r ON r.dept = g.dept
 LEFT JOIN (SELECT recipient FROM dept_routes WHERE dept = 'Other') o ON true
 WHERE g.new_keys > 0"""
 
+RECORD_ALARM_CHECK_SQL = ALARM_CHECK_SQL.replace(
+    "coalesce(customer, 'nan') || '|' || coalesce(issue, 'nan') || '|' || CAST(days_open AS VARCHAR) AS alert_key",
+    "coalesce(source_id, 'nan') || '|' || coalesce(sr_no, 'nan') || '|' || coalesce(dept, 'nan') || '|' "
+    "|| CAST(days_open AS VARCHAR) AS alert_key",
+)
+
 ALARM_LOG_SUMMARY_SQL = """
 SELECT count(*) AS alarms, count(DISTINCT dept) AS departments, coalesce(sum(complaints), 0) AS complaints
 FROM alarm_history"""
@@ -708,6 +714,7 @@ STATEMENTS: dict[str, str] = {
     "alarm_digest": ALARM_DIGEST_SQL,
     "merge_alert_state": MERGED_ALERT_STATE_SQL,
     "alarm_check": ALARM_CHECK_SQL,
+    "alarm_check_by_record": RECORD_ALARM_CHECK_SQL,
     "alarm_log_summary": ALARM_LOG_SUMMARY_SQL,
     "department_alarm_history": DEPARTMENT_ALARM_HISTORY_SQL,
     "read_alarm_log": ALARM_LOG_SQL,
