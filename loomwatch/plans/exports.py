@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loomwatch.operators import browse, metrics
@@ -43,18 +44,26 @@ def export_table(spark: SparkSession, data_dir: str, as_of=PERIOD_END, out_dir:
         "read_alarm_log": read_alarm_log(spark, data_dir),
     }
     base = out_dir or work_dir(spark, "export_table", data_dir)
-    found = []
+    counted = None
+    widths = []
     for name, df in results.items():
         for fmt in FORMATS:
             path = write_export(df, base, name, as_of, fmt)
             back = read_back(spark, path, fmt, df)
-            found.append((name, fmt, back.count(), len(back.columns)))
+            widths.append((name, fmt, len(back.columns)))
+            labelled = back.select(F.lit(name).alias("result"), F.lit(fmt).alias("format"))
+            counted = labelled if counted is None else counted.unionByName(labelled)
+    # Every read-back is counted in one job rather than one action each.
+    rows = counted.groupBy("result", "format").agg(F.count(F.lit(1)).alias("rows"))
     schema = T.StructType(
         [
             T.StructField("result", T.StringType()),
             T.StructField("format", T.StringType()),
-            T.StructField("rows", T.LongType()),
             T.StructField("columns", T.IntegerType()),
         ]
     )
-    return spark.createDataFrame(found, schema)
+    # One row per exported file set: fifteen rows of metadata.
+    width_df = F.broadcast(spark.createDataFrame(widths, schema))
+    return width_df.join(rows, ["result", "format"], "left").select(
+        "result", "format", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"), "columns"
+    )
