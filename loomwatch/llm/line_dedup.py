@@ -96,14 +96,7 @@ class _Lines:
     """Lines of a batch of texts and the hashes of their keys."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
-        breaks = np.flatnonzero(data == 0x0A)
-        owner = np.searchsorted(offsets, breaks, "right") - 1
-        self.text = np.concatenate([np.arange(len(offsets) - 1), owner])
-        begin = np.concatenate([offsets[:-1], breaks])  # of a later line, its line break
-        order = np.lexsort((begin, np.concatenate([np.zeros(len(offsets) - 1), np.ones(len(breaks))]), self.text))
-        self.text, self.begin = self.text[order], begin[order]
-        self.later = order >= len(offsets) - 1
-        self.end = np.append(self.begin[1:], len(data)) if len(order) else self.begin
+        self.text, self.begin, self.end, self.later = shingles.line_bounds(data, offsets)
         solid = np.flatnonzero(~shingles.SPACE[data])
         a = np.searchsorted(solid, self.begin)
         b = np.searchsorted(solid, self.end)

@@ -60,19 +60,20 @@ def _is_settled(edges: DataFrame) -> bool:
 def link_similar(items: DataFrame, texts: DataFrame, least_agreeing: int) -> DataFrame:
     """Components of texts whose shingle sets are at least 80 % alike.
 
-    ``items``: ``id``, ``n`` (set size), ``lead`` (array of the set's first
-    shingles by order), ``keys`` (array of candidate keys); one row per
-    different set.  ``texts``: ``id``, ``text``, may hold more ids.  Pairs that
-    agree in fewer than ``least_agreeing`` orders are not compared.
+    ``items``: ``id``, ``n`` (set size), ``keys`` (array of candidate keys)
+    and, unless ``least_agreeing`` is 0, ``lead`` (array of the set's first
+    shingles by order).  ``texts``: ``id``, ``text``; may hold more ids, and ids
+    repeatedly.  Pairs that agree in fewer than ``least_agreeing`` orders are
+    not compared.
     Returns ``node``, ``component`` as :func:`components` does.
     """
     rows = items.select(F.explode("keys").alias("key"), "id", "n")
     common = rows.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     common = common.filter("first < last").drop("last")
-    hits = stored(rows.join(common, "key"), "hits")
-    ids = hits.select("id").distinct()
-    leads = items.select("id", "lead").join(ids, "id", "left_semi")
-    texts = stored(texts.join(small(stored(ids, "ids")), "id", "left_semi"), "texts")
+    hits = stored(rows.join(common, "key").distinct(), "hits")
+    ids = small(stored(hits.select("id").distinct(), "ids"))
+    leads = items.select("id", "lead").join(ids, "id", "left_semi") if least_agreeing else None
+    texts = stored(texts.join(ids, "id", "left_semi").dropDuplicates(["id"]), "texts")
 
     pairs = hits.filter("id != first").select(F.col("first").alias("a"), F.col("id").alias("b"))
     near = stored(_verified(pairs.distinct(), leads, texts, least_agreeing), "links")
@@ -101,11 +102,12 @@ def link_similar(items: DataFrame, texts: DataFrame, least_agreeing: int) -> Dat
     return components(found.toDF("a", "b").union(late))
 
 
-def _verified(pairs: DataFrame, leads: DataFrame, texts: DataFrame, least_agreeing: int) -> DataFrame:
+def _verified(pairs: DataFrame, leads: DataFrame | None, texts: DataFrame, least_agreeing: int) -> DataFrame:
     """The pairs (``a``, ``b``) that are similar by their exact shingle sets."""
-    one, two = leads.toDF("a", "lead_a"), leads.toDF("b", "lead_b")
-    agreeing = F.size(F.filter(F.zip_with("lead_a", "lead_b", lambda x, y: x == y), lambda x: x))
-    pairs = pairs.join(two, "b").join(one, "a").filter(agreeing >= least_agreeing).select("a", "b")
+    if leads is not None:
+        agreeing = F.size(F.filter(F.zip_with("lead_a", "lead_b", lambda x, y: x == y), lambda x: x))
+        pairs = pairs.join(leads.toDF("b", "lead_b"), "b").join(leads.toDF("a", "lead_a"), "a")
+        pairs = pairs.filter(agreeing >= least_agreeing).select("a", "b")
     pairs = pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(_compare, "a long, b long")
 

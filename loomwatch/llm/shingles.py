@@ -95,6 +95,21 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets)
 
 
+def line_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All lines of a batch of texts in order: text, begin, end, and whether a line break leads it.
+
+    ``begin`` is the line's own break, except for the first line of a text.
+    Every text has a line, if only an empty one.
+    """
+    n = len(offsets) - 1
+    breaks = np.flatnonzero(data == 0x0A)
+    text = np.concatenate([np.arange(n), np.searchsorted(offsets, breaks, "right") - 1])
+    begin = np.concatenate([offsets[:-1], breaks])
+    order = np.lexsort((np.arange(len(text)), text))
+    end = np.append(begin[order][1:], len(data))[: len(text)]
+    return text[order], begin[order], end, order >= n
+
+
 def word_hashes(
     data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray
 ) -> np.ndarray:
