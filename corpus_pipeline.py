@@ -17,6 +17,7 @@ from loomwatch.llm.line_dedup import drop_common_lines
 from loomwatch.llm.mixing import mix, mixed_text
 from loomwatch.llm.ngram_join import first_of_each
 from loomwatch.llm.packing import pack
+from loomwatch.llm.quality import fit, judge, labelled_documents
 
 
 def _like(result: DataFrame, docs: DataFrame) -> DataFrame:
@@ -27,6 +28,12 @@ def _like(result: DataFrame, docs: DataFrame) -> DataFrame:
     return result.select(docs.columns)
 
 
+def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep documents that pass the rules and are mostly content."""
+    model = fit(labelled_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
+    return judge(docs, model).filter("kept").select(docs.columns)
+
+
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that ten or more documents share."""
     return _like(drop_common_lines(docs), docs)
@@ -49,6 +56,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 STAGES = [
+    ("quality rules", drop_poor_documents),
     ("line dedup", drop_lines),
     ("n-gram join", drop_near_copies),
     ("source mix", mix_sources),

@@ -1,0 +1,102 @@
+"""Find secrets in texts, with a random forest that removes false findings.
+
+A candidate is a word that holds an unbroken run of 16 or more letters,
+digits and base64 marks, with a digit among them.  Commit hashes, card
+numbers and generated names look the same, so a forest trained on labelled
+findings judges each by its length, its changes between kinds of characters,
+how much of it common words explain, the document's path and the
+neighbouring words.
+
+Everything runs inside the JVM: candidates and features are SQL expressions,
+and the forest is Spark's own.
+"""
+
+from __future__ import annotations
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+RUN = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_-]{16,}={0,2}"
+_SPACES = r"[\x20\x09-\x0D]+"
+
+#: Words that placeholders and generated names are made of.
+COMMON_WORDS = ["account", "change", "client", "config", "data", "default", "demo", "dummy", "example", "fake", "file", "here", "insert", "item", "local", "name", "number", "order", "page", "placeholder", "sample", "server", "service", "session", "test", "user", "value", "version", "your"]
+#: Words before a secret, and before harmless codes that resemble one.
+SECRET_WORDS = "token|secret|passw|pwd|api.?key|auth|credential|private|bearer|access"
+CODE_WORDS = "commit|sha|md5|hash|checksum|digest|revision|uuid|order|invoice|card|account|phone|isbn|etag"
+#: Parts of paths that hold examples rather than live settings.
+EXAMPLE_PATHS = "test|example|sample|mock|fixture|doc"
+
+
+def candidates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", path_column: str | None = None) -> DataFrame:
+    """One row per candidate: ``doc_id``, ``word`` (its number in the text), ``candidate``,
+    ``path``, ``before`` (up to three words) and ``after`` (one word).
+
+    Null texts have no candidates; other columns are ignored.  A word with
+    several runs counts by its first.
+    """
+    path = F.col(path_column).cast("string") if path_column else F.lit(None).cast("string")
+    docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"), path.alias("path"))
+    docs = docs.filter(F.col("text").rlike(RUN))
+    docs = docs.select("doc_id", "path", F.split("text", _SPACES).alias("words"))
+    at = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.get("words", i).rlike(RUN))
+    docs = docs.withColumn("word", F.explode(at))
+    word = F.get("words", F.col("word"))
+    return docs.select(
+        "doc_id",
+        F.col("word").cast("long"),
+        F.regexp_extract(word, RUN, 0).alias("candidate"),
+        "path",
+        F.concat_ws(" ", *[F.get("words", F.col("word") - k) for k in (3, 2, 1)], F.split(word, RUN)[0]).alias("before"),
+        F.coalesce(F.get("words", F.col("word") + 1), F.lit("")).alias("after"),
+    )
+
+
+def _count(text: Column, pattern: str) -> Column:
+    return F.regexp_count(text, F.lit(pattern)).cast("double")
+
+
+def features(found: DataFrame) -> DataFrame:
+    """Add the features that the forest sees, all as doubles and never null."""
+    text, before = F.coalesce("candidate", F.lit("")), F.lower(F.coalesce("before", F.lit("")))
+    n = F.greatest(F.length(text), F.lit(1)).cast("double")
+    turns = _count(text, "(?<=[a-z])(?=[^a-z])|(?<=[A-Z])(?=[^A-Z])|(?<=[0-9])(?=[^0-9])")
+    left = F.length(F.regexp_replace(F.lower(text), "|".join(COMMON_WORDS), ""))
+    values = {
+        "f_length": n,
+        "f_turns": turns / n,
+        "f_digits": _count(text, "[0-9]") / n,
+        "f_hex": _count(text, "[0-9a-f]") / n,
+        "f_capitals": _count(text, "[A-Z]") / n,
+        "f_dictionary": 1 - left / n,
+        "f_longest_word": F.coalesce(F.array_max(F.transform(F.regexp_extract_all(text, F.lit("[A-Za-z]+"), F.lit(0)), F.length)), F.lit(0)) / n,
+        "f_path": F.coalesce(F.lower("path").rlike(EXAMPLE_PATHS), F.lit(False)).cast("double"),
+        "f_secret_word": before.rlike(SECRET_WORDS).cast("double"),
+        "f_code_word": before.rlike(CODE_WORDS).cast("double"),
+        "f_assigned": before.rlike("[=:][ \"'`]*$").cast("double"),
+        "f_ends": F.coalesce(F.col("after"), F.lit("")).rlike("^[\"';,)}]|^$").cast("double"),
+    }
+    return found.withColumns(values)
+
+
+def fit(labelled: DataFrame, trees: int = 30, depth: int = 6) -> PipelineModel:
+    """Train on findings in the columns of :func:`candidates` and ``label`` (1.0 secret, 0.0 not)."""
+    rows = features(labelled.filter("label is not null"))
+    names = [c for c in rows.columns if c.startswith("f_")]
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7, cacheNodeIds=False)
+    return Pipeline(stages=[VectorAssembler(inputCols=names, outputCol="features"), forest]).fit(rows)
+
+
+def scan(docs: DataFrame, model: PipelineModel, **columns: str) -> DataFrame:
+    """Every candidate of ``docs`` with its ``probability`` and whether it is a ``secret``.
+
+    The candidate itself is masked but for its first four characters.
+    """
+    judged = model.transform(features(candidates(docs, **columns)))
+    chance = vector_to_array("probability")[1]
+    shown = F.rpad(F.substring("candidate", 1, 4), F.length("candidate"), "*")
+    return judged.select("doc_id", "word", shown.alias("finding"), chance.alias("probability"), (chance >= 0.5).alias("secret"))
