@@ -2,7 +2,8 @@
 
 Items that share a key are candidates.  A first round compares every item
 with one leader per key only, which joins most of a group of near copies.
-A second round compares the items of a key that are still apart.  So each
+A second round compares the items of a key that are still apart, unless their
+own shingles rule out any link.  So each
 link either lies within a component already or is compared itself, and a
 group of thousands of near copies costs thousands of comparisons, not
 millions.
@@ -83,11 +84,13 @@ def link_similar(items: DataFrame, texts: DataFrame, least_agreeing: int) -> Dat
         "key", "id", "n", "first", F.coalesce("component", "id").alias("part")
     )
     placed = stored(placed, "placed")
-    parts = placed.groupBy("key", "part").agg(F.count("*").alias("size"))
+    parts = placed.groupBy("key", "part").agg(F.count("*").alias("size"), F.min("n").alias("least"))
     parts = parts.groupBy("key").agg(
-        F.max(F.struct("size", "part")).getField("part").alias("main"), F.count("*").alias("parts")
+        F.max(F.struct("size", "part")).getField("part").alias("main"),
+        F.min("least").alias("least"),
+        F.count("*").alias("parts"),
     )
-    apart = placed.join(parts.filter("parts > 1"), "key").filter("id != first")
+    apart = _able(stored(placed.join(parts.filter("parts > 1"), "key"), "apart"), texts).filter("id != first")
     left = apart.filter("part != main").select("key", F.col("id").alias("a"), F.col("n").alias("na"), F.col("part").alias("pa"))
     right = apart.select("key", F.col("id").alias("b"), F.col("n").alias("nb"), F.col("part").alias("pb"), "main")
     pairs = left.join(right, "key").filter(
@@ -102,6 +105,32 @@ def link_similar(items: DataFrame, texts: DataFrame, least_agreeing: int) -> Dat
     return components(found.toDF("a", "b").union(late))
 
 
+def _able(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Rows whose text can still be similar to another one of its key.
+
+    A link needs 4/9 of both sizes in common.  Shingles that no other text of
+    ``rows`` has cannot be common, so a text with many of its own, such as a
+    heavily edited copy, is out without being compared to the whole group.
+    """
+    grams = texts.join(rows.select("id").distinct(), "id", "left_semi").select("id", "text")
+    grams = grams.mapInArrow(_each_shingle, "id long, gram long")
+    own = grams.groupBy("gram").agg(F.min("id").alias("one"), F.max("id").alias("other")).filter("one = other")
+    own = own.groupBy("one").agg(F.count("*").alias("own"))
+    partner = F.greatest(F.col("least"), F.col("n") * SIMILAR / 100)
+    shared = F.col("n") - F.coalesce("own", F.lit(0))
+    rows = rows.join(own, rows.id == own.one, "left")
+    return stored(rows.filter((100 + SIMILAR) * shared >= SIMILAR * (F.col("n") + partner)).drop("one", "own"), "able")
+
+
+def _each_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        data, at = shingles.buffers(batch.column(1))
+        for i, j in shingles.slices(at):
+            grams, ptr = shingles.shingle_sets(data[at[i] : at[j]], at[i : j + 1] - at[i])
+            ids = batch.column(0).slice(i, j - i).take(pa.array(np.repeat(np.arange(j - i), np.diff(ptr))))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(grams.view(np.int64))], ["id", "gram"])
+
+
 def _verified(pairs: DataFrame, leads: DataFrame | None, texts: DataFrame, least_agreeing: int) -> DataFrame:
     """The pairs (``a``, ``b``) that are similar by their exact shingle sets."""
     if leads is not None:
