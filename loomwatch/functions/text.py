@@ -17,9 +17,16 @@ _STRIP_PATTERN = rf"(?U)^{_SPACE}+|{_SPACE}+$"
 # Runs of cased letters and runs of everything else.
 _CASED_RUNS = r"([\p{Lu}\p{Ll}\p{Lt}]+|[^\p{Lu}\p{Ll}\p{Lt}]+)"
 
-# One CSV field after a separating comma: a double-quoted field (with ""
-# escapes) or a run of characters up to the next comma.
-_CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# A double-quoted part (with "" escapes).  The possessive loops never step
+# back, so a field of any length is matched without growing the Java stack.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+
+# One CSV field after a separating comma: quoted parts, other text, and
+# quotes that are never closed.
+_CSV_FIELD = rf',((?:{_QUOTED}|[^,"]++|")*+)'
+
+# A field that begins with a quoted part, and what follows that part.
+_CSV_QUOTED_FIELD = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"(.*)$'
 
 
 def _col(c: Column | str) -> Column:
@@ -61,7 +68,7 @@ def csv_fields(line: Column | str) -> Column:
     """Split one CSV line into its unquoted fields.
 
     Commas inside double quotes do not split, and ``""`` inside quotes is one
-    quote.  An empty line gives one empty field.  Prefixing the line with a
+    quote.  Text after a closing quote stays part of the field.  An empty line gives one empty field.  Prefixing the line with a
     comma makes every field, including an empty first one, start with its
     separator, so no field is skipped.
     """
@@ -69,8 +76,11 @@ def csv_fields(line: Column | str) -> Column:
     return F.transform(
         raw,
         lambda f: F.when(
-            f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
-            F.replace(f.substr(F.lit(2), F.length(f) - F.lit(2)), F.lit('""'), F.lit('"')),
+            f.rlike(_CSV_QUOTED_FIELD),
+            F.concat(
+                F.replace(F.regexp_extract(f, _CSV_QUOTED_FIELD, 1), F.lit('""'), F.lit('"')),
+                F.regexp_extract(f, _CSV_QUOTED_FIELD, 2),
+            ),
         ).otherwise(f),
     )
 

@@ -243,7 +243,7 @@ def complaint_listing(df: DataFrame) -> DataFrame:
 
 def _action_done(action: Column) -> Column:
     s = strip_spaces(action)
-    return action.isNotNull() & (s != "") & (F.lower(s) != "nan")
+    return action.isNotNull() & (s != "") & (s != "nan")
 
 
 def complaint_timeline(df: DataFrame) -> DataFrame:

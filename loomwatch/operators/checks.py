@@ -32,6 +32,8 @@ def register_checks(register: DataFrame, period_end: str, late_after_days: int =
     # plus serial and arrival time, so the distinct count shuffles a few
     # bytes per row instead of whole rows with long free-text columns.
     cols = [F.col(c) for c in register.columns]
+    # The hashes skip nulls, so which columns are null is hashed as well.
+    cols += [c.isNull() for c in cols]
     fingerprint = register.select(
         "sr_no", "received_at", F.xxhash64(*cols).alias("_h1"), F.hash(*cols).alias("_h2")
     )

@@ -158,11 +158,11 @@ def register_complaints(spark: SparkSession, data_dir: str, store: str | None =
     )
     bases = intake.serial_bases(largest, intake.account_serial_base(serials))
     numbered = intake.reference_number(intake.assign_serials(accepted, bases))
-    batch = uuid.uuid4().hex
+    run = uuid.uuid4().hex
     # Each source's new complaints land in that source's own folder.
     numbered.select(*[f.name for f in REGISTERED.fields]).write.mode("overwrite").partitionBy(
         "source_id"
-    ).parquet(f"{base}/accepted/batch={batch}")
+    ).parquet(f"{base}/accepted/run={run}")
     refused = validated.filter(~F.col("accepted"))
     refused.write.mode("overwrite").parquet(f"{base}/refused/latest")
 

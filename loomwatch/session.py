@@ -30,9 +30,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     raises, since a machine-local folder would not be visible to the other
     executors of a cluster.
     """
-    found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
+    # The setting comes first: it stays the same, while the context adds a new
+    # random folder to it in every session and would hide earlier state.
+    found = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not found and spark.sparkContext.master.startswith("local"):
         found = tempfile.mkdtemp(prefix="loomwatch-")
     if not found:
