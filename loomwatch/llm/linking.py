@@ -1,12 +1,12 @@
 """Connect similar texts without listing all pairs of a group.
 
 Items that share a key are candidates.  A first round compares every item
-with one leader per key only, which joins most of a group of near copies.
-A second round compares the items of a key that are still apart, unless their
-own shingles rule out any link.  So each
-link either lies within a component already or is compared itself, and a
-group of thousands of near copies costs thousands of comparisons, not
-millions.
+with one leader per key only, which joins most of a group of near copies.  A second
+round does so with the key's least edited item, its hub.  Items that are still
+apart are then compared with each other, unless their differences from the hub
+and the shingles that only they have rule out a link.  So each link either lies
+within a component already or is compared itself, and a group of thousands of
+near copies costs thousands of comparisons, not millions.
 """
 
 from __future__ import annotations
@@ -84,22 +84,21 @@ def link_similar(items: DataFrame, texts: DataFrame, least_agreeing: int) -> Dat
         "key", "id", "n", "first", F.coalesce("component", "id").alias("part")
     )
     placed = stored(placed, "placed")
-    parts = placed.groupBy("key", "part").agg(F.count("*").alias("size"), F.min("n").alias("least"))
-    parts = parts.groupBy("key").agg(
-        F.max(F.struct("size", "part")).getField("part").alias("main"),
-        F.min("least").alias("least"),
-        F.count("*").alias("parts"),
-    )
-    apart = _able(stored(placed.join(parts.filter("parts > 1"), "key"), "apart"), texts).filter("id != first")
-    left = apart.filter("part != main").select("key", F.col("id").alias("a"), F.col("n").alias("na"), F.col("part").alias("pa"))
-    right = apart.select("key", F.col("id").alias("b"), F.col("n").alias("nb"), F.col("part").alias("pb"), "main")
-    pairs = left.join(right, "key").filter(
-        (F.col("pa") != F.col("pb"))
-        & ((F.col("pb") == F.col("main")) | (F.col("a") < F.col("b")))
-        & (100 * F.least("na", "nb") >= SIMILAR * F.greatest("na", "nb"))
+    parts = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.min("n").alias("least"))
+    apart = _able(placed.join(parts.filter("low < high").drop("low", "high"), "key"), texts).filter("id != first")
+
+    hubs = apart.groupBy("key", "part").agg(
+        F.count("*").alias("size"), F.min(F.struct(F.col("own") / F.col("n"), "id", "n")).alias("hub")
     )
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    late = stored(_verified(pairs, leads, texts, least_agreeing), "links")
+    hubs = hubs.groupBy("key").agg(F.max(F.struct("size", "part", "hub")).getField("hub").alias("hub"))
+    apart = apart.join(hubs.select("key", F.col("hub.id").alias("hub"), F.col("hub.n").alias("hub_n")), "key")
+    apart = stored(apart.drop("part"), "hubs")
+    pairs = apart.filter("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
+    measured = stored(_measured(pairs, texts), "measured")
+    near = measured.filter("similar").select("a", "b")
+    found = stored(components(found.toDF("a", "b").union(near)), "found")
+
+    late = stored(_verified(_still_apart(apart, measured, found), leads, texts, least_agreeing), "links")
     if late.isEmpty():
         return found
     return components(found.toDF("a", "b").union(late))
@@ -109,17 +108,57 @@ def _able(rows: DataFrame, texts: DataFrame) -> DataFrame:
     """Rows whose text can still be similar to another one of its key.
 
     A link needs 4/9 of both sizes in common.  Shingles that no other text of
-    ``rows`` has cannot be common, so a text with many of its own, such as a
-    heavily edited copy, is out without being compared to the whole group.
+    ``rows`` has (counted in ``own``) cannot be common, so a text with many of
+    its own, such as a heavily edited copy, is out without being compared to
+    the whole group.
     """
     grams = texts.join(rows.select("id").distinct(), "id", "left_semi").select("id", "text")
     grams = grams.mapInArrow(_each_shingle, "id long, gram long")
     own = grams.groupBy("gram").agg(F.min("id").alias("one"), F.max("id").alias("other")).filter("one = other")
     own = own.groupBy("one").agg(F.count("*").alias("own"))
     partner = F.greatest(F.col("least"), F.col("n") * SIMILAR / 100)
-    shared = F.col("n") - F.coalesce("own", F.lit(0))
-    rows = rows.join(own, rows.id == own.one, "left")
-    return stored(rows.filter((100 + SIMILAR) * shared >= SIMILAR * (F.col("n") + partner)).drop("one", "own"), "able")
+    rows = rows.join(own, rows.id == own.one, "left").withColumn("own", F.coalesce("own", F.lit(0)))
+    shared = F.col("n") - F.col("own")
+    return stored(rows.filter((100 + SIMILAR) * shared >= SIMILAR * (F.col("n") + partner)).drop("one", "least"), "able")
+
+
+def _still_apart(rows: DataFrame, measured: DataFrame, found: DataFrame) -> DataFrame:
+    """Pairs of a key that are in different components and may yet be similar.
+
+    Let D(x) be the shingles in which x differs from the key's hub.  Then a
+    and b differ in |D(a)| + |D(b)| - 2 |D(a) & D(b)| shingles, and similar
+    sets differ in at most a ninth of both sizes.  What only a has is in D(a)
+    but not in D(b), so |D(a) & D(b)| is at most |D(a)| less a's own shingles.
+    Copies edited in different places fail this test by their counts alone.
+    """
+    rows = rows.join(measured, (rows.hub == measured.a) & (rows.id == measured.b), "left")
+    differ = F.col("n") + F.col("hub_n") - 2 * F.coalesce("common", "n")
+    excess = (100 + SIMILAR) * differ - (100 - SIMILAR) * F.col("n")
+    reach = 2 * (100 + SIMILAR) * (differ - F.col("own")) - excess
+    rows = rows.filter("id != hub").select("key", "id", "n", "own", excess.alias("excess"), reach.alias("reach"))
+    rows = rows.join(found, rows.id == found.node, "left").withColumn("part", F.coalesce("component", "id"))
+    rows = stored(rows.drop("node", "component"), "apart")
+    parts = rows.groupBy("key", "part").agg(F.count("*").alias("size"), F.max("reach").alias("reach"))
+    parts = parts.groupBy("key").agg(
+        F.max(F.struct("size", "part")).getField("part").alias("main"),
+        F.max("reach").alias("furthest"),
+        F.count("*").alias("parts"),
+    )
+    rows = rows.join(parts.filter("parts > 1"), "key")
+    left = rows.filter("part != main and excess <= furthest").drop("main", "furthest", "parts").alias("l")
+    right = rows.alias("r")
+    sizes = F.col("l.n") + F.col("r.n")
+    shared = F.least(F.col("l.n") - F.col("l.own"), F.col("r.n") - F.col("r.own"))
+    pairs = left.join(
+        right,
+        (F.col("l.key") == F.col("r.key"))
+        & (F.col("l.part") != F.col("r.part"))
+        & ((F.col("r.part") == F.col("r.main")) | (F.col("l.id") < F.col("r.id")))
+        & (F.col("l.excess") <= F.col("r.reach"))
+        & (F.col("r.excess") <= F.col("l.reach"))
+        & ((100 + SIMILAR) * shared >= SIMILAR * sizes),
+    )
+    return pairs.select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")).distinct()
 
 
 def _each_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,21 +176,28 @@ def _verified(pairs: DataFrame, leads: DataFrame | None, texts: DataFrame, least
         agreeing = F.size(F.filter(F.zip_with("lead_a", "lead_b", lambda x, y: x == y), lambda x: x))
         pairs = pairs.join(leads.toDF("b", "lead_b"), "b").join(leads.toDF("a", "lead_a"), "a")
         pairs = pairs.filter(agreeing >= least_agreeing).select("a", "b")
+    return _measured(pairs, texts).filter("similar").select("a", "b")
+
+
+def _measured(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """For each pair the number of common shingles, and whether its sets are similar."""
     pairs = pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
-    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(_compare, "a long, b long")
+    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(_compare, "a long, b long, common long, similar boolean")
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = [batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 1)]
-        unique, first, which = np.unique(ids[0], return_index=True, return_inverse=True)
+        left = batch.column(0).to_numpy(zero_copy_only=False)
+        _, first, which = np.unique(left, return_index=True, return_inverse=True)
         groups = _sets(batch.column(2).take(pa.array(first)))
-        keep = np.zeros(len(batch), bool)
+        common, total = np.zeros((2, len(batch)), np.int64)
         for i, (own, g) in enumerate(zip(_sets(batch.column(3)), which.tolist())):
-            other = groups[g]
-            both = len(np.intersect1d(own, other, assume_unique=True))
-            keep[i] = both > 0 and 100 * both >= SIMILAR * (len(own) + len(other) - both)
-        yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in ids], ["a", "b"])
+            common[i] = len(np.intersect1d(own, groups[g], assume_unique=True))
+            total[i] = len(own) + len(groups[g])
+        similar = (common > 0) & (100 * common >= SIMILAR * (total - common))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), batch.column(1), pa.array(common), pa.array(similar)], ["a", "b", "common", "similar"]
+        )
 
 
 def _sets(column: pa.Array) -> list[np.ndarray]:
