@@ -92,9 +92,8 @@ def link_similar(items: DataFrame, texts: DataFrame, least_agreeing: int) -> Dat
     )
     hubs = hubs.groupBy("key").agg(F.max(F.struct("size", "part", "hub")).getField("hub").alias("hub"))
     apart = apart.join(hubs.select("key", F.col("hub.id").alias("hub"), F.col("hub.n").alias("hub_n")), "key")
-    apart = stored(apart.drop("part"), "hubs")
-    pairs = apart.filter("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-    measured = stored(_measured(pairs, texts), "measured")
+    apart = stored(apart.filter("id != hub").select("hub", "hub_n", "id", "n", "own").distinct(), "hubs")
+    measured = stored(_measured(apart.select("hub", "id").toDF("a", "b"), texts), "measured")
     near = measured.filter("similar").select("a", "b")
     found = stored(components(found.toDF("a", "b").union(near)), "found")
 
@@ -123,35 +122,37 @@ def _able(rows: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _still_apart(rows: DataFrame, measured: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs of a key that are in different components and may yet be similar.
+    """Pairs of a hub that are in different components and may yet be similar.
 
-    Let D(x) be the shingles in which x differs from the key's hub.  Then a
+    Items of one key have the same hub, and most keys of a large group share
+    theirs, so pairing by hub meets a pair less often than pairing by key.
+    Let D(x) be the shingles in which x differs from the hub.  Then a
     and b differ in |D(a)| + |D(b)| - 2 |D(a) & D(b)| shingles, and similar
     sets differ in at most a ninth of both sizes.  What only a has is in D(a)
     but not in D(b), so |D(a) & D(b)| is at most |D(a)| less a's own shingles.
     Copies edited in different places fail this test by their counts alone.
     """
-    rows = rows.join(measured, (rows.hub == measured.a) & (rows.id == measured.b), "left")
-    differ = F.col("n") + F.col("hub_n") - 2 * F.coalesce("common", "n")
+    rows = rows.join(measured, (rows.hub == measured.a) & (rows.id == measured.b))
+    differ = F.col("n") + F.col("hub_n") - 2 * F.col("common")
     excess = (100 + SIMILAR) * differ - (100 - SIMILAR) * F.col("n")
     reach = 2 * (100 + SIMILAR) * (differ - F.col("own")) - excess
-    rows = rows.filter("id != hub").select("key", "id", "n", "own", excess.alias("excess"), reach.alias("reach"))
+    rows = rows.select("hub", "id", "n", "own", excess.alias("excess"), reach.alias("reach"))
     rows = rows.join(found, rows.id == found.node, "left").withColumn("part", F.coalesce("component", "id"))
     rows = stored(rows.drop("node", "component"), "apart")
-    parts = rows.groupBy("key", "part").agg(F.count("*").alias("size"), F.max("reach").alias("reach"))
-    parts = parts.groupBy("key").agg(
+    parts = rows.groupBy("hub", "part").agg(F.count("*").alias("size"), F.max("reach").alias("reach"))
+    parts = parts.groupBy("hub").agg(
         F.max(F.struct("size", "part")).getField("part").alias("main"),
         F.max("reach").alias("furthest"),
         F.count("*").alias("parts"),
     )
-    rows = rows.join(parts.filter("parts > 1"), "key")
+    rows = rows.join(parts.filter("parts > 1"), "hub")
     left = rows.filter("part != main and excess <= furthest").drop("main", "furthest", "parts").alias("l")
     right = rows.alias("r")
     sizes = F.col("l.n") + F.col("r.n")
     shared = F.least(F.col("l.n") - F.col("l.own"), F.col("r.n") - F.col("r.own"))
     pairs = left.join(
         right,
-        (F.col("l.key") == F.col("r.key"))
+        (F.col("l.hub") == F.col("r.hub"))
         & (F.col("l.part") != F.col("r.part"))
         & ((F.col("r.part") == F.col("r.main")) | (F.col("l.id") < F.col("r.id")))
         & (F.col("l.excess") <= F.col("r.reach"))

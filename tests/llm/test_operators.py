@@ -58,19 +58,41 @@ def _shingles(text: str | None) -> set:
     return {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_ngram_join_equals_all_pairs(docs, texts, empty):
+def _components(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
+    """Set size and component of each text, from comparing all pairs."""
     sets = {i: _shingles(t) for i, t in texts.items()}
     root = {i: i for i in sets}
     for a, b in itertools.combinations(sorted(sets), 2):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
             old, new = max(root[a], root[b]), min(root[a], root[b])
             root = {i: new if r == old else r for i, r in root.items()}
+    return {i: (len(s), root[i]) for i, s in sets.items()}
+
+
+def test_ngram_join_equals_all_pairs(docs, texts, empty):
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.ngram_join(docs).collect()}
-    assert found == {i: (len(s), root[i]) for i, s in sets.items()}
+    assert found == _components(texts)
     assert found[2][1] == 1 and found[8][1] == 7
     assert ngram_join.ngram_join(empty).count() == 0
 
 
+def test_ngram_join_of_copies_near_the_threshold(spark):
+    """Copies with up to seven edits, some of them edited further from one another."""
+    rng = random.Random(8)
+    copies = [_prose(9, 150)]
+    for k in range(240):
+        words = list(copies[0] if k % 3 else rng.choice(copies))
+        for _ in range(rng.randint(1, 7)):
+            words[rng.randrange(len(words))] = f"edit{rng.randrange(10**6)}"
+        copies.append(words[: len(words) - rng.choice([0, 0, 0, 12])])
+    rng.shuffle(copies)
+    texts = {i: " ".join(words) for i, words in enumerate(copies)}
+    expected = _components(texts)
+    assert 10 < len({c for _, c in expected.values()}) < 200
+    found = ngram_join.ngram_join(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == expected
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(1, 40)] + [(50, 60)], "a long, b long")
     found = {r.node: r.component for r in linking.components(edges).collect()}
