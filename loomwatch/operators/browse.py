@@ -241,7 +241,8 @@ def complaint_listing(df: DataFrame) -> DataFrame:
     )
 
 
-def _action_done(action: Column) -> Column:
+def action_done(action: Column) -> Column:
+    """Whether a corrective action says anything."""
     s = strip_spaces(action)
     return action.isNotNull() & (s != "") & (s != "nan")
 
@@ -257,7 +258,7 @@ def complaint_timeline(df: DataFrame) -> DataFrame:
     action = F.when(F.col("has_action_col"), F.col("corrective_action")).otherwise(
         F.col("root_cause")
     )
-    act_done = _action_done(action)
+    act_done = action_done(action)
     low = F.lower("decision")
     decided = ~low.isin("pending", "nan", "")
     closed = resolved("decision")

@@ -46,29 +46,13 @@ def fill_value(source_id: Column) -> Column:
     return F.when(source_id == COMMON, F.lit("")).otherwise(source_id)
 
 
-def pair_counts(df: DataFrame) -> DataFrame:
-    """Rows per (source, customer, issue), null keys included."""
-    return df.groupBy("source_id", "customer", "issue").agg(
-        F.count(F.lit(1)).alias("pair_rows")
-    )
-
-
-def named_counts(pairs: DataFrame) -> DataFrame:
-    """Per source, the rows whose customer is not null."""
-    return pairs.groupBy("source_id").agg(
-        F.sum(F.when(F.col("customer").isNotNull(), F.col("pair_rows")).otherwise(0))
-        .cast("bigint")
-        .alias("named")
-    )
-
-
 def fill_customer(df: DataFrame) -> DataFrame:
     """Per source: named rows, whether names are filled and the fill value.
 
     A source's missing names are replaced only when the whole source carries
     no names; partial nulls are never filled.
     """
-    named = named_counts(pair_counts(df))
+    named = df.groupBy("source_id").agg(F.count("customer").alias("named"))
     filled = F.col("named") == 0
     return named.select(
         "source_id",
@@ -87,44 +71,24 @@ def prepare(df: DataFrame, single_source: bool = False) -> DataFrame:
     issue is null has no count.  ``single_source`` declares that ``df``
     holds one source only (such as the register alone); its count of named
     rows is then a single value.
+
+    Names and repeat counts come by left joins on keys that are unique on the
+    right, so the optimizer leaves out each join whose column a job never reads.
     """
-    # Each row meets its own (source, customer, issue) group, which also
-    # carries its source's count of named rows, so one join brings both.
-    pairs = pair_counts(df)
-    if single_source:
-        total = pairs.agg(
-            F.sum(F.when(F.col("customer").isNotNull(), F.col("pair_rows")).otherwise(0))
-        ).scalar()
-        pairs = pairs.withColumn("named", F.coalesce(total, F.lit(0)).cast("bigint"))
-    else:
-        # One row per source: bounded by the feed registry plus the register.
-        pairs = pairs.join(F.broadcast(named_counts(pairs)), "source_id")
-    pairs = pairs.select(
-        F.col("source_id").alias("_p_source"),
-        F.col("customer").alias("_p_customer"),
-        F.col("issue").alias("_p_issue"),
-        "pair_rows",
-        "named",
-    )
-    joined = df.join(
-        pairs,
-        (F.col("source_id") == F.col("_p_source"))
-        & F.col("customer").eqNullSafe(F.col("_p_customer"))
-        & F.col("issue").eqNullSafe(F.col("_p_issue")),
-        "left",
+    rows = fill_names_from(df, df, single_source).withColumn("decision", normalize_decision("decision_raw"))
+    keys = ["customer", "issue"] if single_source else ["source_id", "customer", "issue"]
+    pairs = (
+        rows.filter(F.col("customer").isNotNull() & F.col("issue").isNotNull())
+        .groupBy(*[F.col(k).alias(f"_p_{k}") for k in keys])
+        .agg(F.count(F.lit(1)).alias("repeat_count"))
     )
-    customer = F.when(F.col("named") == 0, fill_value(F.col("source_id"))).otherwise(
-        F.col("customer")
-    )
-    out = joined.withColumn("customer", customer)
-    out = out.withColumn(
-        "repeat_count",
-        F.when(
-            F.col("customer").isNotNull() & F.col("issue").isNotNull(),
-            F.col("pair_rows"),
-        ).cast("bigint"),
-    ).withColumn("decision", normalize_decision("decision_raw"))
-    return out.drop("named", "pair_rows", "_p_source", "_p_customer", "_p_issue")
+    same_pair = [F.col(k) == F.col(f"_p_{k}") for k in keys]
+    return rows.join(pairs, same_pair, "left").drop(*[f"_p_{k}" for k in keys])
+
+
+def age_in_days(as_of) -> Column:
+    """Whole days from registration to ``as_of``, rounded down; 0 for an unknown date."""
+    return F.coalesce(days_between("registered_at", to_ntz(as_of)), F.lit(0).cast("bigint"))
 
 
 def overdue_rows(
@@ -136,8 +100,7 @@ def overdue_rows(
     counting repeats: being overdue depends on the complaint alone.
     """
     decided = df.withColumn("decision", normalize_decision("decision_raw"))
-    days = F.coalesce(days_between("registered_at", to_ntz(as_of)), F.lit(0).cast("bigint"))
-    due = decided.withColumn("days_open", days).filter(
+    due = decided.withColumn("days_open", age_in_days(as_of)).filter(
         F.col("corrective_action").isNull()
         & ~resolved("decision")
         & (F.col("days_open") >= overdue_after)
@@ -173,8 +136,7 @@ def age(df: DataFrame, as_of, overdue_after: int = OVERDUE_AFTER_DAYS) -> DataFr
     action, is neither closed nor accepted and is at least ``overdue_after``
     days old; critical when rejected, overdue or repeated.
     """
-    days = F.coalesce(days_between("registered_at", to_ntz(as_of)), F.lit(0).cast("bigint"))
-    out = df.withColumn("days_open", days)
+    out = df.withColumn("days_open", age_in_days(as_of))
     no_action = F.col("corrective_action").isNull() & ~resolved("decision")
     overdue = no_action & (F.col("days_open") >= overdue_after)
     rejected = F.lower("decision") == "rejected"

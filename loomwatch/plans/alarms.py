@@ -3,9 +3,9 @@
 An alarm check writes three things, in this order, each into its own
 per-run folder: the outbox (one message per alarming department), the
 alarm log rows and the newly alerted keys.  The state a check reads is the
-initial alert state plus every *other* run's keys, so rerunning a run id
-rewrites the same rows instead of duplicating them, and a second run with
-a new id after the first alarms nothing new.
+initial alert state plus the keys of other runs up to its own clock time, so
+rerunning a run id rewrites the same rows, even after later runs, and a second
+run with a new id at the same time alarms nothing new.
 """
 
 from __future__ import annotations
@@ -114,11 +114,10 @@ def _with_run_dir(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField("run_dir", T.StringType())])
 
 
-def _other_runs(spark: SparkSession, folder: str, run_id: str) -> DataFrame:
+def _earlier_runs(spark: SparkSession, folder: str, run_id: str, as_of) -> DataFrame:
+    """Keys alerted by other runs up to ``as_of``; later runs do not count."""
     state = read_optional(spark, folder, _with_run_dir(ALERT_KEYS))
-    if "run_dir" not in state.columns:
-        return state
-    return state.filter(F.col("run_dir") != run_id).drop("run_dir")
+    return state.filter((F.col("run_dir") != run_id) & (F.col("alerted_at") <= to_ntz(as_of))).drop("run_dir")
 
 
 def run_check(
@@ -134,13 +133,13 @@ def run_check(
     """One alarm check over keyed overdue ``candidates``; returns the outbox.
 
     Writes outbox, log and state for ``run_id`` (replacing that run's
-    folders) and reads the state of every other run.  With ``materialize``
+    folders) and reads the state of earlier runs.  With ``materialize``
     the per-key counts are checkpointed into the session's checkpoint folder
     so the complaints are read once; leave it off when ``candidates`` is
     itself already materialised.
     """
     checkpoint_dir(spark)
-    earlier = _other_runs(spark, f"{store}/state", run_id)
+    earlier = _earlier_runs(spark, f"{store}/state", run_id, as_of)
     state = initial_state.select("alert_key").unionByName(earlier.select("alert_key"))
     # Counts per (department, key) serve both the department test and the
     # keys to record; computing them once spares a second pass over the

@@ -6,14 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomwatch.functions import parse_register_date
-from loomwatch.operators import browse
+from loomwatch.operators import browse, metrics, repeats
+from loomwatch.operators.enrich import age_in_days
 from loomwatch.operators.enrich import fill_customer as fill_customer_op
-from loomwatch.plans.complaints import complaints, read_canonical, register_complaints_view
+from loomwatch.plans.complaints import (
+    complaints,
+    read_canonical,
+    register_canonical,
+    register_complaints_view,
+    source_complaints_view,
+)
+from loomwatch.session import work_dir
 from loomwatch.settings import PERIOD_END
+from loomwatch.sources.sinks import export_table
 from loomwatch.sources.tables import read_table
 
 # Default parameters of the standard browsing views.
 QA_BROWSE = {"source": "common", "depts": ["QA", "Packing"], "decisions": ["Rejected", "Pending"], "critical_only": True}
+ACCOUNT_BROWSE = {"source": "HALVORSEN WEAVES AS", "depts": ["QA", "Packing"], "decisions": ["Pending", "Rejected"]}
+FIRST_HALF_YEAR = ("2026-01-01", "2026-06-30")
 FIRST_QUARTER_MONTH = ("2026-03-01", "2026-03-31")
 ISSUE_REPORT_VALUES = ["Holes", "Shade variation"]
 LOOKUP_REQUESTS = [
@@ -59,8 +70,12 @@ def flag_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_repeats(spark: SparkSession, data_dir: str, as_of=PERIOD_END) -> DataFrame:
-    """Each repeated register pair once, by its first complaint."""
-    reg = register_complaints_view(spark, data_dir, as_of)
+    """Each repeated register pair once, by its first complaint.
+
+    Names count as delivered: a complaint without one is in no pair.
+    """
+    reg = register_canonical(read_table(spark, data_dir, "register_rows"))
+    reg = reg.withColumn("days_open", age_in_days(as_of))
     return browse.distinct_repeats(reg).select(
         "customer", "issue", F.col("sr_no").cast("bigint").alias("sr_no"),
         "registered_at", "dept", "repeat_count",
@@ -84,12 +99,42 @@ def classify_severity(spark: SparkSession, data_dir: str, as_of=PERIOD_END) -> D
 
 
 def filter_complaints(spark: SparkSession, data_dir: str, as_of=PERIOD_END, **params) -> DataFrame:
-    """The register browsed by department, decision and critical flag."""
+    """One source browsed by department, decision and critical flag.
+
+    ``source`` is ``common`` (the register, the default) or a key account.
+    """
     p = {**QA_BROWSE, **params}
-    rows = browse.filter_complaints(register_complaints_view(spark, data_dir, as_of), **p)
+    rows = browse.filter_complaints(source_complaints_view(spark, data_dir, p["source"], as_of), **p)
     return rows.select("sr_no", "customer", "issue", "dept", "decision", "days_open", "is_critical")
 
 
+def browse_account(
+    spark: SparkSession, data_dir: str, as_of=PERIOD_END, period=FIRST_HALF_YEAR, out_dir: str | None = None, **params
+) -> DataFrame:
+    """An account manager's list: one account's complaints of a period.
+
+    The selection's headline counts and its departments are written beside it,
+    as ``selection_kpis`` and ``department_summary`` under ``out_dir``.
+    """
+    p = {**ACCOUNT_BROWSE, **params}
+    rows = browse.filter_complaints(source_complaints_view(spark, data_dir, p["source"], as_of), **p)
+    rows = browse.filter_date_range(rows, *period)
+    base = out_dir or work_dir(spark, "browse_account", f"{data_dir}/{p['source']}")
+    export_table(metrics.selection_kpis(rows), base, "selection_kpis", as_of, "parquet")
+    export_table(metrics.department_summary(rows), base, "department_summary", as_of, "parquet")
+    return browse.complaint_listing(rows)
+
+
+def repeat_chains(spark: SparkSession, data_dir: str, as_of=PERIOD_END) -> DataFrame:
+    """Days between consecutive complaints of each repeated customer and issue."""
+    return repeats.repeat_chains(complaints(spark, data_dir, as_of))
+
+
+def customer_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer codes with unsteady names, and the repeats these hide."""
+    return repeats.customer_spellings(read_table(spark, data_dir, "register_rows"))
+
+
 def filter_date_range(spark: SparkSession, data_dir: str, as_of=PERIOD_END, start=None, end=None) -> DataFrame:
     """Register complaints registered within an inclusive date range."""
     lo, hi = start or FIRST_QUARTER_MONTH[0], end or FIRST_QUARTER_MONTH[1]

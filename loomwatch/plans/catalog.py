@@ -30,6 +30,9 @@ JOBS: dict[str, Job] = {
     "alert_key": browse.alert_key,
     "alert_key_by_record": browse.alert_key_by_record,
     "filter_complaints": browse.filter_complaints,
+    "browse_account": browse.browse_account,
+    "repeat_chains": browse.repeat_chains,
+    "customer_spellings": browse.customer_spellings,
     "filter_date_range": browse.filter_date_range,
     "select_report_rows": browse.select_report_rows,
     "critical_list": browse.critical_list,

@@ -47,14 +47,6 @@ def feeds_canonical(lines: DataFrame, registry: DataFrame) -> DataFrame:
     return rows.withColumn("row_seq", F.col("line_no")).select(*CANONICAL)
 
 
-def file_order(df: DataFrame):
-    """Sort key of file order: the register by serial, then feeds by
-    registry position, file path and line number."""
-    return F.struct(
-        F.col("source_ord"), F.coalesce(F.col("file_path"), F.lit("")), F.col("row_seq")
-    )
-
-
 def canonical_complaints(
     register: DataFrame, lines: DataFrame, registry: DataFrame
 ) -> DataFrame:
@@ -81,8 +73,20 @@ def register_complaints_view(spark: SparkSession, data_dir: str, as_of=PERIOD_EN
     return enrich(register, as_of, single_source=True)
 
 
+def source_complaints_view(spark: SparkSession, data_dir: str, source: str, as_of=PERIOD_END) -> DataFrame:
+    """The complaints of the register or of one key account, enriched at ``as_of``.
+
+    Names and repeats are counted within a source, so no other source is read.
+    """
+    if source == COMMON:
+        return register_complaints_view(spark, data_dir, as_of)
+    registry = read_table(spark, data_dir, "feed_registry")
+    feeds = feeds_canonical(read_table(spark, data_dir, "feed_lines"), registry)
+    return enrich(feeds.filter(F.col("source_id") == source), as_of, single_source=True)
+
+
 __all__ = [
     "CANONICAL", "COMMON", "LOADED_COLUMNS", "age", "canonical_complaints",
-    "complaints", "enrich", "feeds_canonical", "file_order", "prepare",
-    "read_canonical", "register_canonical", "register_complaints_view",
+    "complaints", "enrich", "feeds_canonical", "prepare", "read_canonical",
+    "register_canonical", "register_complaints_view", "source_complaints_view",
 ]

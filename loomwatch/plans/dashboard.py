@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loomwatch.operators import metrics
-from loomwatch.plans.complaints import complaints
+from loomwatch.plans.complaints import complaints, source_complaints_view
 from loomwatch.session import work_dir
-from loomwatch.settings import PERIOD_END
+from loomwatch.settings import COMMON, PERIOD_END
 from loomwatch.sources.sinks import export_table, read_back
 
 
@@ -91,13 +91,14 @@ def monthly_quality_trend(spark: SparkSession, data_dir: str, as_of=PERIOD_END)
 SELECTION_DEPTS = ["QA"]
 
 
-def selection_kpis(spark: SparkSession, data_dir: str, as_of=PERIOD_END, depts=None) -> DataFrame:
-    """Headline counts of the register filtered to chosen departments."""
+def selection_kpis(
+    spark: SparkSession, data_dir: str, as_of=PERIOD_END, depts=None, source: str = COMMON
+) -> DataFrame:
+    """Headline counts of the register, or of a key account, in chosen departments."""
     from loomwatch.operators.browse import filter_complaints
-    from loomwatch.plans.complaints import register_complaints_view
 
     rows = filter_complaints(
-        register_complaints_view(spark, data_dir, as_of), "common",
+        source_complaints_view(spark, data_dir, source, as_of), source,
         SELECTION_DEPTS if depts is None else depts,
     )
     return metrics.selection_kpis(rows)

@@ -246,6 +246,41 @@ QA_BROWSE_SQL = COMMON_ONLY + """
 SELECT sr_no, customer, issue, dept, decision, days_open, is_critical FROM enriched
 WHERE dept IN ('QA', 'Packing') AND decision IN ('Rejected', 'Pending') AND is_critical"""
 
+BROWSED_ACCOUNT_SQL = ALL_SOURCES + f"""
+SELECT sr_no, customer, {_label('registered_at')} AS registered, issue, dept, decision, days_open,
+  CASE WHEN is_repeat THEN 'Yes' ELSE 'No' END AS repeat,
+  CASE WHEN is_overdue THEN 'Yes' ELSE 'No' END AS overdue
+FROM enriched WHERE source_id = 'HALVORSEN WEAVES AS' AND dept IN ('QA', 'Packing')
+  AND decision IN ('Pending', 'Rejected')
+  AND registered_at BETWEEN TIMESTAMP '2026-01-01 00:00:00' AND TIMESTAMP '2026-06-30 00:00:00'"""
+
+REPEAT_CHAINS_SQL = ALL_SOURCES + f""",
+days AS (
+  SELECT source_id, customer, issue, CAST(registered_at AS DATE) AS registered_on, count(*) AS complaints,
+    bool_or(coalesce({_strip('corrective_action')} NOT IN ('', 'nan'), false)) AS acted
+  FROM enriched WHERE is_repeat AND registered_at IS NOT NULL GROUP BY ALL
+)
+SELECT source_id, customer, issue, registered_on, complaints, lag(registered_on) OVER chain AS previous_on,
+  registered_on - lag(registered_on) OVER chain AS gap_days, lag(acted) OVER chain AS previous_acted
+FROM days WINDOW chain AS (PARTITION BY source_id, customer, issue ORDER BY registered_on)"""
+
+CUSTOMER_SPELLINGS_SQL = """
+WITH r AS (
+  SELECT *, count(*) OVER (PARTITION BY customer, issue) AS by_name,
+    count(*) OVER (PARTITION BY customer_code, issue) AS by_code
+  FROM register_rows
+), spelled AS (
+  SELECT customer_code, customer, count(*) AS n FROM register_rows
+  WHERE customer_code IS NOT NULL GROUP BY customer_code, customer
+), ranked AS (
+  SELECT customer_code, list(customer ORDER BY n DESC, customer) FILTER (WHERE customer IS NOT NULL) AS names
+  FROM spelled GROUP BY customer_code HAVING count(*) > 1
+)
+SELECT customer_code, count(*) AS total, any_value(names)[1] AS preferred,
+  list_sort(any_value(names)[2:]) AS others, count(*) FILTER (WHERE customer IS NULL) AS unnamed,
+  count(*) FILTER (WHERE issue IS NOT NULL AND by_code > 1 AND (customer IS NULL OR by_name = 1)) AS hidden_repeats
+FROM r JOIN ranked USING (customer_code) GROUP BY customer_code"""
+
 MARCH_COMPLAINTS_SQL = COMMON_ONLY + """
 SELECT sr_no, registered_at, customer, issue, dept, decision FROM enriched
 WHERE registered_at BETWEEN TIMESTAMP '2026-03-01 00:00:00' AND TIMESTAMP '2026-03-31 00:00:00'"""
@@ -607,7 +642,7 @@ _FILE_ORDER = (
     "issue NULLS LAST, dept NULLS LAST, decision NULLS LAST, days_open NULLS LAST"
 )
 
-_ACTION_DONE = f"(corrective_action IS NOT NULL AND {_strip('corrective_action')} <> '' AND lower({_strip('corrective_action')}) <> 'nan')"
+_ACTION_DONE = f"(corrective_action IS NOT NULL AND {_strip('corrective_action')} <> '' AND {_strip('corrective_action')} <> 'nan')"
 _RESOLVED = "lower(decision) IN ('accepted', 'closed')"
 
 TIMELINE_SQL = COMMON_ONLY + f"""
@@ -677,6 +712,9 @@ STATEMENTS: dict[str, str] = {
     "alert_key": ALERT_KEY_SQL,
     "alert_key_by_record": RECORD_KEY_SQL,
     "filter_complaints": QA_BROWSE_SQL,
+    "browse_account": BROWSED_ACCOUNT_SQL,
+    "repeat_chains": REPEAT_CHAINS_SQL,
+    "customer_spellings": CUSTOMER_SPELLINGS_SQL,
     "filter_date_range": MARCH_COMPLAINTS_SQL,
     "select_report_rows": ISSUE_REPORT_ROWS_SQL,
     "critical_list": CRITICAL_LIST_SQL,

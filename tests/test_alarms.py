@@ -50,6 +50,18 @@ def test_three_runs_from_empty_state(spark, tmp_path):
     ]
 
 
+def test_rerun_of_an_older_run_ignores_later_runs(spark, tmp_path):
+    cand = spark.createDataFrame([("QA", "a|x|3")], "dept string, alert_key string")
+    empty = spark.createDataFrame([], SCHEMAS["alert_keys"])
+
+    def run(rid, as_of):
+        return _outbox(alarm_jobs.run_check(spark, cand, empty, _routes(spark), str(tmp_path), rid, as_of).collect())
+
+    assert run("later", "2026-06-11 12:00:00") == [("QA", 1)]
+    assert run("older", "2026-06-10 12:00:00") == [("QA", 1)]
+    assert run("latest", "2026-06-12 12:00:00") == []
+
+
 def test_record_keys_let_the_newer_complaint_alarm(spark, tmp_path):
     canon = canonical_complaints(
         register(spark, EDGE_REGISTER), feed(spark, EDGE_FEED), registry(spark, [("Acme", "feeds/acme/")])

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from loomwatch.functions.text import csv_fields
+from loomwatch.plans import browse, dashboard
 from loomwatch.session import checkpoint_dir
+from tests.builders import feed, register, registry
 
 
 def test_csv_fields_keep_long_and_mixed_quoting(spark):
@@ -22,3 +24,36 @@ def test_csv_fields_keep_long_and_mixed_quoting(spark):
 
 def test_state_folder_is_the_configured_one(spark):
     assert checkpoint_dir(spark) == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+
+
+def _folder(tmp_path, **tables):
+    for name, df in tables.items():
+        df.write.parquet(str(tmp_path / f"{name}.parquet"))
+    return str(tmp_path)
+
+
+def test_register_without_names_has_no_repeated_pairs(spark, tmp_path):
+    rows = [(i, "06/01/2026", None, "Holes", "QA", None, None) for i in (1, 2)]
+    folder = _folder(tmp_path, register_rows=register(spark, rows))
+    assert browse.distinct_repeats(spark, folder).collect() == []
+
+
+def test_an_account_can_be_browsed_by_name(spark, tmp_path):
+    # Invented complaints of one register customer and two accounts.
+    header = "SRNO,Complaint reference no.,CTG RECD DATE,Name,Complaint Description,Dept,QA decision,Corrective action"
+    files = {
+        "feeds/acme/a.csv": [header, "B1,r,06/08/2026,,Holes,QA,Rejected,", "B2,r,06/08/2026,,Holes,Yarn,,"],
+        "feeds/birch/b.csv": [header, "B1,r,06/08/2026,,Holes,QA,Rejected,"],
+    }
+    folder = _folder(
+        tmp_path,
+        register_rows=register(spark, [(1, "06/01/2026", "Elm", "Shade", "QA", "rejected", None)]),
+        feed_lines=feed(spark, files),
+        feed_registry=registry(spark, [("Acme", "feeds/acme/"), ("Birch", "feeds/birch/")]),
+    )
+    found = browse.filter_complaints(spark, folder, source="Acme", depts=[], decisions=[]).collect()
+    assert sorted((r.sr_no, r.customer, r.decision) for r in found) == [
+        ("B1", "Acme", "Rejected"), ("B2", "Acme", "Pending"),
+    ]
+    assert [r.sr_no for r in browse.filter_complaints(spark, folder).collect()] == ["1"]
+    assert dashboard.selection_kpis(spark, folder, source="Acme").first()[0] == 1

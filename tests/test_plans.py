@@ -10,7 +10,7 @@ from loomwatch.plans.catalog import JOBS
 # are checked through the jobs they are built from.
 PLANNED = [
     name for name in JOBS
-    if name not in {"load_complaints", "export_table", "export_critical_list", "build_report",
+    if name not in {"load_complaints", "export_table", "export_critical_list", "build_report", "browse_account",
                     "register_complaints", "alarm_check", "alarm_replay", "merge_alert_state",
                     "assign_common_serials", "assign_account_serials", "reference_number"}
 ]
@@ -40,3 +40,17 @@ def test_scorecard_reads_only_needed_columns_and_uses_no_window(spark, data_root
         for unused in ("root_cause", "amount", "reference_no", "product_hierarchy"):
             assert unused not in line
     assert "Window" not in plan
+
+
+# Jobs whose results do not depend on how often a complaint was repeated.
+WITHOUT_REPEATS = [
+    "quality_rates", "approx_age_quantiles", "approx_top_issues", "approx_distinct_customers",
+    "overdue_complaints", "aging_buckets", "complaint_timeline", "filter_date_range",
+    "select_report_rows", "report_attachment", "facet_values", "alert_key", "alert_key_by_record",
+    "top_issue", "weekly_stats", "recent_week_stats", "rank_issues",
+]
+
+
+@pytest.mark.parametrize("name", WITHOUT_REPEATS)
+def test_repeats_are_counted_only_where_used(spark, data_root, name):
+    assert "_p_customer" not in _plan(JOBS[name](spark, f"{data_root}/sf0.001"))
