@@ -186,6 +186,32 @@ def test_repeated_paragraph_is_found_once(docs, texts, empty):
     assert paragraph_dedup.repeated_paragraphs(empty).count() == 0
 
 
+@pytest.mark.parametrize("mark", [".", "!", ""])
+def test_passages_inside_lines_are_found_whole(spark, mark):
+    """Made-up passages of 51 words, each in the middle of two otherwise different lines."""
+    texts, passages = {}, {}
+    for k in range(40):
+        words = _prose(1000 + k, 51)
+        passages[k] = " ".join(w + mark * (i % 9 == 8) for i, w in enumerate(words))
+        for copy in (0, 1):
+            around = [" ".join(_prose(2000 + 4 * k + 2 * copy + side, 70)) for side in (0, 1)]
+            texts[2 * k + copy] = f"é first line\n{around[0]} {passages[k]} {around[1]}"
+    rows = paragraph_dedup.repeated_paragraphs(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    found = {r.doc_id: (texts[r.doc_id][r.start : r.start + r.length], r.n_words, r.copies, r.removed) for r in rows}
+    assert len(rows) == len(texts)
+    assert found == {i: (passages[i // 2], 51, 2, i % 2 == 1) for i in texts}
+
+
+def test_passages_of_several_origins_and_endless_words(spark):
+    """Made-up lines: one that joins passages of two others, and one word over and over."""
+    one, two = " ".join(_prose(31, 30)), " ".join(_prose(32, 30))
+    texts = {1: f"{one} {' '.join(_prose(33, 60))}", 2: f"{' '.join(_prose(34, 60))} {two}", 3: f"{two} {one}", 4: "again " * 500}
+    rows = paragraph_dedup.repeated_paragraphs(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    found = {(r.doc_id, texts[r.doc_id][r.start : r.start + r.length], r.removed) for r in rows if r.doc_id < 4}
+    assert found == {(1, one, False), (3, one, True), (2, two, False), (3, two, True)}
+    assert {(r.n_words, r.removed) for r in rows if r.doc_id == 4} == {(20, False), (480, True)}
+
+
 def test_fingerprint_likeness(docs, texts, empty):
     found = {r.doc_id: r for r in fingerprints.fingerprint_documents(docs).collect()}
     assert found[5].fingerprint == found[4].fingerprint == ""
