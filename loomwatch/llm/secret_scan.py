@@ -1,7 +1,8 @@
 """Find secrets in texts, with a random forest that removes false findings.
 
 A candidate is a word that holds an unbroken run of 16 or more letters,
-digits and base64 marks, with a digit among them.  Commit hashes, card
+digits and base64 marks, with a digit among them.  An equals sign ends a run, so
+the value of ``key=value`` is one of its own.  Commit hashes, card
 numbers and generated names look the same, so a forest trained on labelled
 findings judges each by its length, its changes between kinds of characters,
 how much of it common words explain, the document's path and the
@@ -20,7 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-RUN = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_-]{16,}={0,2}"
+RUN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?"
 _SPACES = r"[\x20\x09-\x0D]+"
 
 #: Words that placeholders and generated names are made of.

@@ -275,6 +275,18 @@ def test_secret_candidates_have_context(spark):
     assert second.candidate == "4111111111111111"
 
 
+@pytest.mark.parametrize("text, before, candidate", [
+    ("api_key=0a1b2c3d4e5f60718293", "api_key=", "0a1b2c3d4e5f60718293"),
+    ("AWS_SECRET_ACCESS_KEY=wJa1rXUtnFEMIK7MDENGbPx\n", "AWS_SECRET_ACCESS_KEY=", "wJa1rXUtnFEMIK7MDENGbPx"),
+    ("https://example.org/in?token=0a1b2c3d4e5f60718293&x=1", "https://example.org/in?token=", "0a1b2c3d4e5f60718293"),
+    ("key=MGExYjJjM2Q0ZTVmNjA3MQ==", "key=", "MGExYjJjM2Q0ZTVmNjA3MQ=="),
+])
+def test_secrets_after_an_equals_sign(spark, text, before, candidate):
+    """Made-up credentials in settings files and addresses."""
+    found = secret_scan.candidates(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert [(r.before, r.candidate) for r in found] == [(before, candidate)]
+
+
 def test_forest_drops_false_findings(spark):
     rows = []
     for k in range(60):
