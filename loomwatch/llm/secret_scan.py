@@ -1,6 +1,6 @@
 """Find secrets in texts, with a random forest that removes false findings.
 
-A candidate is a word that holds an unbroken run of 16 or more letters,
+A candidate is an unbroken run of 16 or more letters,
 digits and base64 marks, with a digit among them.  An equals sign ends a run, so
 the value of ``key=value`` is one of its own.  Commit hashes, card
 numbers and generated names look the same, so a forest trained on labelled
@@ -38,7 +38,8 @@ def candidates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
     ``path``, ``before`` (up to three words) and ``after`` (one word).
 
     Null texts have no candidates; other columns are ignored.  A word with
-    several runs counts by its first.
+    several runs has a row for each, and what stands between two runs is the
+    text after the one and before the other.
     """
     path = F.col(path_column).cast("string") if path_column else F.lit(None).cast("string")
     docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"), path.alias("path"))
@@ -46,14 +47,21 @@ def candidates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
     docs = docs.select("doc_id", "path", F.split("text", _SPACES).alias("words"))
     at = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.get("words", i).rlike(RUN))
     docs = docs.withColumn("word", F.explode(at))
-    word = F.get("words", F.col("word"))
+    ahead = F.concat_ws(" ", *[F.get("words", F.col("word") - k) for k in (3, 2, 1)], F.lit(""))
+    ahead = F.when(F.col("word") > 0, ahead).otherwise("")
+    follows = F.coalesce(F.get("words", F.col("word") + 1), F.lit(""))
+    docs = docs.select("doc_id", "word", "path", ahead.alias("ahead"), follows.alias("follows"), F.get("words", "word").alias("text"))
+    docs = docs.withColumns({"runs": F.regexp_extract_all("text", F.lit(RUN), F.lit(0)), "between": F.split("text", RUN, -1)})
+    n = F.size("runs")
+    around = F.arrays_zip("runs", F.slice("between", 1, n).alias("before"), F.slice("between", 2, n - 1).alias("after"))
+    docs = docs.select("doc_id", "word", "path", "ahead", "follows", F.posexplode(around).alias("k", "run"))
     return docs.select(
         "doc_id",
         F.col("word").cast("long"),
-        F.regexp_extract(word, RUN, 0).alias("candidate"),
+        F.col("run.runs").alias("candidate"),
         "path",
-        F.concat_ws(" ", *[F.get("words", F.col("word") - k) for k in (3, 2, 1)], F.split(word, RUN)[0]).alias("before"),
-        F.coalesce(F.get("words", F.col("word") + 1), F.lit("")).alias("after"),
+        F.when(F.col("k") == 0, F.concat("ahead", "run.before")).otherwise(F.col("run.before")).alias("before"),
+        F.coalesce("run.after", "follows").alias("after"),
     )
 
 

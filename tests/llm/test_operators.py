@@ -287,6 +287,14 @@ def test_secrets_after_an_equals_sign(spark, text, before, candidate):
     assert [(r.before, r.candidate) for r in found] == [(before, candidate)]
 
 
+def test_every_secret_of_a_word_is_a_candidate(spark):
+    """A made-up credential behind a digest in the same word."""
+    code, token = hashlib.sha1(b"id").hexdigest(), hashlib.sha1(b"token").hexdigest()
+    docs = spark.createDataFrame([(1, f'see {{"id":"{code}","token":"{token}"}} end')], "doc_id long, text string")
+    found = [(r.word, r.candidate, r.before, r.after) for r in secret_scan.candidates(docs).collect()]
+    assert sorted(found, key=lambda r: r[1] == token) == [(1, code, 'see {"id":"', '","token":"'), (1, token, '","token":"', "end")]
+
+
 def test_forest_drops_false_findings(spark):
     rows = []
     for k in range(60):
