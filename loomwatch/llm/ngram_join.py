@@ -59,9 +59,16 @@ def ngram_join(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
 
 
 def first_of_each(docs: DataFrame) -> DataFrame:
-    """Keep, of every component, the document with the smallest id."""
-    joined = ngram_join(docs).filter("component_id = doc_id or doc_id is null")
-    return docs.join(joined.select("doc_id").distinct(), "doc_id", "left_semi")
+    """Keep, of every component, the row with the smallest id.
+
+    Each row counts by itself, so of rows that repeat an id with similar texts
+    one stays.  Rows without id take part and come after those with one.
+    """
+    docs = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    joined = ngram_join(docs, "_row").select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = docs.select("_row", "doc_id").join(joined, "_row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return docs.join(first.select("first._row"), "_row", "left_semi").select([c for c in docs.columns if c != "_row"])
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

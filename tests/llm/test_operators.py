@@ -93,6 +93,14 @@ def test_ngram_join_of_copies_near_the_threshold(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == expected
 
 
+def test_one_row_of_each_component_stays(spark):
+    """Also among rows that have no id or share one."""
+    a, b, c, d = (" ".join(_prose(40 + k, 60)) for k in range(4))
+    rows = [(None, a), (None, b), (7, a), (5, a + " end"), (9, c), (9, c), (9, d), (None, b), (None, None), (3, "")]
+    found = ngram_join.first_of_each(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert Counter(map(tuple, found)) == Counter([(5, a + " end"), (None, b), (9, c), (9, d), (None, None), (3, "")])
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(1, 40)] + [(50, 60)], "a long, b long")
     found = {r.node: r.component for r in linking.components(edges).collect()}
