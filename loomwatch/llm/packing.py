@@ -10,6 +10,7 @@ bucket from which a trainer draws its batches.
 from __future__ import annotations
 
 import functools
+import json
 import os
 from collections.abc import Iterator
 
@@ -76,10 +77,14 @@ def _encoder(model: str):
     """Encode texts (UTF-8 bytes) to id bytes, remembering every word's ids.
 
     The tokenizer lower-cases, drops white space and never joins ids across
-    it, so a text's ids are its words' ids in a row.
+    it, so a text's ids are its words' ids in a row.  Special tokens count only
+    as written, so they are replaced by words of their own before lower-casing.
     """
     tokenizer = Tokenizer.from_str(model)
-    known: dict[bytes, bytes] = {}
+    tokenizer.encode_special_tokens = True
+    added = [(t["content"].encode(), b"\xff%c" % (128 + k), t["id"]) for k, t in enumerate(json.loads(model)["added_tokens"])]
+    special = {word: np.array([i], np.uint32).tobytes() for _, word, i in added}
+    known: dict[bytes, bytes] = dict(special)
 
     def whole(word: bytes) -> bytes:
         ids = tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
@@ -106,9 +111,14 @@ def _encoder(model: str):
     def encode(texts: list[bytes | None]) -> list[bytes]:
         if len(known) > REMEMBERED_WORDS:
             known.clear()
+            known.update(special)
         out = []
         for text in texts:
-            words = (text or b"").lower().split()
+            text = text or b""
+            for token, word, _ in added:
+                if token in text:
+                    text = text.replace(token, b" %b " % word)
+            words = text.lower().split()
             for word in set(words).difference(known):
                 known[word] = learn(word)
             out.append(b"".join([*map(known.__getitem__, words), end]))
