@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomwatch.operators.enrich import age, enrich, prepare
+from loomwatch.operators.intake import first_digits
 from loomwatch.settings import COMMON, COMMON_KIND, PERIOD_END
+from loomwatch.sources import registrations
 from loomwatch.sources.feeds import feed_rows, usable_layouts
 from loomwatch.sources.register import common_rows
 from loomwatch.sources.tables import read_table
@@ -54,17 +56,48 @@ def canonical_complaints(
     return register_canonical(register).unionByName(feeds_canonical(lines, registry))
 
 
-def read_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
-    return canonical_complaints(
-        read_table(spark, data_dir, "register_rows"),
-        read_table(spark, data_dir, "feed_lines"),
-        read_table(spark, data_dir, "feed_registry"),
+def registered_canonical(accepted: DataFrame, registry: DataFrame) -> DataFrame:
+    """Registered submissions in the shared canonical columns, with ``submission_id``.
+
+    They stand behind the delivered complaints of their source, in the order of
+    their serials, and are dated at midnight like those.
+    """
+    # One row per key account: a small, fixed table.
+    places = F.broadcast(registry.select("source_id", F.col("source_ord").alias("_ord")))
+    common = F.col("source_id") == COMMON
+    rows = accepted.join(places, "source_id", "left")
+    return rows.withColumns({
+        "source_ord": F.when(common, 0).otherwise(F.col("_ord")),
+        "file_path": F.when(~common, F.lit("registered")),
+        "line_no": F.lit(None).cast("bigint"),
+        "row_seq": first_digits("sr_no").cast("bigint"),
+        "registered_at": F.date_trunc("day", "registered_at").cast("timestamp_ntz"),
+        "has_action_col": F.lit(True),
+    }).select("submission_id", *CANONICAL)
+
+
+def read_canonical(spark: SparkSession, data_dir: str, registered: str | None = None) -> DataFrame:
+    """Complaints of every source before any enrichment.
+
+    ``registered`` names a store of registrations, whose accepted submissions
+    are then complaints like the delivered ones.
+    """
+    registry = read_table(spark, data_dir, "feed_registry")
+    rows = canonical_complaints(
+        read_table(spark, data_dir, "register_rows"), read_table(spark, data_dir, "feed_lines"), registry
     )
+    if registered is None:
+        return rows
+    new = registered_canonical(registrations.accepted(spark, registered), registry)
+    return rows.withColumn("submission_id", F.lit(None).cast("bigint")).unionByName(new)
 
 
-def complaints(spark: SparkSession, data_dir: str, as_of=PERIOD_END) -> DataFrame:
-    """All complaints of ``data_dir`` enriched at ``as_of`` (lazy plan)."""
-    return enrich(read_canonical(spark, data_dir), as_of)
+def complaints(
+    spark: SparkSession, data_dir: str, as_of=PERIOD_END, registered: str | None = None
+) -> DataFrame:
+    """All complaints of ``data_dir`` enriched at ``as_of`` (lazy plan), with
+    those of the store ``registered`` if one is given."""
+    return enrich(read_canonical(spark, data_dir, registered), as_of)
 
 
 def register_complaints_view(spark: SparkSession, data_dir: str, as_of=PERIOD_END) -> DataFrame:

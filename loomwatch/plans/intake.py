@@ -2,47 +2,18 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from loomwatch.functions.text import drop_trailing_cr
 from loomwatch.functions import csv_fields
 from loomwatch.operators import intake
+from loomwatch.plans.complaints import complaints
 from loomwatch.session import checkpoint_dir, work_dir
-from loomwatch.settings import COMMON
+from loomwatch.settings import COMMON, PERIOD_END
+from loomwatch.sources import registrations
 from loomwatch.sources.feeds import feed_layouts, file_sources
-from loomwatch.sources.tables import read_optional, read_table
-
-# Registered submissions kept by the bulk registration job.
-REGISTERED = T.StructType(
-    [
-        T.StructField("submission_id", T.LongType()),
-        T.StructField("source_id", T.StringType()),
-        T.StructField("sr_no", T.StringType()),
-        T.StructField("reference_no", T.StringType()),
-        T.StructField("registered_at", T.TimestampNTZType()),
-        T.StructField("country", T.StringType()),
-        T.StructField("customer_code", T.StringType()),
-        T.StructField("customer", T.StringType()),
-        T.StructField("item", T.StringType()),
-        T.StructField("issue", T.StringType()),
-        T.StructField("dept", T.StringType()),
-        T.StructField("billing_date", T.DateType()),
-        T.StructField("quantity", T.LongType()),
-        T.StructField("net_price", T.DecimalType(18, 2)),
-        T.StructField("order_no", T.StringType()),
-        T.StructField("invoice_no", T.StringType()),
-        T.StructField("material", T.StringType()),
-        T.StructField("batch", T.StringType()),
-        T.StructField("grey_lot", T.StringType()),
-        T.StructField("decision_raw", T.StringType()),
-        T.StructField("root_cause", T.StringType()),
-        T.StructField("corrective_action", T.StringType()),
-    ]
-)
+from loomwatch.sources.tables import read_table
 
 RESULT_COLUMNS = [
     "submission_id", "source_id", "accepted", "errors", "sr_no", "reference_no",
@@ -50,6 +21,11 @@ RESULT_COLUMNS = [
 ]
 
 
+def registrations_store(spark: SparkSession, data_dir: str) -> str:
+    """Where the registrations for the complaints of ``data_dir`` are kept by default."""
+    return work_dir(spark, "registrations", data_dir)
+
+
 def _inputs(spark: SparkSession, data_dir: str):
     return (
         read_table(spark, data_dir, "intake_forms"),
@@ -79,6 +55,11 @@ def account_serials(lines: DataFrame, registry: DataFrame) -> DataFrame:
     return j.select("source_id", F.try_element_at("fields", pos).alias("serial"))
 
 
+def existing_serials(register: DataFrame, serials: DataFrame) -> DataFrame:
+    """Per source, the largest serial number that its delivered complaints use."""
+    return intake.serial_bases(register.agg(F.max("sr_no")).scalar(), intake.account_serial_base(serials))
+
+
 def validated_forms(forms: DataFrame, lines: DataFrame, registry: DataFrame) -> DataFrame:
     return intake.validate_intake(intake.shape_intake(forms), accounts_with_files(lines, registry))
 
@@ -106,11 +87,7 @@ def _numbered(spark: SparkSession, data_dir: str) -> DataFrame:
     forms, register, lines, registry = _inputs(spark, data_dir)
     checkpoint_dir(spark)
     accepted = validated_forms(forms, lines, registry).filter("accepted")
-    bases = intake.serial_bases(
-        register.agg(F.max("sr_no")).scalar(),
-        intake.account_serial_base(account_serials(lines, registry)),
-    )
-    return intake.assign_serials(accepted, bases)
+    return intake.assign_serials(accepted, existing_serials(register, account_serials(lines, registry)))
 
 
 def assign_common_serials(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,49 +110,33 @@ def reference_number(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_complaints(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Register a batch of submissions in bulk.
 
-    Shapes and validates every submission, numbers the accepted ones per
-    source after the largest serial in use (including earlier runs'),
-    builds their reference numbers and appends them to the store in the
-    canonical schema; refused submissions are kept apart with their errors.
-    Submissions registered by an earlier run are skipped, so rerunning the
-    job never registers one twice.  Runs against one store must not overlap:
-    each source is numbered by one writer at a time.
+    Every submission is shaped and validated; the accepted ones are numbered
+    per source after the largest serial in use, get reference numbers and join
+    the store of registrations with all their fields, from which later loads
+    read them.  Refused ones are kept apart with their errors.  Submissions
+    that any earlier run handled are skipped.
     """
     forms, register, lines, registry = _inputs(spark, data_dir)
-    base = store or work_dir(spark, "register_complaints", data_dir)
-    checkpoint_dir(spark)
-    done = read_optional(spark, f"{base}/accepted", REGISTERED)
-    validated = validated_forms(forms, lines, registry)
-    fresh = validated.join(done.select("submission_id"), "submission_id", "left_anti")
-    accepted = fresh.filter("accepted")
-
-    done_common = done.filter(F.col("source_id") == COMMON).agg(
-        F.max(F.col("sr_no").try_cast("bigint"))
-    ).scalar()
-    largest = F.greatest(register.agg(F.max("sr_no")).scalar(), done_common)
-    serials = account_serials(lines, registry).unionByName(
-        done.filter(F.col("source_id") != COMMON).select("source_id", F.col("sr_no").alias("serial"))
-    )
-    bases = intake.serial_bases(largest, intake.account_serial_base(serials))
-    numbered = intake.reference_number(intake.assign_serials(accepted, bases))
-    run = uuid.uuid4().hex
-    # Each source's new complaints land in that source's own folder.
-    numbered.select(*[f.name for f in REGISTERED.fields]).write.mode("overwrite").partitionBy(
-        "source_id"
-    ).parquet(f"{base}/accepted/run={run}")
-    refused = validated.filter(~F.col("accepted"))
-    refused.write.mode("overwrite").parquet(f"{base}/refused/latest")
-
-    registered = spark.read.schema(REGISTERED).parquet(f"{base}/accepted")
-    in_batch = registered.join(forms.select("submission_id").distinct(), "submission_id", "left_semi")
-    ok = in_batch.select(
-        "submission_id", "source_id", F.lit(True).alias("accepted"),
-        F.array().cast("array<string>").alias("errors"), "sr_no", "reference_no",
-        "customer", "issue", "dept",
+    base = store or registrations_store(spark, data_dir)
+    registrations.register_forms(
+        forms, base, existing_serials(register, account_serials(lines, registry)),
+        accounts_with_files(lines, registry),
     )
-    bad = spark.read.parquet(f"{base}/refused/latest").select(
-        "submission_id", "source_id", F.lit(False).alias("accepted"), "errors",
-        F.lit(None).cast("string").alias("sr_no"), F.lit(None).cast("string").alias("reference_no"),
-        "customer", "issue", "dept",
+    handled = registrations.submissions(spark, base)
+    return handled.join(forms.select("submission_id").distinct(), "submission_id", "left_semi").select(*RESULT_COLUMNS)
+
+
+def complaints_after_intake(
+    spark: SparkSession, data_dir: str, as_of=PERIOD_END, store: str | None = None
+) -> DataFrame:
+    """Register all waiting submissions, then load every complaint again.
+
+    ``submission_id`` is null for delivered complaints.  New complaints carry
+    their flags and count towards repeats, also of older ones.
+    """
+    base = store or registrations_store(spark, data_dir)
+    register_complaints(spark, data_dir, base)
+    return complaints(spark, data_dir, as_of, registered=base).select(
+        "submission_id", "source_id", "sr_no", "registered_at", "customer", "issue", "dept", "decision",
+        "days_open", "repeat_count", "is_overdue", "is_rejected", "is_repeat", "is_critical",
     )
-    return ok.unionByName(bad)

@@ -636,6 +636,41 @@ SELECT v.submission_id, v.source_id, len(v.errors) = 0 AS accepted, v.errors, r.
   v.customer, v.issue, v.dept
 FROM v LEFT JOIN refs r USING (submission_id)"""
 
+# All complaints once the waiting submissions are registered.
+_AFTER_INTAKE = _VALIDATED.rstrip() + ",\n" + _REGISTER.strip() + """,
+new_rows AS (
+  SELECT submission_id, source_id, sr_no, date_trunc('day', registered_at) AS registered_at, customer, issue, dept,
+    decision_raw, root_cause, corrective_action, true AS has_action_col
+  FROM refs
+),
+all_rows AS (
+  SELECT * FROM reg_rows UNION ALL BY NAME SELECT * FROM feed_rows UNION ALL BY NAME SELECT * FROM new_rows
+),
+""" + _enriched("all_rows").strip() + "\n"
+
+COMPLAINTS_AFTER_INTAKE_SQL = _AFTER_INTAKE + """
+SELECT submission_id, source_id, sr_no, registered_at, customer, issue, dept, decision, days_open, repeat_count,
+  is_overdue, is_rejected, is_repeat, is_critical FROM enriched"""
+
+DAILY_OPERATIONS_SQL = _AFTER_INTAKE + f""",
+alarmed AS (
+  SELECT DISTINCT dept FROM enriched
+  WHERE is_overdue AND dept IS NOT NULL AND coalesce(customer, 'nan') || '|' || coalesce(issue, 'nan') || '|' || days_open
+    NOT IN (SELECT alert_key FROM alert_keys)
+),
+per_dept AS (
+  SELECT dept, count(submission_id) AS registered, count(*) AS total, count(*) FILTER (is_critical) AS critical,
+    count(*) FILTER (is_overdue) AS overdue, count(*) FILTER (lower(decision) = 'accepted') AS a,
+    count(*) FILTER (is_repeat) AS r
+  FROM enriched WHERE dept IS NOT NULL GROUP BY dept
+)
+SELECT dept, registered, total, critical, overdue, {_score('total', 'a', 'overdue', 'r')} AS score,
+  dept IN (SELECT dept FROM alarmed) AS alarmed,
+  CASE WHEN dept IN (SELECT dept FROM alarmed)
+    THEN coalesce((SELECT recipient FROM dept_routes q WHERE q.dept = per_dept.dept),
+                  (SELECT min(recipient) FROM dept_routes WHERE dept = 'Other')) END AS recipient
+FROM per_dept"""
+
 # File order with the tie-break for rows sharing one position.
 _FILE_ORDER = (
     "source_ord, coalesce(file_path, ''), line_no, registered_at NULLS LAST, customer NULLS LAST, "

@@ -30,9 +30,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     raises, since a machine-local folder would not be visible to the other
     executors of a cluster.
     """
-    # The setting comes first: it stays the same, while the context adds a new
-    # random folder to it in every session and would hide earlier state.
-    found = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    # The context adds a random folder of its own to the one it is given, which
+    # would hide earlier state; the folder above it stays the same.
+    found = spark.conf.get("spark.checkpoint.dir", None)
+    if not found and spark.sparkContext.getCheckpointDir():
+        found = spark.sparkContext.getCheckpointDir().rstrip("/").rpartition("/")[0]
     if not found and spark.sparkContext.master.startswith("local"):
         found = tempfile.mkdtemp(prefix="loomwatch-")
     if not found:

@@ -1,83 +1,20 @@
 """Continuous registration of complaint submissions as they arrive.
 
-Each micro-batch is registered like a bulk batch: shaped, validated,
-numbered after the largest serial in use and appended to its source.  The
-set of submissions already seen lives in the store itself (accepted and
-refused rows, one folder per micro-batch), not in streaming state, so it
-can grow without bound and a re-delivered submission is dropped by an
-anti-join.  A replayed micro-batch ignores its own earlier output and
-rewrites its folder with the same rows, so nothing registers twice and
-serials stay gap-free.
+Each micro-batch is registered like a bulk batch, into the same kind of store:
+shaped, validated, numbered after the largest serial in use and added to its
+source.  The submissions already seen are those in the store, not in streaming
+state, so a re-delivered submission or a replayed micro-batch registers nothing
+again, and bulk jobs or further streams may work on the same store.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from loomwatch.operators import intake
-from loomwatch.settings import COMMON
-from loomwatch.sources.tables import read_optional
-
-STORED = T.StructType(
-    [
-        T.StructField("submission_id", T.LongType()),
-        T.StructField("source_id", T.StringType()),
-        T.StructField("accepted", T.BooleanType()),
-        T.StructField("errors", T.ArrayType(T.StringType())),
-        T.StructField("sr_no", T.StringType()),
-        T.StructField("reference_no", T.StringType()),
-        T.StructField("customer", T.StringType()),
-        T.StructField("issue", T.StringType()),
-        T.StructField("dept", T.StringType()),
-        T.StructField("registered_at", T.TimestampNTZType()),
-        T.StructField("batch", T.LongType()),
-        T.StructField("outcome", T.StringType()),
-    ]
-)
-
-
-def _stored(spark: SparkSession, store: str) -> DataFrame:
-    return read_optional(spark, f"{store}/submissions", STORED)
-
-
-def register_batch(
-    batch: DataFrame, epoch_id: int, store: str, register: DataFrame,
-    account_serials: DataFrame, accounts_with_files: DataFrame,
-) -> None:
-    """Register one micro-batch of submitted forms into ``store``."""
-    spark = batch.sparkSession
-    earlier = _stored(spark, store).filter(F.col("batch") != epoch_id)
-    shaped = intake.shape_intake(batch)
-    fresh = shaped.join(earlier.select("submission_id"), "submission_id", "left_anti")
-    checked = intake.validate_intake(fresh, accounts_with_files)
-    accepted = checked.filter("accepted")
-
-    done_common = earlier.filter(F.col("accepted") & (F.col("source_id") == COMMON)).agg(
-        F.max(F.col("sr_no").try_cast("bigint"))
-    ).scalar()
-    largest = F.greatest(register.agg(F.max("sr_no")).scalar(), done_common)
-    serials = account_serials.unionByName(
-        earlier.filter(F.col("accepted") & (F.col("source_id") != COMMON)).select(
-            "source_id", F.col("sr_no").alias("serial")
-        )
-    )
-    bases = intake.serial_bases(largest, intake.account_serial_base(serials))
-    numbered = intake.reference_number(intake.assign_serials(accepted, bases))
-    cols = [f.name for f in STORED.fields if f.name not in ("batch", "outcome")]
-    refused = checked.filter(~F.col("accepted")).select(
-        *[
-            F.lit(None).cast("string").alias(c) if c in ("sr_no", "reference_no") else F.col(c)
-            for c in cols
-        ]
-    )
-    out = numbered.select(*cols).unionByName(refused)
-    # Accepted rows land in their source's folder; refused ones apart.
-    out.withColumn("outcome", F.when(F.col("accepted"), "accepted").otherwise("refused")).write.mode(
-        "overwrite"
-    ).partitionBy("outcome", "source_id").parquet(f"{store}/submissions/batch={epoch_id}")
+from loomwatch.plans.intake import existing_serials
+from loomwatch.session import checkpoint_dir
+from loomwatch.sources import registrations
 
 
 def start_intake(
@@ -88,12 +25,15 @@ def start_intake(
 
     ``register`` gives the largest common serial in use, ``account_serials``
     the existing account serials and ``accounts_with_files`` the valid
-    account targets.  Micro-batches run one at a time, so each source is
-    numbered by one writer.
+    account targets.  All three are evaluated once, at the start.
     """
+    checkpoint_dir(forms_stream.sparkSession)
+    # One row per source each.
+    serials = existing_serials(register, account_serials).checkpoint(eager=True)
+    accounts = accounts_with_files.checkpoint(eager=True)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        register_batch(batch, epoch_id, store, register, account_serials, accounts_with_files)
+        registrations.register_forms(batch, store, serials, accounts)
 
     w = forms_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return w.trigger(**(trigger or {"processingTime": "1 minute"})).start()
@@ -101,6 +41,6 @@ def start_intake(
 
 def registered(spark: SparkSession, store: str) -> DataFrame:
     """Every submission handled so far, once each, with its outcome."""
-    return _stored(spark, store).select(
+    return registrations.submissions(spark, store).select(
         "submission_id", "source_id", "accepted", "errors", "sr_no"
     )
