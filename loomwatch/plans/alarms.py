@@ -1,18 +1,19 @@
-"""Alarm jobs: one overdue check, a replay of daily checks, and log views.
-
-An alarm check writes three things, in this order, each into its own
-per-run folder: the outbox (one message per alarming department), the
-alarm log rows and the newly alerted keys.  The state a check reads is the
-initial alert state plus the keys of other runs up to its own clock time, so
-rerunning a run id rewrites the same rows, even after later runs, and a second
-run with a new id at the same time alarms nothing new.
+"""Alarm jobs: one overdue check, runs of several checks, and log views.
+
+An alarm check records three things in one step: the alarms of its departments
+(outbox and alarm log at once), the newly alerted keys, and that the run is
+complete.  The state a check reads is the initial alert state plus the keys of
+other runs up to its own clock time, so rerunning a run id rewrites the same
+rows, even after later runs, and a second run with a new id at the same time
+alarms nothing new.  A check that stops midway leaves nothing, and of two
+runners of one check only one records it.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,18 +22,26 @@ from loomwatch.functions.dates import as_datetime
 from loomwatch.operators import alarms
 from loomwatch.operators.enrich import fill_names_from, normalize_decision, overdue_rows, resolved
 from loomwatch.plans.complaints import read_canonical
-from loomwatch.session import checkpoint_dir, path_exists, work_dir
+from loomwatch.session import checkpoint_dir, work_dir
 from loomwatch.settings import OVERDUE_AFTER_DAYS, PERIOD_END
+from loomwatch.sources import versions
 from loomwatch.sources.sinks import stamp
-from loomwatch.sources.tables import ALARM_HISTORY, ALERT_KEYS, read_optional, read_table
+from loomwatch.sources.tables import ALARM_HISTORY, ALERT_KEYS, read_optional, read_table, table_path
 
-OUTBOX = T.StructType(
+# What checks record: alarms (department, complaints, recipient), alerted keys
+# and completed runs, told apart by ``kind``.
+CHECKS = T.StructType(
     [
+        T.StructField("run_id", T.StringType()),
+        T.StructField("checked_at", T.TimestampNTZType()),
         T.StructField("dept", T.StringType()),
         T.StructField("complaints", T.LongType()),
         T.StructField("recipient", T.StringType()),
+        T.StructField("alert_key", T.StringType()),
+        T.StructField("kind", T.StringType()),
     ]
 )
+ALARM, KEY, RUN = "alarm", "key", "run"
 
 # First and last daily check of the standard replay month, and the hour.
 REPLAY_FIRST_DAY = _dt.date(2026, 6, 1)
@@ -70,54 +79,59 @@ def alarm_digest(spark: SparkSession, data_dir: str, as_of=PERIOD_END) -> DataFr
 
 
 def merge_alert_state(spark: SparkSession, data_dir: str, as_of=PERIOD_END, store: str | None = None) -> DataFrame:
-    """The alert state after a run: old keys plus the alarmed departments' keys.
+    """The alert state after a check: old keys plus the alarmed departments' keys.
 
-    The merged state is written under a folder named with ``as_of`` (a rerun
-    rewrites it) and returned as read back.
+    The check is recorded in ``store``, where later checks find its keys; a
+    rerun leaves the state unchanged.
     """
-    cand = _candidates(spark, data_dir, as_of)
-    state = _state(spark, data_dir)
-    groups = alarms.unalerted_groups(cand, state)
-    merged = alarms.merge_alert_state(state, alarms.alarmed_keys(cand, groups))
     base = store or work_dir(spark, "merge_alert_state", data_dir)
-    path = f"{base}/as_of={stamp(as_of)}"
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
-def read_alarm_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history of alarms already sent; an absent log reads as empty."""
-    from loomwatch.sources.tables import table_path
+    alarm_check(spark, data_dir, as_of, store=base)
+    return alarms.merge_alert_state(_state(spark, data_dir), alerted_keys(spark, base))
 
-    return read_optional(spark, table_path(data_dir, "alarm_history"), ALARM_HISTORY)
 
+def read_alarm_log(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The history of alarms already sent, with those recorded in ``store``; an
+    absent log reads as empty."""
+    history = read_optional(spark, table_path(data_dir, "alarm_history"), ALARM_HISTORY)
+    return history if store is None else history.unionByName(alarm_log(spark, store))
 
-def read_alert_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys already alerted, once per key, with the first alert time."""
-    from loomwatch.sources.tables import table_path
 
+def read_alert_state(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Keys already alerted, also by the checks recorded in ``store``, once per
+    key, with the first alert time."""
     state = read_optional(spark, table_path(data_dir, "alert_keys"), ALERT_KEYS)
-    return alarms.alert_state_summary(state)
+    return alarms.alert_state_summary(state if store is None else state.unionByName(alerted_keys(spark, store)))
 
 
-def alarm_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def alarm_log_summary(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Alarms sent, departments alarmed and complaints covered."""
-    return alarms.alarm_log_summary(read_alarm_log(spark, data_dir))
+    return alarms.alarm_log_summary(read_alarm_log(spark, data_dir, store))
 
 
-def department_alarm_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def department_alarm_history(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Per department: runs, complaints, first and last alarm, recipients."""
-    return alarms.department_alarm_history(read_alarm_log(spark, data_dir))
+    return alarms.department_alarm_history(read_alarm_log(spark, data_dir, store))
+
+
+def _recorded(spark: SparkSession, store: str, kind: str) -> DataFrame:
+    return versions.read(spark, store, CHECKS).filter(F.col("kind") == kind)
 
 
-def _with_run_dir(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema.fields, T.StructField("run_dir", T.StringType())])
+def alarm_log(spark: SparkSession, store: str) -> DataFrame:
+    """The alarms recorded in ``store``, in the columns of the alarm history."""
+    return _recorded(spark, store, ALARM).select(
+        F.col("checked_at").alias("logged_at"), "dept", "complaints", "recipient", "run_id"
+    )
+
+
+def alerted_keys(spark: SparkSession, store: str) -> DataFrame:
+    """The keys alerted by the checks in ``store``, in the columns of the alert state."""
+    return _recorded(spark, store, KEY).select("alert_key", "run_id", F.col("checked_at").alias("alerted_at"))
 
 
-def _earlier_runs(spark: SparkSession, folder: str, run_id: str, as_of) -> DataFrame:
-    """Keys alerted by other runs up to ``as_of``; later runs do not count."""
-    state = read_optional(spark, folder, _with_run_dir(ALERT_KEYS))
-    return state.filter((F.col("run_dir") != run_id) & (F.col("alerted_at") <= to_ntz(as_of))).drop("run_dir")
+def completed_runs(spark: SparkSession, store: str) -> set[str]:
+    """The ids of the checks recorded in ``store``: one small row per check."""
+    return {r.run_id for r in _recorded(spark, store, RUN).select("run_id").collect()}
 
 
 def run_check(
@@ -129,39 +143,47 @@ def run_check(
     run_id: str,
     as_of,
     materialize: bool = True,
+    repeat: bool = True,
 ) -> DataFrame:
     """One alarm check over keyed overdue ``candidates``; returns the outbox.
 
-    Writes outbox, log and state for ``run_id`` (replacing that run's
-    folders) and reads the state of earlier runs.  With ``materialize``
-    the per-key counts are checkpointed into the session's checkpoint folder
-    so the complaints are read once; leave it off when ``candidates`` is
-    itself already materialised.
+    Records the check in ``store`` under ``run_id``, replacing what that run
+    recorded before; with ``repeat`` off, a run that is complete stays as it is
+    and alarms nothing.  With ``materialize`` the per-key counts are
+    checkpointed into the session's checkpoint folder so the complaints are
+    read once; leave it off when ``candidates`` is itself already materialised.
     """
     checkpoint_dir(spark)
-    earlier = _earlier_runs(spark, f"{store}/state", run_id, as_of)
-    state = initial_state.select("alert_key").unionByName(earlier.select("alert_key"))
     # Counts per (department, key) serve both the department test and the
     # keys to record; computing them once spares a second pass over the
     # complaints.
     per_key = alarms.key_counts(candidates)
     if materialize:
         per_key = per_key.checkpoint(eager=True)
-    groups = alarms.groups_from_keys(per_key, state)
-    outbox = alarms.alarm_outbox(groups, routes)
-    out_path = f"{store}/outbox/run_dir={run_id}"
-    outbox.write.mode("overwrite").parquet(out_path)
-    sent = spark.read.schema(OUTBOX).parquet(out_path)
+    own = F.col("run_id") == run_id
     when = to_ntz(as_of)
-    log = sent.select(
-        when.alias("logged_at"), "dept", "complaints", "recipient", F.lit(run_id).alias("run_id")
-    )
-    log.write.mode("overwrite").parquet(f"{store}/log/run_dir={run_id}")
-    keys = per_key.join(sent.select("dept"), "dept", "left_semi").select("alert_key").distinct()
-    keys.select("alert_key", F.lit(run_id).alias("run_id"), when.alias("alerted_at")).write.mode(
-        "overwrite"
-    ).parquet(f"{store}/state/run_dir={run_id}")
-    return sent
+    done = False
+    while not done:
+        version = versions.current(spark, store)
+        before = versions.read(spark, store, CHECKS, version)
+        if not repeat and not before.filter((F.col("kind") == RUN) & own).isEmpty():
+            return alarms.alarm_outbox(alarms.groups_from_keys(per_key, per_key), routes)  # every key is known
+        earlier = before.filter((F.col("kind") == KEY) & ~own & (F.col("checked_at") <= when))
+        state = initial_state.select("alert_key").unionByName(earlier.select("alert_key"))
+        # One row per alarming department.
+        outbox = alarms.alarm_outbox(alarms.groups_from_keys(per_key, state), routes).checkpoint(eager=True)
+        keys = per_key.join(outbox.select("dept"), "dept", "left_semi").select("alert_key").distinct()
+        parts = [(outbox, ALARM), (keys, KEY), (spark.range(1).select(), RUN)]
+        rows = [_as_checks(df, run_id, when, kind) for df, kind in parts]
+        done = versions.commit(
+            spark, store, version, rows[0].unionByName(rows[1]).unionByName(rows[2]), "kind", own if repeat else None
+        )
+    return outbox
+
+
+def _as_checks(df: DataFrame, run_id: str, when: Column, kind: str) -> DataFrame:
+    given = {"run_id": F.lit(run_id), "checked_at": when, "kind": F.lit(kind), **{c: F.col(c) for c in df.columns}}
+    return df.select(*[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in CHECKS])
 
 
 def alarm_check(
@@ -199,16 +221,20 @@ def daily_ticks(first: _dt.date = REPLAY_FIRST_DAY, last: _dt.date = REPLAY_LAST
         day += _dt.timedelta(days=1)
 
 
-def open_candidates(canonical: DataFrame) -> DataFrame:
+def still_open(decided: DataFrame) -> DataFrame:
     """Complaints that become overdue once old enough: no action, not
-    closed or accepted, with a date and a department; names filled."""
-    decided = canonical.withColumn("decision", normalize_decision("decision_raw"))
-    open_rows = decided.filter(
+    closed or accepted, with a date and a department."""
+    return decided.filter(
         F.col("corrective_action").isNull()
         & ~resolved("decision")
         & F.col("dept").isNotNull()
         & F.col("registered_at").isNotNull()
     )
+
+
+def open_candidates(canonical: DataFrame) -> DataFrame:
+    """The complaints that can become overdue, with their names filled."""
+    open_rows = still_open(canonical.withColumn("decision", normalize_decision("decision_raw")))
     return fill_names_from(open_rows, canonical).select(
         "source_id", "sr_no", "customer", "issue", "dept", "registered_at"
     )
@@ -220,33 +246,64 @@ def keyed_at(candidates: DataFrame, as_of, overdue_after: int = OVERDUE_AFTER_DA
     return alarms.alert_key(aged.filter(F.col("days_open") >= overdue_after))
 
 
-def alarm_replay(
-    spark: SparkSession, data_dir: str, ticks=None, store: str | None = None
-) -> DataFrame:
-    """Replay daily alarm checks, each run's state feeding the next.
+def run_id_at(tick) -> str:
+    """The run id of a scheduled check."""
+    return f"tick-{stamp(tick)}"
+
 
-    The complaints that can become overdue (no action, still open, dated,
-    with a department; names filled) are found once and checkpointed; each
-    tick then only ages them.  A tick is complete once its state folder is
-    written; a restarted replay skips completed ticks and resumes at the
-    first incomplete one.
+def _run_checks(spark: SparkSession, data_dir: str, ticks, store: str) -> None:
+    """Run the checks at ``ticks`` that ``store`` lacks, in order, each knowing
+    the keys of earlier ones.
+
+    The complaints that can become overdue are found once and checkpointed;
+    each check then only ages them.
     """
-    base = store or work_dir(spark, "alarm_replay", data_dir)
     checkpoint_dir(spark)
     routes = read_table(spark, data_dir, "dept_routes")
-    initial = _state(spark, data_dir)
-    todo = [as_datetime(t) for t in (ticks or daily_ticks())]
-    cand = None
+    complete = completed_runs(spark, store)
+    todo = [t for t in ticks if run_id_at(t) not in complete]
+    if todo:
+        cand = open_candidates(read_canonical(spark, data_dir)).checkpoint(eager=True)
     for tick in todo:
-        rid = f"tick-{stamp(tick)}"
-        if path_exists(spark, f"{base}/state/run_dir={rid}/_SUCCESS"):
-            continue
-        if cand is None:
-            cand = open_candidates(read_canonical(spark, data_dir)).checkpoint(eager=True)
-        run_check(spark, keyed_at(cand, tick), initial, routes, base, rid, tick, materialize=False)
-    wanted = [f"tick-{stamp(t)}" for t in todo]
-    out = spark.read.schema(_with_run_dir(OUTBOX)).parquet(f"{base}/outbox")
-    tick_of = F.to_timestamp_ntz(F.regexp_extract("run_dir", r"tick-(.*)", 1), F.lit("yyyyMMdd'T'HHmmss"))
-    return out.filter(F.col("run_dir").isin(wanted)).select(
-        tick_of.alias("tick"), "dept", "complaints", "recipient"
-    )
+        run_check(
+            spark, keyed_at(cand, tick), _state(spark, data_dir), routes, store, run_id_at(tick), tick,
+            materialize=False, repeat=False,
+        )
+
+
+def alarms_at(spark: SparkSession, store: str, ticks) -> DataFrame:
+    """The alarms of the scheduled checks at ``ticks``: one row per check and department."""
+    own = alarm_log(spark, store).filter(F.col("run_id").isin([run_id_at(t) for t in ticks]))
+    return own.select(F.col("logged_at").alias("tick"), "dept", "complaints", "recipient")
+
+
+def alarm_replay(
+    spark: SparkSession, data_dir: str, ticks=None, store: str | None = None
+) -> DataFrame:
+    """Replay daily alarm checks, each run's state feeding the next; a
+    restarted replay resumes at the first check that is not complete."""
+    base = store or work_dir(spark, "alarm_replay", data_dir)
+    todo = [as_datetime(t) for t in (ticks or daily_ticks())]
+    _run_checks(spark, data_dir, todo, base)
+    return alarms_at(spark, base, todo)
+
+
+# Two checks ten minutes apart and one on the next day.
+CONSECUTIVE_CHECKS = ("2026-06-29 12:00:00", "2026-06-29 12:10:00", PERIOD_END)
+
+
+def alarm_log_after_checks(
+    spark: SparkSession, data_dir: str, ticks=CONSECUTIVE_CHECKS, store: str | None = None
+) -> DataFrame:
+    """Run several checks in a row and show the whole alarm log.
+
+    Alarms of the history come first in time and have ``is_new`` false; those
+    of the checks have it true.
+    """
+    base = store or work_dir(spark, "alarm_log_after_checks", data_dir)
+    todo = [as_datetime(t) for t in ticks]
+    _run_checks(spark, data_dir, todo, base)
+    columns = ["logged_at", "dept", "complaints", "recipient"]
+    old = read_alarm_log(spark, data_dir).select(*columns, F.lit(False).alias("is_new"))
+    new = alarms_at(spark, base, todo).withColumnRenamed("tick", "logged_at")
+    return old.unionByName(new.select(*columns, F.lit(True).alias("is_new")))

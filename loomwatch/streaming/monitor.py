@@ -1,15 +1,16 @@
 """The overdue monitor: de-duplicated department alarms on a schedule.
 
 Complaints arrive as a stream; alarms are due at fixed check times whether
-or not new rows came in.  Each micro-batch of the arrival query appends its
-rows to the store of received complaints (one folder per micro-batch,
-rewritten on replay) and then runs every scheduled check that the clock has
-passed and that is not complete yet, in order.  A second, timer-driven query
-(:func:`start_scheduler`) runs due checks when no complaints arrive.  A check reads the complaints received up to its
-time, ages them at that time and runs the alarm check of
-:mod:`loomwatch.plans.alarms`, whose outbox, log and state folders are per
-check; a check counts as complete once its state is written.  A stop and
-restart therefore neither repeats nor loses a check.
+or not new rows came in.  Each micro-batch of the arrival query keeps those of
+its complaints that can become overdue (one folder per micro-batch, rewritten
+on replay) and then runs every scheduled check that the clock has passed and
+that is not complete yet, in order.  A second, timer-driven query
+(:func:`start_scheduler`) runs due checks when no complaints arrive.
+
+A check reads the open complaints received up to its time and old enough to be
+overdue, and records its result in one step (see :mod:`loomwatch.plans.alarms`).
+So a stop and restart neither repeats nor loses a check, several monitors may
+work on one store, and any of them finishes what another left undone.
 """
 
 from __future__ import annotations
@@ -22,14 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from loomwatch.functions import parse_register_date
 from loomwatch.functions.dates import as_datetime
-from loomwatch.operators import alarms
-from loomwatch.operators.enrich import overdue_rows
-from loomwatch.plans.alarms import OUTBOX, run_check
-from loomwatch.plans.complaints import register_canonical
-from loomwatch.session import path_exists
-from loomwatch.sources.sinks import stamp
-from loomwatch.sources.tables import REGISTER_ROWS, read_optional
+from loomwatch.operators.enrich import fill_value, normalize_decision
+from loomwatch.plans.alarms import alarms_at, completed_runs, keyed_at, run_check, run_id_at, still_open
+from loomwatch.settings import COMMON, OVERDUE_AFTER_DAYS
+from loomwatch.sources.tables import read_optional
 
 Clock = Callable[[SparkSession, str], _dt.datetime]
 
@@ -45,18 +44,45 @@ def arrival_clock(spark: SparkSession, store: str) -> _dt.datetime | None:
     For replaying recorded arrivals, delivered in arrival order: a check is
     run once rows from after its time have arrived.
     """
-    got = received(spark, store).agg(F.max("received_at")).first()[0]
-    return got
+    return read_optional(spark, f"{store}/arrivals", ARRIVALS).agg(F.max("latest")).first()[0]
 
 
-def received(spark: SparkSession, store: str) -> DataFrame:
-    """Every register row received so far."""
-    schema = T.StructType([*REGISTER_ROWS.fields, T.StructField("batch", T.LongType())])
-    return read_optional(spark, f"{store}/received", schema).drop("batch")
+# What the monitor keeps of an open complaint.  ``due_on`` is the first day on
+# which it can be overdue; rows are stored in its order, so that a check skips
+# the files' parts that are not due yet.
+OPEN = T.StructType([T.StructField(name, kind) for name, kind in (
+    ("source_id", T.StringType()), ("sr_no", T.StringType()), ("customer", T.StringType()), ("issue", T.StringType()),
+    ("dept", T.StringType()), ("registered_at", T.TimestampNTZType()), ("received_at", T.TimestampNTZType()),
+    ("due_on", T.DateType()),
+)])
 
+# Per micro-batch: the latest arrival, and the first one with a customer name.
+ARRIVALS = T.StructType([T.StructField(name, T.TimestampNTZType()) for name in ("latest", "first_named")])
 
-def _run_id(tick: _dt.datetime) -> str:
-    return f"tick-{stamp(tick)}"
+
+def _keep(batch: DataFrame, store: str, epoch_id: int) -> None:
+    rows = batch.select(
+        F.lit(COMMON).alias("source_id"), F.col("sr_no").cast("string").alias("sr_no"), "customer", "issue", "dept",
+        parse_register_date("register_date").alias("registered_at"), "received_at",
+        normalize_decision("qa_decision").alias("decision"), "corrective_action",
+    )
+    waiting = still_open(rows).withColumn("due_on", F.date_add("registered_at", OVERDUE_AFTER_DAYS))
+    waiting.select(*OPEN.names).sortWithinPartitions("due_on").write.mode("overwrite").parquet(f"{store}/open/batch={epoch_id}")
+    named = F.when(F.col("customer").isNotNull(), F.col("received_at"))
+    batch.agg(F.max("received_at").alias("latest"), F.min(named).alias("first_named")).write.mode(
+        "overwrite"
+    ).parquet(f"{store}/arrivals/batch={epoch_id}")
+
+
+def open_complaints(spark: SparkSession, store: str, tick: _dt.datetime) -> DataFrame:
+    """The complaints received up to ``tick`` that can be overdue by then, names filled."""
+    rows = read_optional(spark, f"{store}/open", OPEN).filter(
+        (F.col("received_at") <= F.lit(tick)) & (F.col("due_on") <= F.lit(tick.date()))
+    )
+    named = read_optional(spark, f"{store}/arrivals", ARRIVALS).filter(F.col("first_named") <= F.lit(tick))
+    if named.isEmpty():  # no complaint carries a name yet
+        rows = rows.withColumn("customer", fill_value(F.col("source_id")))
+    return rows
 
 
 def run_due_checks(
@@ -66,15 +92,13 @@ def run_due_checks(
     """Run, in order, every check at or before ``now`` not yet complete."""
     if now is None:
         return
+    complete = completed_runs(spark, f"{store}/alarms")
     for tick in sorted(as_datetime(t) for t in ticks):
-        if tick > now:
-            break
-        rid = _run_id(tick)
-        if path_exists(spark, f"{store}/alarms/state/run_dir={rid}/_SUCCESS"):
-            continue
-        rows = received(spark, store).filter(F.col("received_at") <= F.lit(tick))
-        candidates = alarms.alert_key(overdue_rows(register_canonical(rows), tick, single_source=True))
-        run_check(spark, candidates, initial_state, routes, f"{store}/alarms", rid, tick)
+        if tick <= now and run_id_at(tick) not in complete:
+            candidates = keyed_at(open_complaints(spark, store, tick), tick)
+            run_check(
+                spark, candidates, initial_state, routes, f"{store}/alarms", run_id_at(tick), tick, repeat=False
+            )
 
 
 def start_monitor(
@@ -87,9 +111,7 @@ def start_monitor(
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        batch.select(*[f.name for f in REGISTER_ROWS.fields]).write.mode("overwrite").parquet(
-            f"{store}/received/batch={epoch_id}"
-        )
+        _keep(batch, store, epoch_id)
         run_due_checks(spark, store, schedule, clock(spark, store), initial_state, routes)
 
     w = register_stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
@@ -106,9 +128,8 @@ def start_scheduler(
     A file stream runs no micro-batch while no file arrives, so the arrival
     query alone cannot keep a schedule.  This query streams one tick row
     per trigger from the ``rate-micro-batch`` source and runs, against the
-    same store, every check that ``clock`` has passed.  Checks are complete
-    once their state is written, so this query and the arrival query never
-    run a check twice.
+    same store, every check that ``clock`` has passed.  A check is recorded
+    only once, so this query and the arrival query never send an alarm twice.
     """
     schedule = [as_datetime(t) for t in ticks]
     timer = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
@@ -123,10 +144,4 @@ def start_scheduler(
 def alarms_sent(spark: SparkSession, store: str, ticks: Iterable) -> DataFrame:
     """The outbox rows of the given checks: one row per check and alarming
     department."""
-    wanted = [_run_id(as_datetime(t)) for t in ticks]
-    schema = T.StructType([*OUTBOX.fields, T.StructField("run_dir", T.StringType())])
-    out = read_optional(spark, f"{store}/alarms/outbox", schema)
-    tick = F.to_timestamp_ntz(F.regexp_extract("run_dir", r"tick-(.*)", 1), F.lit("yyyyMMdd'T'HHmmss"))
-    return out.filter(F.col("run_dir").isin(wanted)).select(
-        tick.alias("tick"), "dept", "complaints", "recipient"
-    )
+    return alarms_at(spark, f"{store}/alarms", [as_datetime(t) for t in ticks])

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+
+from loomwatch.functions.dates import as_datetime
 from loomwatch.operators import alarms
 from loomwatch.operators.enrich import enrich
 from loomwatch.plans import alarms as alarm_jobs
 from loomwatch.plans.complaints import canonical_complaints
+from loomwatch.sources import versions
 from loomwatch.sources.tables import SCHEMAS
 from tests.builders import feed, register, registry, table
+from tests.compare import alarm_sequence, duck
 from tests.test_enrichment import EDGE_FEED, EDGE_REGISTER
 
 # Invented routing table; addresses use the reserved example domain.
@@ -44,7 +50,7 @@ def test_three_runs_from_empty_state(spark, tmp_path):
     assert _outbox(run("2026-06-11 12:00:00", "r3")) == [("QA", 2), ("Yarn", 1)]
     # Rerunning a run id rewrites that run and gives the same outbox.
     assert _outbox(run("2026-06-10 12:00:00", "r1")) == [("QA", 2), ("Yarn", 1)]
-    log = spark.read.parquet(f"{store}/log").collect()
+    log = alarm_jobs.alarm_log(spark, store).collect()
     assert sorted((r.run_id, r.dept) for r in log) == [
         ("r1", "QA"), ("r1", "Yarn"), ("r3", "QA"), ("r3", "Yarn"),
     ]
@@ -103,7 +109,7 @@ def test_alarm_check_reruns_and_second_run(spark, data_root, tmp_path):
     again = _outbox(alarm_jobs.alarm_check(spark, folder, store=store).collect())
     assert first == again and first
     assert alarm_jobs.alarm_check(spark, folder, run_id="second", store=store).collect() == []
-    state = spark.read.parquet(f"{store}/state")
+    state = alarm_jobs.alerted_keys(spark, store)
     assert state.count() == state.select("alert_key").distinct().count()
 
 
@@ -115,3 +121,42 @@ def test_replay_resumes_where_it_stopped(spark, data_root, tmp_path):
     alarm_jobs.alarm_replay(spark, folder, ticks=ticks[:2], store=part)
     resumed = alarm_jobs.alarm_replay(spark, folder, ticks=ticks, store=part).collect()
     assert sorted(whole) == sorted(resumed)
+
+
+def test_runners_of_one_check_alarm_once(spark, tmp_path):
+    cand = spark.createDataFrame([("QA", "a|x|3")], "dept string, alert_key string")
+    empty = spark.createDataFrame([], SCHEMAS["alert_keys"])
+    when = "2026-06-10 12:00:00"
+
+    def run(_):
+        return alarm_jobs.run_check(spark, cand, empty, _routes(spark), str(tmp_path), "r", when, repeat=False).collect()
+
+    with ThreadPoolExecutor(3) as pool:
+        sent = [r for rows in pool.map(run, range(3)) for r in rows]
+    assert [(r.dept, r.complaints) for r in sent] == [("QA", 1)]
+    assert len(alarm_jobs.alarm_log(spark, str(tmp_path)).collect()) == 1
+
+
+def test_log_after_three_checks(spark, data_root, tmp_path):
+    for name in ("sf0.001", "odd"):
+        folder, store = f"{data_root}/{name}", str(tmp_path / name)
+        rows = alarm_jobs.alarm_log_after_checks(spark, folder, store=store).collect()
+        ticks = [as_datetime(t) for t in alarm_jobs.CONSECUTIVE_CHECKS]
+        new = Counter((r.logged_at.isoformat(), r.dept, r.complaints, r.recipient) for r in rows if r.is_new)
+        assert new == alarm_sequence(duck(folder), ticks) and new
+        assert not any(r.logged_at == ticks[1] for r in rows if r.is_new)
+        old = Counter(tuple(r)[:4] for r in rows if not r.is_new)
+        history = duck(folder).sql("SELECT logged_at, dept, complaints, recipient FROM alarm_history").fetchall()
+        assert old == Counter(history)
+        assert alarm_jobs.alarm_log_summary(spark, folder, store).first().alarms == len(rows)
+        assert sorted(alarm_jobs.alarm_log_after_checks(spark, folder, store=store).collect(), key=str) == sorted(rows, key=str)
+
+
+def test_many_runs_are_kept_in_few_parts(spark, tmp_path):
+    cand = spark.createDataFrame([("QA", "a|x|3")], "dept string, alert_key string")
+    empty = spark.createDataFrame([], SCHEMAS["alert_keys"])
+    for i in range(12):
+        alarm_jobs.run_check(spark, cand, empty, _routes(spark), str(tmp_path), f"r{i}", f"2026-06-{10 + i} 12:00:00")
+    assert alarm_jobs.completed_runs(spark, str(tmp_path)) == {f"r{i}" for i in range(12)}
+    assert len(versions.current(spark, str(tmp_path)).parts) < 8
+    assert len(alarm_jobs.alarm_log(spark, str(tmp_path)).collect()) == 1
