@@ -124,13 +124,14 @@ def lookup_complaint(
     return first.select("source_id", "sr_no", *[F.col(f"m.{c}").alias(c) for c in cols])
 
 
-def _first_rows(df: DataFrame, section: str, n: int) -> DataFrame:
-    """The first ``n`` rows in file order, numbered from 1."""
-    order = file_order_columns()
-    top = df.orderBy(*order).limit(n)
-    # The window sees at most n rows.
-    pos = F.row_number().over(Window.orderBy(*file_order_columns()))
-    return top.select(F.lit(section).alias("section"), pos.cast("int").alias("position"), "*")
+def first_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
+    """The first ``n`` rows of each group, numbered from 1 as ``position``.
+
+    Every task keeps ``n`` rows per group before the shuffle, so no group is
+    gathered whole.
+    """
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn("position", position).filter(F.col("position") <= n)
 
 
 def distinct_repeats(df: DataFrame) -> DataFrame:
@@ -160,30 +161,32 @@ def distinct_repeats(df: DataFrame) -> DataFrame:
     )
 
 
-FEED_SECTION_COLUMNS = ["source_id", "sr_no", "customer", "issue", "dept", "days_open"]
+# Sections of the alarm feed and how many rows each shows.
+FEED_SECTIONS = {"overdue_common": 4, "overdue_accounts": 2, "rejected_common": 3, "repeat_common": 3}
 
 
-def active_alarm_feed(df: DataFrame) -> DataFrame:
+def active_alarm_feed(df: DataFrame, pairs: DataFrame) -> DataFrame:
     """The overview alarm feed: first overdue, rejected and repeated rows.
 
     Sections, each in file order: the first 4 overdue register rows, the
     first 2 overdue rows of all account feeds together, the first 3 rejected
-    register rows and the first 3 repeated register pairs.
+    register rows and the first 3 repeated register ``pairs`` (from
+    :func:`distinct_repeats`, by their delivered names).
     """
-    common = df.filter(F.col("source_id") == COMMON)
-    accounts = df.filter(F.col("source_id") != COMMON)
-    pairs = distinct_repeats(common).withColumn("decision", F.lit(None).cast("string"))
-    sections = [
-        _first_rows(common.filter("is_overdue"), "overdue_common", 4),
-        _first_rows(accounts.filter("is_overdue"), "overdue_accounts", 2),
-        _first_rows(common.filter("is_rejected"), "rejected_common", 3),
-        _first_rows(pairs, "repeat_common", 3),
-    ]
-    cols = ["section", "position", *FEED_SECTION_COLUMNS]
-    out = sections[0].select(*cols)
-    for s in sections[1:]:
-        out = out.unionByName(s.select(*cols))
-    return out
+    common = F.col("source_id") == COMMON
+    sections = F.array_compact(F.array(
+        F.when(common & F.col("is_overdue"), "overdue_common"),
+        F.when(~common & F.col("is_overdue"), "overdue_accounts"),
+        F.when(common & F.col("is_rejected"), "rejected_common"),
+    ))
+    columns = ["section", "source_ord", "file_path", "row_seq", *TIE_COLUMNS, "source_id", "sr_no"]
+    rows = df.withColumn("section", F.explode(sections)).select(*columns)
+    pairs = pairs.withColumns({"section": F.lit("repeat_common"), "decision": F.lit(None).cast("string")})
+    top = first_rows(rows.unionByName(pairs.select(*columns)), ["section"], file_order_columns(), max(FEED_SECTIONS.values()))
+    shown = F.element_at(F.create_map(*[F.lit(x) for kv in FEED_SECTIONS.items() for x in kv]), F.col("section"))
+    return top.filter(F.col("position") <= shown).select(
+        "section", F.col("position").cast("int"), "source_id", "sr_no", "customer", "issue", "dept", "days_open"
+    )
 
 
 def severity_columns() -> list[Column]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from loomwatch.functions import to_ntz
 from loomwatch.functions.dates import as_datetime
-from loomwatch.operators.browse import REPORT_KINDS
+from loomwatch.operators.browse import REPORT_KINDS, first_rows, severity_columns
 from loomwatch.settings import COMMON, REPORT_DETAIL_ROWS
 
 # Display titles of the report kinds.
@@ -111,6 +111,26 @@ def report_headlines(
     )
 
 
+def weekly_labels() -> Column:
+    """What a complaint adds to the weekly top lists: its issue, its customer
+    and, when rejected, its department."""
+    return F.array(
+        F.struct(F.lit("issues").alias("section"), F.col("issue").alias("label")),
+        F.struct(F.lit("customers").alias("section"), F.col("customer").alias("label")),
+        F.struct(
+            F.lit("departments").alias("section"),
+            F.when(F.col("is_rejected"), F.col("dept")).alias("label"),
+        ),
+    )
+
+
+def top_labels(labels: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
+    """The ``k`` most frequent labels per section and group of ``keys``, with
+    ``count`` and ``position``; ties go by label in code-point order."""
+    counts = labels.filter(F.col("label").isNotNull()).groupBy(*keys, "section", "label").agg(F.count(F.lit(1)).alias("count"))
+    return first_rows(counts, [*keys, "section"], [F.desc("count"), F.asc("label")], k)
+
+
 def _top_of(counts: DataFrame, section: str, k: int) -> DataFrame:
     part = counts.filter(F.col("section") == section)
     order = [F.desc("count"), F.asc("label")]
@@ -128,16 +148,8 @@ def weekly_stats(df: DataFrame, issues: int = 5, customers: int = 3, departments
     cut from that small result.  Ranks are 1-based by count, ties broken by
     label in code-point order; departments without rejections are absent.
     """
-    labels = F.array(
-        F.struct(F.lit("issues").alias("section"), F.col("issue").alias("label")),
-        F.struct(F.lit("customers").alias("section"), F.col("customer").alias("label")),
-        F.struct(
-            F.lit("departments").alias("section"),
-            F.when(F.col("is_rejected"), F.col("dept")).alias("label"),
-        ),
-    )
     counts = (
-        df.select(F.inline(labels))
+        df.select(F.inline(weekly_labels()))
         .filter(F.col("label").isNotNull())
         .groupBy("section", "label")
         .agg(F.count(F.lit(1)).alias("count"))
@@ -149,6 +161,69 @@ def weekly_stats(df: DataFrame, issues: int = 5, customers: int = 3, departments
     )
 
 
+# Kinds of report that every source gets.
+SOURCE_KINDS = ("weekly", "critical", "rejected", "overdue", "repeat")
+
+
+def kinds_of_source_rows(df: DataFrame) -> DataFrame:
+    """Every complaint once per report of its source that includes it, as ``kind``."""
+    kept = _kind_filter()
+    kinds = F.array_compact(F.array(*[F.when(kept[k], F.lit(k)) for k in SOURCE_KINDS]))
+    return df.withColumn("kind", F.explode(kinds))
+
+
+def _listed(df: DataFrame, keys: list[str], fields: list[str], name: str) -> DataFrame:
+    """Per group, its few rows as an array of ``fields`` in the order of ``position``."""
+    rows = F.array_sort(F.collect_list(F.struct("position", *fields)))
+    bare = F.transform(rows, lambda r: F.struct(*[r[f].alias(f) for f in fields]))
+    return df.groupBy(*keys).agg(bare.alias(name))
+
+
+def source_reports(df: DataFrame, max_rows: int = REPORT_DETAIL_ROWS, top: tuple[int, int, int] = (5, 3, 3)) -> DataFrame:
+    """Complete reports of every source, one row per source and kind.
+
+    Headline counts, the first ``max_rows`` complaints in file order and how
+    many more there are; weekly reports also have the ``top`` issues, customers
+    and departments with most rejections of the source.  Kinds without
+    complaints have zeros and no details.
+    """
+    kept = _kind_filter()
+    measures = {"total": F.lit(True), **{m: F.col(f"is_{m}") for m in ("critical", "rejected", "overdue")}}
+    counts = df.groupBy("source_id").agg(
+        *[F.count_if(kept[k] & cond).alias(f"{k}_{m}") for k in SOURCE_KINDS for m, cond in measures.items()]
+    )
+    per_kind = [F.struct(F.lit(k).alias("kind"), *[F.col(f"{k}_{m}").alias(m) for m in measures]) for k in SOURCE_KINDS]
+    heads = counts.select("source_id", F.inline(F.array(*per_kind)))
+
+    fields = ["customer", "issue", "dept", "status", "days_open"]
+    rows = df.withColumn("status", severity_columns()[2].cast("string"))
+    order = [F.coalesce(F.col("file_path"), F.lit("")), F.col("row_seq"), *[F.asc_nulls_last(f) for f in fields]]
+    details = _listed(first_rows(kinds_of_source_rows(rows), ["source_id", "kind"], order, max_rows), ["source_id", "kind"], fields, "details")
+
+    sections = dict(zip(("issues", "customers", "departments"), top))
+    labels = top_labels(df.select("source_id", F.inline(weekly_labels())), ["source_id"], max(top))
+    limit = F.element_at(F.create_map(*[F.lit(x) for kv in sections.items() for x in kv]), F.col("section"))
+    labels = labels.filter(F.col("position") <= limit).withColumn("rank", F.col("position"))
+    most = F.max("count").over(Window.partitionBy("source_id", "section"))  # of at most five rows
+    labels = labels.withColumn("bar", F.greatest(F.lit(10), F.floor(F.col("count").cast("double") / most.cast("double") * 160.0)).cast("int"))
+    out = heads.join(details, ["source_id", "kind"], "left")
+    lists = {"issues": "top_issues", "customers": "top_customers", "departments": "worst_departments"}
+    for section, name in lists.items():
+        own = ["rank", "label", "count", *(["bar"] if section == "issues" else [])]
+        part = _listed(labels.filter(F.col("section") == section), ["source_id"], own, name)
+        out = out.join(part, "source_id", "left")
+    kinds = {f.name: f.dataType for f in out.schema}
+
+    def or_empty(name: str) -> Column:
+        return F.coalesce(F.col(name), F.array().cast(kinds[name]))
+
+    return out.select(
+        "source_id", "kind", *measures, or_empty("details").alias("details"),
+        F.greatest(F.col("total") - max_rows, F.lit(0)).cast("bigint").alias("more"),
+        *[F.when(F.col("kind") == "weekly", or_empty(name)).alias(name) for name in lists.values()],
+    )
+
+
 def rank_issues(weekly: DataFrame) -> DataFrame:
     """Rank and relative bar length (10 to 160) of the weekly top issues."""
     issues = weekly.filter(F.col("section") == "issues")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomwatch.functions import parse_register_date
-from loomwatch.operators import browse, metrics, repeats
+from loomwatch.operators import browse, changes, metrics, repeats
 from loomwatch.operators.enrich import age_in_days
 from loomwatch.operators.enrich import fill_customer as fill_customer_op
 from loomwatch.plans.complaints import (
@@ -69,14 +69,17 @@ def flag_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return browse.flag_repeats(read_table(spark, data_dir, "register_rows"))
 
 
+def _repeated_pairs(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
+    reg = register_canonical(read_table(spark, data_dir, "register_rows"))
+    return browse.distinct_repeats(reg.withColumn("days_open", age_in_days(as_of)))
+
+
 def distinct_repeats(spark: SparkSession, data_dir: str, as_of=PERIOD_END) -> DataFrame:
     """Each repeated register pair once, by its first complaint.
 
     Names count as delivered: a complaint without one is in no pair.
     """
-    reg = register_canonical(read_table(spark, data_dir, "register_rows"))
-    reg = reg.withColumn("days_open", age_in_days(as_of))
-    return browse.distinct_repeats(reg).select(
+    return _repeated_pairs(spark, data_dir, as_of).select(
         "customer", "issue", F.col("sr_no").cast("bigint").alias("sr_no"),
         "registered_at", "dept", "repeat_count",
     )
@@ -170,7 +173,7 @@ def overdue_complaints(spark: SparkSession, data_dir: str, as_of=PERIOD_END) ->
 
 def active_alarm_feed(spark: SparkSession, data_dir: str, as_of=PERIOD_END) -> DataFrame:
     """The overview page's alarm feed in fixed sections."""
-    return browse.active_alarm_feed(complaints(spark, data_dir, as_of))
+    return browse.active_alarm_feed(complaints(spark, data_dir, as_of), _repeated_pairs(spark, data_dir, as_of))
 
 
 def report_details(spark: SparkSession, data_dir: str, as_of=PERIOD_END, kind="critical") -> DataFrame:
@@ -204,3 +207,12 @@ def alert_key_by_record(spark: SparkSession, data_dir: str, as_of=PERIOD_END) ->
     from loomwatch.operators.alarms import record_key_expr
 
     return register_complaints_view(spark, data_dir, as_of).select("sr_no", record_key_expr().alias("alert_key"))
+
+
+# Last week's review, against which the worklist is drawn up.
+LAST_REVIEW = "2026-06-23 12:00:00"
+
+
+def newly_critical(spark: SparkSession, data_dir: str, as_of=PERIOD_END, since=LAST_REVIEW) -> DataFrame:
+    """The register's complaints that turned critical after ``since``, and why."""
+    return changes.newly_critical(read_table(spark, data_dir, "register_rows"), since, as_of)

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loomwatch.plans import alarms, browse, dashboard, estimates, exports, intake, loading, reports
+from loomwatch.plans import alarms, browse, dashboard, estimates, exports, intake, loading, operations, reports
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -14,6 +14,7 @@ JOBS: dict[str, Job] = {
     "read_common": loading.read_common,
     "feed_layouts": loading.feed_layouts,
     "read_account_feed": loading.read_account_feed,
+    "feed_passthrough_columns": loading.feed_passthrough_columns,
     "feed_status": loading.feed_status,
     "feed_line_checks": loading.feed_line_checks,
     "register_checks": loading.register_checks,
@@ -39,6 +40,7 @@ JOBS: dict[str, Job] = {
     "lookup_complaint": browse.lookup_complaint,
     "overdue_complaints": browse.overdue_complaints,
     "active_alarm_feed": browse.active_alarm_feed,
+    "newly_critical": browse.newly_critical,
     "report_details": browse.report_details,
     "report_attachment": browse.report_attachment,
     "facet_values": browse.facet_values,
@@ -61,6 +63,7 @@ JOBS: dict[str, Job] = {
     "recent_week_stats": reports.recent_week_stats,
     "rank_issues": reports.rank_issues,
     "build_report": reports.build_report,
+    "source_reports": reports.source_reports,
     "export_critical_list": exports.export_critical_list,
     "export_table": exports.export_table,
     "approx_distinct_customers": estimates.approx_distinct_customers,
@@ -73,6 +76,8 @@ JOBS: dict[str, Job] = {
     "reference_number": intake.reference_number,
     "intake_error_summary": intake.intake_error_summary,
     "register_complaints": intake.register_complaints,
+    "complaints_after_intake": intake.complaints_after_intake,
+    "daily_operations": operations.daily_operations,
     "route_alarms": alarms.route_alarms,
     "unalerted_groups": alarms.unalerted_groups,
     "alarm_digest": alarms.alarm_digest,
@@ -84,4 +89,5 @@ JOBS: dict[str, Job] = {
     "alarm_check": alarms.alarm_check,
     "alarm_check_by_record": alarms.alarm_check_by_record,
     "alarm_replay": alarms.alarm_replay,
+    "alarm_log_after_checks": alarms.alarm_log_after_checks,
 }

@@ -65,3 +65,16 @@ def build_report(spark: SparkSession, data_dir: str, as_of=PERIOD_END, out_dir:
     )
     write_table(attachments, f"{base}/attachments/as_of={stamp(as_of)}", "parquet", partition_by=["kind"])
     return reports.report_headlines(rows, as_of)
+
+
+def source_reports(spark: SparkSession, data_dir: str, as_of=PERIOD_END, out_dir: str | None = None) -> DataFrame:
+    """The complete reports of every source, ready to send.
+
+    Each report's rows are written as its attachment, by source and kind, under
+    a folder named with ``as_of``; a rerun replaces that folder.
+    """
+    rows = complaints(spark, data_dir, as_of)
+    base = out_dir or work_dir(spark, "source_reports", data_dir)
+    attached = reports.kinds_of_source_rows(rows).select("source_id", "kind", *browse.report_attachment(rows).columns)
+    write_table(attached, f"{base}/attachments/as_of={stamp(as_of)}", "parquet", partition_by=["source_id", "kind"])
+    return reports.source_reports(rows)

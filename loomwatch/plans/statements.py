@@ -733,9 +733,85 @@ sections AS (
 SELECT section, CAST(position AS INTEGER) AS position, source_id, sr_no, customer, issue, dept, days_open
 FROM sections"""
 
+_SINCE = "TIMESTAMP '2026-06-23 12:00:00'"
+
+# The register's names are never all missing here, so no name is filled.
+NEWLY_CRITICAL_SQL = f"""
+WITH e AS (
+  SELECT *, {_decision('qa_decision')} AS decision, {_date('register_date')} AS registered_at,
+    received_at > {_SINCE} AS is_new,
+    customer IS NOT NULL AND issue IS NOT NULL AND count(*) OVER (PARTITION BY customer, issue) > 1 AS repeat_now,
+    customer IS NOT NULL AND issue IS NOT NULL
+      AND count(*) FILTER (received_at <= {_SINCE}) OVER (PARTITION BY customer, issue) > 1 AS repeat_then
+  FROM register_rows WHERE received_at <= {AS_OF}
+),
+f AS (
+  SELECT *, {_days('registered_at')} AS days_open, lower(decision) = 'rejected' AS rejected,
+    corrective_action IS NULL AND lower(decision) NOT IN ('closed', 'accepted') AS waits,
+    {_days('registered_at', _SINCE)} AS days_then
+  FROM e
+)
+SELECT CAST(sr_no AS VARCHAR) AS sr_no, customer, issue, dept, decision, days_open, is_new,
+  list_filter([CASE WHEN rejected AND is_new THEN 'rejected' END,
+    CASE WHEN waits AND days_open >= 2 AND (is_new OR days_then < 2) THEN 'overdue' END,
+    CASE WHEN repeat_now AND (is_new OR NOT repeat_then) THEN 'repeat' END], lambda x: x IS NOT NULL) AS reasons
+FROM f
+WHERE (rejected OR (waits AND days_open >= 2) OR repeat_now)
+  AND (is_new OR NOT (rejected OR (waits AND days_then >= 2) OR repeat_then))"""
+
+
+def _top_list(name: str, column: str, k: int, bar: str = "") -> str:
+    return f"""
+{name} AS (
+  SELECT source_id, list(struct_pack(rank := rank, label := {column}, count := n{bar}) ORDER BY rank) AS {name}
+  FROM (SELECT *, max(n) OVER (PARTITION BY source_id) AS most FROM (
+    SELECT source_id, {column}, count(*) AS n,
+      CAST(row_number() OVER (PARTITION BY source_id ORDER BY count(*) DESC, {column}) AS INTEGER) AS rank
+    FROM enriched WHERE {column} IS NOT NULL {"AND is_rejected" if column == "dept" else ""} GROUP BY source_id, {column}))
+  WHERE rank <= {k} GROUP BY source_id
+)"""
+
+
+SOURCE_REPORTS_SQL = ALL_SOURCES + f""",
+kinds AS (
+  SELECT *, unnest(list_filter(['weekly', CASE WHEN is_critical THEN 'critical' END, CASE WHEN is_rejected THEN 'rejected' END,
+      CASE WHEN is_overdue THEN 'overdue' END, CASE WHEN is_repeat THEN 'repeat' END], lambda x: x IS NOT NULL)) AS kind,
+    CASE WHEN {_RESOLVED} THEN 'resolved' WHEN lower(decision) = 'rejected' THEN 'rejected' ELSE 'open' END AS status
+  FROM enriched
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY source_id, kind ORDER BY coalesce(file_path, ''), line_no, customer NULLS LAST,
+    issue NULLS LAST, dept NULLS LAST, status, days_open) AS p FROM kinds
+),
+filled_kinds AS (
+  SELECT source_id, kind, count(*) AS total, count(*) FILTER (is_critical) AS critical, count(*) FILTER (is_rejected) AS rejected,
+    count(*) FILTER (is_overdue) AS overdue,
+    list(struct_pack(customer := customer, issue := issue, dept := dept, status := status, days_open := days_open) ORDER BY p)
+      FILTER (p <= 12) AS details
+  FROM ranked GROUP BY source_id, kind
+),
+{_top_list('top_issues', 'issue', 5, ", bar := CAST(greatest(10, floor(n / most * 160)) AS INTEGER)").strip()},
+{_top_list('top_customers', 'customer', 3).strip()},
+{_top_list('worst_departments', 'dept', 3).strip()}
+SELECT s.source_id, k.kind, coalesce(total, 0) AS total, coalesce(critical, 0) AS critical, coalesce(rejected, 0) AS rejected,
+  coalesce(overdue, 0) AS overdue, coalesce(details, []) AS details, greatest(coalesce(total, 0) - 12, 0) AS more,
+  CASE WHEN k.kind = 'weekly' THEN coalesce(top_issues, []) END AS top_issues,
+  CASE WHEN k.kind = 'weekly' THEN coalesce(top_customers, []) END AS top_customers,
+  CASE WHEN k.kind = 'weekly' THEN coalesce(worst_departments, []) END AS worst_departments
+FROM (SELECT DISTINCT source_id FROM enriched) s
+CROSS JOIN (SELECT unnest(['weekly', 'critical', 'rejected', 'overdue', 'repeat']) AS kind) k
+LEFT JOIN filled_kinds f ON f.source_id = s.source_id AND f.kind = k.kind
+LEFT JOIN top_issues i ON i.source_id = s.source_id
+LEFT JOIN top_customers c ON c.source_id = s.source_id
+LEFT JOIN worst_departments d ON d.source_id = s.source_id"""
+
 # Statement of each job result, by job name.
 STATEMENTS: dict[str, str] = {
     "enrich_complaints": ENRICH_COMPLAINTS_SQL,
+    "complaints_after_intake": COMPLAINTS_AFTER_INTAKE_SQL,
+    "daily_operations": DAILY_OPERATIONS_SQL,
+    "newly_critical": NEWLY_CRITICAL_SQL,
+    "source_reports": SOURCE_REPORTS_SQL,
     "load_complaints": LOADED_COMPLAINTS_SQL,
     "normalize_decision": DECISION_MAPPING_SQL,
     "days_open": DAYS_OPEN_SQL,

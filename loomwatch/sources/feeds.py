@@ -142,6 +142,23 @@ def header_lines(lines: DataFrame, registry: DataFrame) -> DataFrame:
     return best.select("file_path", "m.source_id", "m.source_ord", "header")
 
 
+def _unique_headers(fields: Column) -> Column:
+    """The header texts, with ``.1``, ``.2`` and so on behind those that stood further left."""
+
+    def fresh(seen: Column, x: Column) -> Column:
+        tries = F.transform(F.sequence(F.lit(1), F.size(fields)), lambda k: F.concat(x, F.lit("."), k.cast("string")))
+        free = F.filter(tries, lambda t: ~F.array_contains(seen, t) & ~F.array_contains(fields, t))
+        return F.when(F.array_contains(seen, x), F.get(free, F.lit(0))).otherwise(x)
+
+    return F.aggregate(fields, F.array().cast("array<string>"), lambda seen, x: F.concat(seen, F.array(fresh(seen, x))))
+
+
+def _extra_fields(fields: Column, used: Column) -> Column:
+    """Places and names of the header fields that supply no canonical column."""
+    named = F.transform(_unique_headers(fields), lambda x, i: F.struct((i + 1).alias("place"), x.alias("name")))
+    return F.filter(named, lambda f: ~F.array_contains(used, f["place"]))
+
+
 def _resolve(h: DataFrame) -> DataFrame:
     """Layout columns from ``file_path``, ``source_id``, ``source_ord`` and
     the header text (null when the file has no header line)."""
@@ -153,11 +170,13 @@ def _resolve(h: DataFrame) -> DataFrame:
         k: F.when(usable & (pos > 0), pos.cast("int"))
         for k, pos in _header_positions(fields).items()
     }
+    used = F.array_compact(F.array(*positions.values()))
     return h.select(
         "file_path",
         "source_id",
         "source_ord",
         usable.alias("usable"),
+        _extra_fields(fields, used).alias("extra_fields"),
         *[F.try_element_at(fields, pos).alias(f"{k}_header") for k, pos in positions.items()],
         *[pos.alias(f"{k}_idx") for k, pos in positions.items()],
         F.when(F.col("header").isNotNull(), n).alias("header_fields"),
@@ -194,6 +213,14 @@ def _field(idx: str) -> Column:
     return blank_to_null(F.try_element_at(F.col("fields"), F.col(idx)))
 
 
+def _split_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The fields of every data line of the usable files, with the file's layout."""
+    data = lines.filter(F.col("line_no") > 0).select(
+        "file_path", "line_no", drop_trailing_cr("line").alias("text")
+    ).filter(F.col("text") != "")
+    return data.join(layouts.filter("usable"), "file_path").withColumn("fields", csv_fields("text"))
+
+
 def feed_rows(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """Canonical complaint rows of every usable feed file.
 
@@ -202,10 +229,7 @@ def feed_rows(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     takes the field under its resolved header; a missing or empty field is
     null, extra fields are ignored, and text is kept untrimmed.
     """
-    data = lines.filter(F.col("line_no") > 0).select(
-        "file_path", "line_no", drop_trailing_cr("line").alias("text")
-    ).filter(F.col("text") != "")
-    joined = data.join(layouts.filter("usable"), "file_path").withColumn("fields", csv_fields("text"))
+    joined = _split_lines(lines, layouts)
     action = _field("action_idx")
     return joined.select(
         "source_id",
@@ -233,6 +257,22 @@ def read_account_feed(lines: DataFrame, registry: DataFrame) -> DataFrame:
     return feed_rows(lines, usable_layouts(lines, registry)).select(*FEED_COLUMNS)
 
 
+def feed_extras(lines: DataFrame, registry: DataFrame) -> DataFrame:
+    """The fields of every feed row that no canonical column takes, as a map.
+
+    All rows of a file have the same keys, its own header texts; an empty or
+    missing field is null, and text is kept as delivered.
+    """
+    rows = _split_lines(lines, usable_layouts(lines, registry))
+    entries = F.transform(
+        "extra_fields",
+        lambda f: F.struct(f["name"], blank_to_null(F.get(F.col("fields"), f["place"] - 1))),
+    )
+    return rows.select(
+        "file_path", "line_no", "source_id", _field("sr_no_idx").alias("sr_no"), F.map_from_entries(entries).alias("extras")
+    )
+
+
 def feed_status(lines: DataFrame, registry: DataFrame) -> DataFrame:
     """Per registered feed: files found, rows contributed and a status.
 

@@ -18,8 +18,8 @@ COMMON_COLUMNS = [
 ]
 
 
-def common_rows(register: DataFrame) -> DataFrame:
-    """Canonical columns of raw register rows.
+def common_rows(register: DataFrame, *more: str) -> DataFrame:
+    """Canonical columns of raw register rows, and the raw columns ``more``.
 
     Dates that cannot be read become null, the source is tagged and the
     serial becomes text so that it unions with account serials such as
@@ -37,7 +37,7 @@ def common_rows(register: DataFrame) -> DataFrame:
         "item", "order_no", "invoice_no", "quantity", "net_price", "amount",
         "issue", "dept",
         F.col("qa_decision").alias("decision_raw"),
-        "root_cause", "corrective_action",
+        "root_cause", "corrective_action", *more,
     )
 
 

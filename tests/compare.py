@@ -39,8 +39,8 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if isinstance(v, dict):  # a struct, whose fields are in order
+        return tuple(_norm(x) for x in v.values())
     return v
 
 

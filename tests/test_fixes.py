@@ -36,6 +36,10 @@ def test_register_without_names_has_no_repeated_pairs(spark, tmp_path):
     rows = [(i, "06/01/2026", None, "Holes", "QA", None, None) for i in (1, 2)]
     folder = _folder(tmp_path, register_rows=register(spark, rows))
     assert browse.distinct_repeats(spark, folder).collect() == []
+    feed(spark, {}).write.parquet(str(tmp_path / "feed_lines.parquet"))
+    registry(spark, []).write.parquet(str(tmp_path / "feed_registry.parquet"))
+    sections = {r.section for r in browse.active_alarm_feed(spark, folder).collect()}
+    assert sections == {"overdue_common"}
 
 
 def test_an_account_can_be_browsed_by_name(spark, tmp_path):
