@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loomwatch.plans import alarms, browse, dashboard, estimates, exports, intake, loading, operations, reports
+from loomwatch.plans import alarms, browse, dashboard, deliveries, estimates, exports, intake, loading, operations, reports
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -19,6 +19,7 @@ JOBS: dict[str, Job] = {
     "feed_line_checks": loading.feed_line_checks,
     "register_checks": loading.register_checks,
     "load_complaints": loading.load_complaints,
+    "incremental_load": deliveries.incremental_load,
     "enrich_complaints": browse.enrich_complaints,
     "normalize_decision": browse.normalize_decision,
     "days_open": browse.days_open,

@@ -10,7 +10,7 @@ from loomwatch.plans.catalog import JOBS
 # are checked through the jobs they are built from.
 PLANNED = [
     name for name in JOBS
-    if name not in {"load_complaints", "export_table", "export_critical_list", "build_report", "browse_account", "source_reports",
+    if name not in {"load_complaints", "export_table", "export_critical_list", "build_report", "browse_account", "source_reports", "incremental_load",
                     "complaints_after_intake", "daily_operations", "alarm_log_after_checks",
                     "register_complaints", "alarm_check", "alarm_replay", "merge_alert_state",
                     "assign_common_serials", "assign_account_serials", "reference_number"}
