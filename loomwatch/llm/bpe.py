@@ -30,7 +30,7 @@ from loomwatch.llm import shingles
 from loomwatch.llm.common import documents
 
 #: Bytes of text encoded at a time; a longer text is encoded alone.
-SLICE = 8 << 20
+SLICE = 2 << 20
 
 _NEVER = 1 << 40
 _LOWER = np.arange(256, dtype=np.uint8)
