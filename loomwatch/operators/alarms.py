@@ -9,11 +9,11 @@ than one per complaint.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loomwatch.functions import day_label
-from loomwatch.settings import DEFAULT_ROUTE
+from loomwatch.functions import day_label, to_ntz
+from loomwatch.settings import ACTION_WITHIN_HOURS, DEFAULT_ROUTE, ESCALATE_AFTER_HOURS
 
 MISSING_PART = "nan"
 
@@ -179,3 +179,28 @@ def department_alarm_history(log: DataFrame) -> DataFrame:
         F.max("logged_at").alias("last_logged"),
         F.count_distinct("recipient").alias("recipients"),
     )
+
+
+def escalated(overdue: DataFrame, log: DataFrame, as_of) -> DataFrame:
+    """Overdue complaints whose first alarm is 72 hours old, with ``first_alarm`` and ``alarms``.
+
+    An alarm covers the complaints of its department that were overdue then; a
+    department alarmed twice by one run was alarmed once.  Alarms are matched to
+    the distinct registration times of a department, not to its complaints, so
+    the window sees few rows however many complaints a department has.
+    """
+    rows = overdue.filter(F.col("registered_at").isNotNull() & F.col("dept").isNotNull())
+    due = F.col("registered_at") + F.expr(f"INTERVAL {ACTION_WITHIN_HOURS} HOURS")
+    alarms = log.filter(F.col("logged_at") <= to_ntz(as_of)).groupBy("run_id", "dept").agg(F.min("logged_at").alias("at"))
+    times = rows.select("dept", "registered_at").distinct().withColumn("at", due).unionByName(
+        alarms.select("dept", F.lit(None).cast("timestamp_ntz").alias("registered_at"), "at")
+    )
+    is_alarm = F.col("registered_at").isNull()
+    # From the latest time back: what a row has seen are the alarms at its time or later.
+    later = Window.partitionBy("dept").orderBy(F.desc("at"), F.desc(is_alarm)).rowsBetween(Window.unboundedPreceding, 0)
+    covered = times.withColumns({
+        "first_alarm": F.min(F.when(is_alarm, F.col("at"))).over(later), "alarms": F.count_if(is_alarm).over(later)
+    })
+    patience = to_ntz(as_of) - F.expr(f"INTERVAL {ESCALATE_AFTER_HOURS} HOURS")
+    covered = covered.filter(~is_alarm & (F.col("first_alarm") <= patience)).drop("at")
+    return rows.join(covered, ["dept", "registered_at"])

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loomwatch.functions import day_label, strip_spaces, to_ntz
+from loomwatch.functions import day_label, to_ntz
 from loomwatch.operators.enrich import normalize_decision, resolved
-from loomwatch.operators.metrics import order_key
+from loomwatch.operators.metrics import action_done, order_key
 from loomwatch.settings import AGED_AFTER_DAYS, COMMON, REPORT_DETAIL_ROWS
 
 
@@ -244,12 +244,6 @@ def complaint_listing(df: DataFrame) -> DataFrame:
     )
 
 
-def action_done(action: Column) -> Column:
-    """Whether a corrective action says anything."""
-    s = strip_spaces(action)
-    return action.isNotNull() & (s != "") & (s != "nan")
-
-
 def complaint_timeline(df: DataFrame) -> DataFrame:
     """Four handling stages per complaint, one row each.
 

@@ -14,13 +14,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loomwatch.settings import BAND_AVERAGE, BAND_GOOD, COMMON, SCORE_WEIGHTS
+from loomwatch.functions import parse_day, strip_spaces
+from loomwatch.settings import ACTION_WITHIN_HOURS, BAND_AVERAGE, BAND_GOOD, COMMON, SCORE_WEIGHTS
 
 
 def _is(decision: str) -> Column:
     return F.lower(F.col("decision")) == decision
 
 
+def action_done(action: Column) -> Column:
+    """Whether a corrective action says anything."""
+    s = strip_spaces(action)
+    return action.isNotNull() & (s != "") & (s != "nan")
+
+
 def order_key() -> Column:
     """File order of a complaint: register by serial, then feeds by registry
     position, file path and line number."""
@@ -317,3 +324,24 @@ def aging_buckets(df: DataFrame, bands: Sequence[int] = AGE_BANDS) -> DataFrame:
         F.count_if("is_overdue").alias("overdue"),
         F.max("days_open").alias("oldest"),
     )
+
+
+def response_times(df: DataFrame, in_time: int = ACTION_WITHIN_HOURS // 24) -> DataFrame:
+    """Per department, the days from registration to corrective action.
+
+    The day of an action is the first month/day/year date in its text.  Actions
+    without one, or with one before the registration, are ``undated``;
+    complaints without action are ``unanswered``.
+    """
+    written = F.regexp_extract("corrective_action", r"(?<![0-9])[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}(?![0-9])", 0)
+    acted = F.coalesce(action_done(F.col("corrective_action")), F.lit(False))
+    days = F.date_diff(parse_day(written, "M/d/yyyy").cast("date"), F.to_date("registered_at")).cast("bigint")
+    rows = df.filter(F.col("dept").isNotNull()).select("dept", acted.alias("acted"), F.when(acted & (days >= 0), days).alias("days"))
+    return rows.groupBy("dept").agg(
+        F.count("days").alias("answered"),
+        F.count_if(F.col("days") <= in_time).alias("in_time"),
+        F.percentile("days", 0.5).alias("median_days"),
+        F.max("days").alias("longest_days"),
+        F.count_if(F.col("acted") & F.col("days").isNull()).alias("undated"),
+        F.count_if(~F.col("acted")).alias("unanswered"),
+    )

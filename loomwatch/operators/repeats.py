@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loomwatch.operators.browse import action_done
+from loomwatch.operators.metrics import action_done
 
 
 def repeat_chains(df: DataFrame) -> DataFrame:

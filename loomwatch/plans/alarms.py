@@ -113,6 +113,15 @@ def department_alarm_history(spark: SparkSession, data_dir: str, store: str | No
     return alarms.department_alarm_history(read_alarm_log(spark, data_dir, store))
 
 
+def escalate_unanswered(spark: SparkSession, data_dir: str, as_of=PERIOD_END, store: str | None = None) -> DataFrame:
+    """Complaints still without action 72 hours after their department was first
+    alarmed, by the alarm history and the checks recorded in ``store``."""
+    aged = overdue_rows(read_canonical(spark, data_dir), as_of)
+    return alarms.escalated(aged, read_alarm_log(spark, data_dir, store), as_of).select(
+        "source_id", "sr_no", "customer", "issue", "dept", "registered_at", "days_open", "first_alarm", "alarms"
+    )
+
+
 def _recorded(spark: SparkSession, store: str, kind: str) -> DataFrame:
     return versions.read(spark, store, CHECKS).filter(F.col("kind") == kind)
 

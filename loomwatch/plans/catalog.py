@@ -58,6 +58,7 @@ JOBS: dict[str, Job] = {
     "monthly_quality_trend": dashboard.monthly_quality_trend,
     "selection_kpis": dashboard.selection_kpis,
     "aging_buckets": dashboard.aging_buckets,
+    "response_times": dashboard.response_times,
     "select_sources": reports.select_sources,
     "report_kpis": reports.report_kpis,
     "weekly_stats": reports.weekly_stats,
@@ -90,5 +91,6 @@ JOBS: dict[str, Job] = {
     "alarm_check": alarms.alarm_check,
     "alarm_check_by_record": alarms.alarm_check_by_record,
     "alarm_replay": alarms.alarm_replay,
+    "escalate_unanswered": alarms.escalate_unanswered,
     "alarm_log_after_checks": alarms.alarm_log_after_checks,
 }

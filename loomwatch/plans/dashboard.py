@@ -107,3 +107,8 @@ def selection_kpis(
 def aging_buckets(spark: SparkSession, data_dir: str, as_of=PERIOD_END) -> DataFrame:
     """Open complaints per department by age band, over all sources."""
     return metrics.aging_buckets(complaints(spark, data_dir, as_of))
+
+
+def response_times(spark: SparkSession, data_dir: str, as_of=PERIOD_END) -> DataFrame:
+    """How fast each department acts, against the 48 hours that alarms demand."""
+    return metrics.response_times(complaints(spark, data_dir, as_of))

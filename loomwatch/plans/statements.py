@@ -805,12 +805,35 @@ LEFT JOIN top_issues i ON i.source_id = s.source_id
 LEFT JOIN top_customers c ON c.source_id = s.source_id
 LEFT JOIN worst_departments d ON d.source_id = s.source_id"""
 
+ESCALATED_SQL = ALL_SOURCES + f""",
+alarms AS (SELECT dept, run_id, min(logged_at) AS sent_at FROM alarm_history WHERE logged_at <= {AS_OF} GROUP BY dept, run_id),
+covered AS (
+  SELECT dept, registered_at, min(sent_at) AS first_alarm, count(*) AS alarms
+  FROM (SELECT DISTINCT dept, registered_at FROM enriched WHERE is_overdue) d JOIN alarms a USING (dept)
+  WHERE sent_at >= registered_at + INTERVAL 48 HOURS GROUP BY dept, registered_at
+)
+SELECT source_id, sr_no, customer, issue, dept, registered_at, days_open, first_alarm, alarms
+FROM enriched JOIN covered USING (dept, registered_at) WHERE is_overdue AND first_alarm <= {AS_OF} - INTERVAL 72 HOURS"""
+
+RESPONSE_TIMES_SQL = ALL_SOURCES + f""",
+acts AS (
+  SELECT dept, {_ACTION_DONE} AS acted, date_diff('day', CAST(registered_at AS DATE), CAST(try_strptime(
+    regexp_extract(corrective_action, '(^|[^0-9])([0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}})($|[^0-9])', 2), '%m/%d/%Y') AS DATE)) AS d
+  FROM enriched WHERE dept IS NOT NULL
+),
+days AS (SELECT *, CASE WHEN acted AND d >= 0 THEN d END AS n FROM acts)
+SELECT dept, count(n) AS answered, count(*) FILTER (n <= 2) AS in_time, median(n) AS median_days, max(n) AS longest_days,
+  count(*) FILTER (acted AND n IS NULL) AS undated, count(*) FILTER (acted IS NOT TRUE) AS unanswered
+FROM days GROUP BY dept"""
+
 # Statement of each job result, by job name.
 STATEMENTS: dict[str, str] = {
     "enrich_complaints": ENRICH_COMPLAINTS_SQL,
     "complaints_after_intake": COMPLAINTS_AFTER_INTAKE_SQL,
     "daily_operations": DAILY_OPERATIONS_SQL,
     "newly_critical": NEWLY_CRITICAL_SQL,
+    "escalate_unanswered": ESCALATED_SQL,
+    "response_times": RESPONSE_TIMES_SQL,
     "source_reports": SOURCE_REPORTS_SQL,
     "load_complaints": LOADED_COMPLAINTS_SQL,
     "normalize_decision": DECISION_MAPPING_SQL,

@@ -37,3 +37,8 @@ OTHER_CHOICE = "Other (specify)"
 
 # Decisions that close a complaint (compared lower-cased).
 RESOLVED_DECISIONS = ("closed", "accepted")
+
+# Hours after registration in which an alarm asks for action, and after its
+# first alarm when a complaint still without action goes to senior management.
+ACTION_WITHIN_HOURS = 48
+ESCALATE_AFTER_HOURS = 72

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from loomwatch.operators.reports import REPORT_TITLES
 from loomwatch.plans import exports, reports
 from loomwatch.plans.statements import COMMON_ONLY
 from tests.compare import duck
@@ -24,7 +25,7 @@ def test_headlines_of_every_kind(spark, data_root, tmp_path):
         r = got[kind]
         assert (r.total, r.critical, r.rejected, r.overdue) == (total, critical, rejected, overdue)
         assert (r.shown, r.more) == (min(total, 12), max(total - 12, 0))
-        assert kind in r.title.lower() or r.title
+        assert r.title == REPORT_TITLES[kind] and r.subject == f"Quality - {r.title} - 30 June 2026"
     attached = spark.read.parquet(str(tmp_path / "attachments"))
     per_kind = {r.kind: r["count"] for r in attached.groupBy("kind").count().collect()}
     assert {k: per_kind.get(k, 0) for k in KIND_FILTERS} == {k: got[k].total for k in KIND_FILTERS}
