@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -102,21 +102,22 @@ def overdue_complaints(df: DataFrame) -> DataFrame:
     return df.filter("is_overdue")
 
 
-def lookup_complaint(
-    spark: SparkSession, df: DataFrame, requests: Iterable[tuple[str, str]]
-) -> DataFrame:
-    """First complaint, in file order, matching each (source, serial) request.
+def requested(df: DataFrame, requests: Iterable[tuple[str, str]]) -> DataFrame:
+    """All complaints matching a (source, serial) request.
 
-    The serial is compared as text, exactly as typed.  A request without a
-    match gives no row.
+    The serial is compared as text, exactly as typed.
     """
     schema = T.StructType(
         [T.StructField("source_id", T.StringType()), T.StructField("sr_no", T.StringType())]
     )
-    wanted = spark.createDataFrame(list(requests), schema)
+    wanted = df.sparkSession.createDataFrame(list(requests), schema)
     # The request list is a parameter of the call, small by construction.
-    hits = df.join(F.broadcast(wanted), ["source_id", "sr_no"])
-    cols = [c for c in df.columns if c not in ("source_id", "sr_no")]
+    return df.join(F.broadcast(wanted), ["source_id", "sr_no"], "left_semi")
+
+
+def first_of_serial(hits: DataFrame) -> DataFrame:
+    """The first complaint, in file order, of each source and serial."""
+    cols = [c for c in hits.columns if c not in ("source_id", "sr_no")]
     keys = [c.alias(f"_k{i}") for i, c in enumerate(file_order_columns())]
     first = hits.groupBy("source_id", "sr_no").agg(
         F.min(F.struct(*keys, *[F.col(c) for c in cols])).alias("m")

@@ -62,7 +62,7 @@ def fill_customer(df: DataFrame) -> DataFrame:
     )
 
 
-def prepare(df: DataFrame, single_source: bool = False) -> DataFrame:
+def prepare(df: DataFrame, single_source: bool = False, only: DataFrame | None = None) -> DataFrame:
     """Add ``decision``, the filled ``customer`` and ``repeat_count``.
 
     ``df`` holds canonical complaint rows with at least ``source_id``,
@@ -72,13 +72,20 @@ def prepare(df: DataFrame, single_source: bool = False) -> DataFrame:
     holds one source only (such as the register alone); its count of named
     rows is then a single value.
 
+    ``only`` are the rows of ``df`` to return, if not all: their repeats are
+    counted in ``df``, but no other complaint's.
+
     Names and repeat counts come by left joins on keys that are unique on the
     right, so the optimizer leaves out each join whose column a job never reads.
     """
-    rows = fill_names_from(df, df, single_source).withColumn("decision", normalize_decision("decision_raw"))
+    counted = fill_names_from(df, df, single_source)
+    rows = counted if only is None else fill_names_from(only, df, single_source)
+    rows = rows.withColumn("decision", normalize_decision("decision_raw"))
     keys = ["customer", "issue"] if single_source else ["source_id", "customer", "issue"]
+    if only is not None:
+        counted = counted.join(rows.select(*keys), keys, "left_semi")
     pairs = (
-        rows.filter(F.col("customer").isNotNull() & F.col("issue").isNotNull())
+        counted.filter(F.col("customer").isNotNull() & F.col("issue").isNotNull())
         .groupBy(*[F.col(k).alias(f"_p_{k}") for k in keys])
         .agg(F.count(F.lit(1)).alias("repeat_count"))
     )
@@ -152,7 +159,9 @@ def age(df: DataFrame, as_of, overdue_after: int = OVERDUE_AFTER_DAYS) -> DataFr
 
 
 def enrich(
-    df: DataFrame, as_of, overdue_after: int = OVERDUE_AFTER_DAYS, single_source: bool = False
+    df: DataFrame, as_of, overdue_after: int = OVERDUE_AFTER_DAYS, single_source: bool = False,
+    only: DataFrame | None = None,
 ) -> DataFrame:
-    """All derived columns of canonical complaint rows at ``as_of``."""
-    return age(prepare(df, single_source), as_of, overdue_after)
+    """All derived columns of canonical complaint rows at ``as_of``, or of some
+    of them (see :func:`prepare`)."""
+    return age(prepare(df, single_source, only), as_of, overdue_after)

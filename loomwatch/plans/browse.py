@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loomwatch.functions import parse_register_date
 from loomwatch.operators import browse, changes, metrics, repeats
-from loomwatch.operators.enrich import age_in_days
+from loomwatch.operators.enrich import age_in_days, enrich
 from loomwatch.operators.enrich import fill_customer as fill_customer_op
 from loomwatch.plans.complaints import (
     complaints,
@@ -159,9 +159,9 @@ def critical_list(spark: SparkSession, data_dir: str, as_of=PERIOD_END) -> DataF
 
 def lookup_complaint(spark: SparkSession, data_dir: str, as_of=PERIOD_END, requests=None) -> DataFrame:
     """First complaint matching each (source, serial) request."""
-    found = browse.lookup_complaint(
-        spark, complaints(spark, data_dir, as_of), requests or LOOKUP_REQUESTS
-    )
+    rows = read_canonical(spark, data_dir)
+    hits = browse.requested(rows, requests or LOOKUP_REQUESTS)
+    found = browse.first_of_serial(enrich(rows, as_of, only=hits))
     return found.select("source_id", "sr_no", "customer", "issue", "dept", "decision", "days_open", "is_critical")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from loomwatch.operators import browse, metrics
 from loomwatch.plans.alarms import read_alarm_log
 from loomwatch.plans.complaints import complaints, register_complaints_view
-from loomwatch.session import work_dir
+from loomwatch.session import checkpoint_dir, work_dir
 from loomwatch.settings import PERIOD_END
 from loomwatch.sources.sinks import FORMATS, export_table as write_export, read_back, stamp, write_table
 
@@ -44,9 +44,11 @@ def export_table(spark: SparkSession, data_dir: str, as_of=PERIOD_END, out_dir:
         "read_alarm_log": read_alarm_log(spark, data_dir),
     }
     base = out_dir or work_dir(spark, "export_table", data_dir)
+    checkpoint_dir(spark)
     counted = None
     widths = []
     for name, df in results.items():
+        df = df.checkpoint(eager=True)  # computed once for all formats, in its order
         for fmt in FORMATS:
             path = write_export(df, base, name, as_of, fmt)
             back = read_back(spark, path, fmt, df)
