@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loomwatch.llm import shingles
@@ -81,7 +81,8 @@ def link_similar(items: DataFrame, texts: DataFrame, least_agreeing: int) -> Dat
     found = components(near)
 
     placed = hits.join(found, hits.id == found.node, "left").select(
-        "key", "id", "n", "first", F.coalesce("component", "id").alias("part")
+        F.explode(F.transform(_bands(F.col("n")), lambda band: F.xxhash64("key", band))).alias("key"),
+        "id", "n", "first", F.coalesce("component", "id").alias("part"),
     )
     placed = stored(placed, "placed")
     parts = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.min("n").alias("least"))
@@ -97,12 +98,22 @@ def link_similar(items: DataFrame, texts: DataFrame, least_agreeing: int) -> Dat
     near = measured.filter("similar").select("a", "b")
     found = stored(components(found.toDF("a", "b").union(near)), "found")
 
-    late = stored(_verified(_still_apart(apart, measured, found), leads, texts, least_agreeing), "links")
+    late = stored(_verified(_still_apart(apart, measured, found, texts), leads, texts, least_agreeing), "links")
     if late.isEmpty():
         return found
     return components(found.toDF("a", "b").union(late))
 
 
+def _bands(n: Column) -> Column:
+    """Two size bands, of which similar sets have at least one in common.
+
+    Their sizes differ by a quarter at most, which is less than a band's width.
+    A group whose texts come in several lengths so gets a hub for each.
+    """
+    band = F.floor(F.log(1.26, n))
+    return F.array(band, band + 1)
+
+
 def _able(rows: DataFrame, texts: DataFrame) -> DataFrame:
     """Rows whose text can still be similar to another one of its key.
 
@@ -121,45 +132,82 @@ def _able(rows: DataFrame, texts: DataFrame) -> DataFrame:
     return stored(rows.filter((100 + SIMILAR) * shared >= SIMILAR * (F.col("n") + partner)).drop("one", "least"), "able")
 
 
-def _still_apart(rows: DataFrame, measured: DataFrame, found: DataFrame) -> DataFrame:
+def _still_apart(rows: DataFrame, measured: DataFrame, found: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs of a hub that are in different components and may yet be similar.
 
     Items of one key have the same hub, and most keys of a large group share
     theirs, so pairing by hub meets a pair less often than pairing by key.
-    Let D(x) be the shingles in which x differs from the hub.  Then a
-    and b differ in |D(a)| + |D(b)| - 2 |D(a) & D(b)| shingles, and similar
-    sets differ in at most a ninth of both sizes.  What only a has is in D(a)
-    but not in D(b), so |D(a) & D(b)| is at most |D(a)| less a's own shingles.
-    Copies edited in different places fail this test by their counts alone.
+    A hub's core is the set of shingles that more than half of its items have,
+    and D(x) the shingles in which x differs from it.  Then a and b differ in
+    |D(a)| + |D(b)| - 2 |D(a) & D(b)| shingles, and similar sets differ in
+    at most a ninth of both sizes.  ``excess`` is what |D(x)| has above a ninth
+    of x's own size, scaled to whole numbers.
+
+    Where two excesses add up to nothing, the pair is similar, and so is each of
+    the two to the item of least excess: comparing all with that one links them.
+    Every other link needs an edit in common.  All edits are listed in one
+    order.  What a and b list before their first common one is in only one of
+    them, so these places add up to no more than the difference allowed, and what
+    is left of the shorter list must be enough for a link.  So copies edited in
+    different places never meet.
     """
-    rows = rows.join(measured, (rows.hub == measured.a) & (rows.id == measured.b))
-    differ = F.col("n") + F.col("hub_n") - 2 * F.col("common")
-    excess = (100 + SIMILAR) * differ - (100 - SIMILAR) * F.col("n")
-    reach = 2 * (100 + SIMILAR) * (differ - F.col("own")) - excess
-    rows = rows.select("hub", "id", "n", "own", excess.alias("excess"), reach.alias("reach"))
     rows = rows.join(found, rows.id == found.node, "left").withColumn("part", F.coalesce("component", "id"))
-    rows = stored(rows.drop("node", "component"), "apart")
-    parts = rows.groupBy("hub", "part").agg(F.count("*").alias("size"), F.max("reach").alias("reach"))
-    parts = parts.groupBy("hub").agg(
-        F.max(F.struct("size", "part")).getField("part").alias("main"),
-        F.max("reach").alias("furthest"),
-        F.count("*").alias("parts"),
-    )
-    rows = rows.join(parts.filter("parts > 1"), "hub")
-    left = rows.filter("part != main and excess <= furthest").drop("main", "furthest", "parts").alias("l")
-    right = rows.alias("r")
+    rows = stored(rows.select("hub", "id", "n", "own", "part"), "apart")
+    groups = rows.groupBy("hub").agg(F.count("*").alias("size"), F.min("part").alias("low"), F.max("part").alias("high"))
+    groups = stored(groups.filter("low < high").select("hub", "size"), "hub-sizes")
+    rows = rows.join(groups.select("hub"), "hub").join(texts.select("id", "text"), "id")
+
+    grams = rows.select("hub", "text").mapInArrow(_each_shingle, "hub long, gram long")
+    grams = grams.groupBy("hub", "gram").agg(F.count("*").alias("holders")).filter("holders > 1")
+    core = grams.join(groups, "hub").filter("2 * holders > size").groupBy("hub").agg(F.collect_list("gram").alias("core"))
+    rows = rows.join(core, "hub", "left").select("hub", "id", "n", "own", "part", "text", "core")
+    rows = rows.mapInArrow(_edits, "hub long, id long, n long, own long, part long, differ long, edits array<long>")
+    excess = (100 + SIMILAR) * F.col("differ") - (100 - SIMILAR) * F.col("n")
+    rows = stored(rows.withColumn("excess", excess), "edits")
+
+    closest = rows.groupBy("hub").agg(F.min(F.struct("excess", "id", "part")).alias("m"))
+    near = rows.join(closest, "hub").filter("excess + m.excess <= 0 and part != m.part")
+    near = near.select(F.col("m.id").alias("a"), F.col("id").alias("b"))
+
+    rows = rows.select("*", F.posexplode("edits").alias("at", "edit")).drop("edits")
+    # The earlier place is the left one's: at most half of the sum, which is a quarter of either size.
+    left, right = rows.filter("8 * at <= n").alias("l"), rows.alias("r")
     sizes = F.col("l.n") + F.col("r.n")
     shared = F.least(F.col("l.n") - F.col("l.own"), F.col("r.n") - F.col("r.own"))
-    pairs = left.join(
+    remaining = F.least(
+        F.col("l.differ") - F.greatest("l.at", "l.own"), F.col("r.differ") - F.greatest("r.at", "r.own")
+    )
+    met = left.join(
         right,
         (F.col("l.hub") == F.col("r.hub"))
+        & (F.col("l.edit") == F.col("r.edit"))
         & (F.col("l.part") != F.col("r.part"))
-        & ((F.col("r.part") == F.col("r.main")) | (F.col("l.id") < F.col("r.id")))
-        & (F.col("l.excess") <= F.col("r.reach"))
-        & (F.col("r.excess") <= F.col("l.reach"))
+        & (F.col("l.at") <= F.col("r.at"))
+        & ((100 + SIMILAR) * (F.col("l.at") + F.col("r.at")) <= (100 - SIMILAR) * sizes)
+        & (2 * (100 + SIMILAR) * remaining >= F.col("l.excess") + F.col("r.excess"))
         & ((100 + SIMILAR) * shared >= SIMILAR * sizes),
-    )
-    return pairs.select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")).distinct()
+    ).select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
+    return near.union(met).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _edits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many shingles each text differs from its core, and the first of them.
+
+    Those that only the text has come first, each kind by hash.  Places beyond
+    a quarter of the text's size cannot hold a link's first common edit.
+    """
+    for batch in batches:
+        differ, edits = [], []
+        for own, core in zip(_sets(batch.column("text")), batch.column("core")):
+            core = np.sort(np.array(core.as_py() or [], np.int64).view(np.uint64))
+            both = np.concatenate([np.setdiff1d(own, core, True), np.setdiff1d(core, own, True)])
+            differ.append(len(both))
+            edits.append(both[: len(own) // 4 + 1].view(np.int64))
+        kept = ["hub", "id", "n", "own", "part"]
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(c) for c in kept), pa.array(differ, pa.int64()), pa.array(edits, pa.list_(pa.int64()))],
+            [*kept, "differ", "edits"],
+        )
 
 
 def _each_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
