@@ -26,7 +26,7 @@ MOST_USES = 2
 BLOCK = 16
 SHARD_DOCUMENTS = 2000
 SEED = 17
-#: Finest division of a source; its shards are made of whole slots.
+#: Least number of slots that a source is divided into; its shards are made of whole slots.
 SLOTS = 1 << 12
 
 _OWN = {"_size", "_source", "_key", "_slot", "_origin", "_shards", "_shard", "_blocks", "_own_blocks", "_before", "_of", "_in", "_shard_size", "_quota"}
@@ -36,6 +36,11 @@ def n_words(text: str = "text") -> Column:
     return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def slots_for(n_docs: int) -> int:
+    """Slots for a corpus of ``n_docs``: a power of two, so that no shard outgrows its size."""
+    return max(SLOTS, 1 << (n_docs // SHARD_DOCUMENTS).bit_length())
+
+
 def apportion(rows: DataFrame, within: list[str], key: list[str], weight: str, seats: str) -> DataFrame:
     """Add ``quota``: each group's ``seats`` divided by the Sainte-Lague method.
 
@@ -95,9 +100,11 @@ def mix(docs: DataFrame, id_column: str = "doc_id", source_column: str = "source
     """
     added = ["size", "source_size", "target", "taken"]
     size = n_words() if size is None else size
-    key = F.xxhash64(F.lit(SEED), F.col(id_column))
+    # Rows without id are told apart by their size, lest they all share one slot.
+    key = F.xxhash64(F.lit(SEED), F.col(id_column), F.when(F.col(id_column).isNull(), size))
+    slots_each = slots_for(docs.count())
     docs = docs.withColumns({"_size": size, "_source": F.col(source_column), "_key": key}).drop(*added)
-    docs = docs.withColumn("_slot", F.pmod("_key", F.lit(SLOTS)))
+    docs = docs.withColumn("_slot", F.pmod("_key", F.lit(slots_each)))
 
     slots = docs.groupBy("_source", "_slot").agg(F.sum("_size").alias("_size"), F.count("*").alias("_docs"))
     slots = stored(slots, "slot-sizes")
@@ -106,7 +113,7 @@ def mix(docs: DataFrame, id_column: str = "doc_id", source_column: str = "source
         F.col("_source").alias("_origin"),
         F.col("_size").alias("source_size"),
         F.col("_target").alias("target"),
-        F.least(F.lit(SLOTS), F.ceil(F.col("_docs") / SHARD_DOCUMENTS)).alias("_shards"),
+        F.least(F.lit(slots_each), F.ceil(F.col("_docs") / SHARD_DOCUMENTS)).alias("_shards"),
         F.round(F.sum("_target").over(Window.partitionBy(F.lit(0))) / BLOCK).cast("long").alias("_blocks"),
     )
     sources = apportion(sources, [], ["_origin"], "target", "_blocks").withColumnRenamed("quota", "_own_blocks")

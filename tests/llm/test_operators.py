@@ -93,6 +93,22 @@ def test_ngram_join_of_copies_near_the_threshold(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == expected
 
 
+def test_ngram_join_of_copies_without_their_original(spark):
+    """Copies in two lengths, all edited: each length is a group of its own."""
+    rng = random.Random(21)
+    original = _prose(22, 150)
+    texts = {}
+    for i in range(200):
+        words = original[: 90 if i % 3 == 0 else 150]
+        for _ in range(rng.randint(2, 5)):
+            words[rng.randrange(len(words))] = f"edit{rng.randrange(40)}"
+        texts[i] = " ".join(words)
+    expected = _components(texts)
+    assert 10 < len({c for _, c in expected.values()}) < 190
+    found = ngram_join.ngram_join(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == expected
+
+
 def test_one_row_of_each_component_stays(spark):
     """Also among rows that have no id or share one."""
     a, b, c, d = (" ".join(_prose(40 + k, 60)) for k in range(4))
@@ -247,6 +263,20 @@ def test_mix_meets_targets(docs, texts, empty):
     assert mixing.mix(empty).count() == 0
 
 
+def test_mix_divides_large_sources_further(spark, monkeypatch):
+    """More documents than the least number of slots allows for, a third of them without id."""
+    monkeypatch.setattr(mixing, "SLOTS", 2)
+    monkeypatch.setattr(mixing, "SHARD_DOCUMENTS", 20)
+    rows = [(None if i % 3 == 0 else i, "word " * (1 + i % 50), f"s{i % 2}") for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert mixing.slots_for(900) == 64
+    mixed = mixing.mix(docs).collect()
+    assert len(mixed) == 900 and all(0 <= r.taken <= 2 * r.size for r in mixed)
+    for source in ("s0", "s1"):
+        own = [r for r in mixed if r.source == source]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 0.02 * own[0].target
+
+
 def test_apportionment_gives_seats_to_highest_quotients(spark):
     votes = {"a": 5300.0, "b": 2400.0, "c": 2300.0, "d": 10.0}
     seats = Counter()
