@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.sql.readwriter import DataFrameWriter
+
 from loomwatch.operators.reports import REPORT_TITLES
 from loomwatch.plans import exports, reports
 from loomwatch.plans.statements import COMMON_ONLY
+from loomwatch.sources.sinks import write_table
 from tests.compare import duck
 
 KIND_FILTERS = {
@@ -39,3 +42,12 @@ def test_exports_read_back_whole(spark, data_root, tmp_path):
     for r in rows:
         by_result.setdefault(r.result, set()).add((r.rows, r.columns))
     assert all(len(v) == 1 for v in by_result.values()), by_result
+
+
+def test_rows_of_several_folders_are_written_unsorted(spark, tmp_path, monkeypatch):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before, seen, write = spark.conf.get(name), [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda w, path: (seen.append(int(spark.conf.get(name))), write(w, path)))
+    write_table(spark.range(50).selectExpr("id", "id % 5 AS kind"), str(tmp_path / "t"), partition_by=["kind"])
+    assert seen[0] > 5 and spark.conf.get(name) == before
+    assert spark.read.parquet(str(tmp_path / "t")).where("id % 5 = kind").count() == 50
