@@ -179,6 +179,10 @@ def _listed(df: DataFrame, keys: list[str], fields: list[str], name: str) -> Dat
     return df.groupBy(*keys).agg(bare.alias(name))
 
 
+# Rows are counted by stretches of so many places in file order.
+_STRETCH = 1000
+
+
 def source_reports(df: DataFrame, max_rows: int = REPORT_DETAIL_ROWS, top: tuple[int, int, int] = (5, 3, 3)) -> DataFrame:
     """Complete reports of every source, one row per source and kind.
 
@@ -189,16 +193,27 @@ def source_reports(df: DataFrame, max_rows: int = REPORT_DETAIL_ROWS, top: tuple
     """
     kept = _kind_filter()
     measures = {"total": F.lit(True), **{m: F.col(f"is_{m}") for m in ("critical", "rejected", "overdue")}}
-    counts = df.groupBy("source_id").agg(
+    stretch = {
+        "_file": F.coalesce(F.col("file_path"), F.lit("")),
+        "_stretch": F.coalesce(F.floor(F.col("row_seq") / _STRETCH), F.lit(-(1 << 62))),  # no place comes first
+    }
+    stretches = df.withColumns(stretch).groupBy("source_id", *stretch).agg(
         *[F.count_if(kept[k] & cond).alias(f"{k}_{m}") for k in SOURCE_KINDS for m, cond in measures.items()]
     )
+    counts = stretches.groupBy("source_id").agg(*[F.sum(f"{k}_{m}").alias(f"{k}_{m}") for k in SOURCE_KINDS for m in measures])
     per_kind = [F.struct(F.lit(k).alias("kind"), *[F.col(f"{k}_{m}").alias(m) for m in measures]) for k in SOURCE_KINDS]
     heads = counts.select("source_id", F.inline(F.array(*per_kind)))
 
     fields = ["customer", "issue", "dept", "status", "days_open"]
     rows = df.withColumn("status", severity_columns()[2].cast("string"))
     order = [F.coalesce(F.col("file_path"), F.lit("")), F.col("row_seq"), *[F.asc_nulls_last(f) for f in fields]]
-    details = _listed(first_rows(kinds_of_source_rows(rows), ["source_id", "kind"], order, max_rows), ["source_id", "kind"], fields, "details")
+    # The counts tell which few stretches hold the first rows, so no other row is sorted.
+    sizes = stretches.select("source_id", *stretch, F.inline(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(f"{k}_total").alias("size")) for k in SOURCE_KINDS])))
+    earlier = Window.partitionBy("source_id", "kind").orderBy(*stretch).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.filter("size > 0").withColumn("_before", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
+    leading = F.broadcast(sizes.filter(F.col("_before") < max_rows))
+    rows = kinds_of_source_rows(rows).withColumns(stretch).join(leading, ["source_id", "kind", *stretch], "left_semi")
+    details = _listed(first_rows(rows, ["source_id", "kind"], order, max_rows), ["source_id", "kind"], fields, "details")
 
     sections = dict(zip(("issues", "customers", "departments"), top))
     labels = top_labels(df.select("source_id", F.inline(weekly_labels())), ["source_id"], max(top))

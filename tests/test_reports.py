@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql.readwriter import DataFrameWriter
 
-from loomwatch.operators.reports import REPORT_TITLES
+from loomwatch.operators.enrich import enrich
+from loomwatch.operators.reports import REPORT_TITLES, source_reports
 from loomwatch.plans import exports, reports
+from loomwatch.plans.complaints import register_canonical
 from loomwatch.plans.statements import COMMON_ONLY
 from loomwatch.sources.sinks import write_table
+from tests.builders import register
 from tests.compare import duck
 
 KIND_FILTERS = {
@@ -51,3 +54,14 @@ def test_rows_of_several_folders_are_written_unsorted(spark, tmp_path, monkeypat
     write_table(spark.range(50).selectExpr("id", "id % 5 AS kind"), str(tmp_path / "t"), partition_by=["kind"])
     assert seen[0] > 5 and spark.conf.get(name) == before
     assert spark.read.parquet(str(tmp_path / "t")).where("id % 5 = kind").count() == 50
+
+
+def test_details_sort_only_the_first_stretches(spark, capsys):
+    rows = [(i * 7, "6/1/2026", f"c{i}", "Holes", "QA", "Rejected" if i % 500 == 499 else "Closed", "done") for i in range(6000)]
+    made = source_reports(enrich(register_canonical(register(spark, rows[::-1])), "2026-06-30 12:00:00"))
+    got = {r.kind: r for r in made.collect()}
+    assert [d.customer for d in got["weekly"].details] == [f"c{i}" for i in range(12)]
+    assert [d.customer for d in got["rejected"].details] == [f"c{i}" for i in range(499, 6000, 500)]
+    assert (got["weekly"].more, got["rejected"].more, got["overdue"].details) == (5988, 0, [])
+    made.explain()
+    assert "LeftSemi" in capsys.readouterr().out
