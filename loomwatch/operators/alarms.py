@@ -12,23 +12,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loomwatch.functions import day_label, to_ntz
-from loomwatch.settings import ACTION_WITHIN_HOURS, DEFAULT_ROUTE, ESCALATE_AFTER_HOURS
+from loomwatch.functions import day_label, days_between, to_ntz
+from loomwatch.settings import ACTION_WITHIN_HOURS, DEFAULT_ROUTE, ESCALATE_AFTER_HOURS, OVERDUE_AFTER_DAYS
 
 MISSING_PART = "nan"
 
 
-def alert_key_expr() -> Column:
-    """``customer|issue|age``; a missing part is written ``nan``.
+def subject_expr() -> Column:
+    """``customer|issue``, the part of an alert key that stays the same as a
+    complaint ages; a missing part is written ``nan``.
 
     ``concat_ws`` alone would silently skip null parts.
     """
-    return F.concat_ws(
-        "|",
-        F.coalesce(F.col("customer"), F.lit(MISSING_PART)),
-        F.coalesce(F.col("issue"), F.lit(MISSING_PART)),
-        F.coalesce(F.col("days_open").cast("string"), F.lit(MISSING_PART)),
-    )
+    return F.concat_ws("|", *[F.coalesce(F.col(c), F.lit(MISSING_PART)) for c in ("customer", "issue")])
+
+
+def alert_key_expr() -> Column:
+    """``customer|issue|age``; a missing part is written ``nan``."""
+    age = F.coalesce(F.col("days_open").cast("string"), F.lit(MISSING_PART))
+    return F.concat_ws("|", subject_expr(), age)
 
 
 def record_key_expr() -> Column:
@@ -91,6 +93,61 @@ def groups_from_keys(per_key: DataFrame, state: DataFrame) -> DataFrame:
     return g.withColumn("alarm", F.col("new_keys") > 0)
 
 
+def subject_counts(candidates: DataFrame) -> DataFrame:
+    """Complaints per department, subject, registration time and first check
+    that sees them (``since``): all that a series of checks needs."""
+    keys = ["dept", subject_expr().alias("subject"), "registered_at", "since"]
+    return candidates.groupBy(*keys).agg(F.sum("complaints").alias("_rows"))
+
+
+def keys_by_check(
+    counts: DataFrame, checks: Column, overdue_after: int = OVERDUE_AFTER_DAYS, state: DataFrame | None = None
+) -> DataFrame:
+    """Keys of the overdue complaints of :func:`subject_counts` at each of ``checks``.
+
+    ``checks`` is an array of (``run_id``, ``checked_at``).  Returns both with
+    ``subject``, ``dept``, ``alert_key`` and ``_rows``.  Keys of ``state``
+    (``alert_key``, ``checked_at``) come along without a department.
+
+    Rows are dealt out by subject before they are multiplied by the checks, so
+    what follows can group by subject and key without moving the keys.
+    """
+    known = "struct<run_id: string, checked_at: timestamp_ntz>"
+    rows = counts.withColumns({"alert_key": F.lit(None).cast("string"), "_known": F.lit(None).cast(known)})
+    if state is not None:
+        rows = rows.unionByName(state.select(
+            F.regexp_extract("alert_key", r"(?s)^(.*)\|", 1).alias("subject"), "alert_key",
+            F.struct(F.lit(None).cast("string").alias("run_id"), "checked_at").alias("_known"),
+        ), allowMissingColumns=True)
+
+    def is_due(check: Column) -> Column:
+        at = check["checked_at"]
+        return (at >= F.col("since")) & (days_between("registered_at", at) >= overdue_after)
+
+    due = F.when(F.col("_known").isNull(), F.filter(checks, is_due)).otherwise(F.array("_known"))
+    # A fixed number of partitions: small ones would be joined before they grow.
+    n = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartition(n, "subject").withColumn("check", F.explode(due)).select("*", "check.*")
+    key = F.concat_ws("|", "subject", days_between("registered_at", F.col("checked_at")).cast("string"))
+    return rows.select("run_id", "checked_at", "subject", "dept", F.coalesce("alert_key", key).alias("alert_key"), "_rows")
+
+
+def groups_by_check(keys: DataFrame) -> DataFrame:
+    """Per check and department, from :func:`keys_by_check` with the alert state:
+    overdue rows and whether it alarms.
+
+    The first check that meets an unknown key alarms every department that has
+    it, which makes the key known to all later checks.  So a key is new at its
+    first check only, unless the state has it by then.
+    """
+    seen = F.struct("checked_at", F.col("dept").isNotNull())  # at one time, the state comes first
+    first = F.min(seen).over(Window.partitionBy("subject", "alert_key"))
+    own = keys.withColumn("_new", seen == first).filter(F.col("dept").isNotNull())
+    return own.groupBy("run_id", "checked_at", "dept").agg(
+        F.sum("_rows").cast("bigint").alias("overdue_rows"), F.max("_new").alias("alarm")
+    )
+
+
 def unalerted_groups(candidates: DataFrame, state: DataFrame) -> DataFrame:
     """Per department: overdue rows, distinct keys, keys never alerted and
     whether it alarms."""
@@ -113,10 +170,13 @@ def route_alarms(depts: DataFrame, routes: DataFrame, default_route: str = DEFAU
     ).drop("_own")
 
 
-def alarm_outbox(groups: DataFrame, routes: DataFrame) -> DataFrame:
-    """One message per alarming department: complaints covered and recipient."""
-    alarming = groups.filter("alarm").select("dept", F.col("overdue_rows").alias("complaints"))
-    return route_alarms(alarming, routes).select("dept", "complaints", "recipient")
+def alarm_outbox(groups: DataFrame, routes: DataFrame, *check: str) -> DataFrame:
+    """One message per alarming department: complaints covered and recipient.
+
+    ``check`` names the columns that tell the checks of ``groups`` apart, if
+    there are several."""
+    alarming = groups.filter("alarm").select(*check, "dept", F.col("overdue_rows").alias("complaints"))
+    return route_alarms(alarming, routes).select(*check, "dept", "complaints", "recipient")
 
 
 def alarm_subjects(outbox: DataFrame, organisation: str = "Quality") -> DataFrame:

@@ -12,6 +12,7 @@ runners of one check only one records it.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,10 @@ CHECKS = T.StructType(
 )
 ALARM, KEY, RUN = "alarm", "key", "run"
 
+# Scheduled checks that are computed and recorded together.  More of them read
+# the earlier keys less often; fewer lose less work when a series is stopped.
+CHECKS_AT_ONCE = 10
+
 # First and last daily check of the standard replay month, and the hour.
 REPLAY_FIRST_DAY = _dt.date(2026, 6, 1)
 REPLAY_LAST_DAY = _dt.date(2026, 6, 30)
@@ -151,24 +156,19 @@ def run_check(
     store: str,
     run_id: str,
     as_of,
-    materialize: bool = True,
     repeat: bool = True,
 ) -> DataFrame:
     """One alarm check over keyed overdue ``candidates``; returns the outbox.
 
     Records the check in ``store`` under ``run_id``, replacing what that run
     recorded before; with ``repeat`` off, a run that is complete stays as it is
-    and alarms nothing.  With ``materialize`` the per-key counts are
-    checkpointed into the session's checkpoint folder so the complaints are
-    read once; leave it off when ``candidates`` is itself already materialised.
+    and alarms nothing.
     """
     checkpoint_dir(spark)
     # Counts per (department, key) serve both the department test and the
     # keys to record; computing them once spares a second pass over the
     # complaints.
-    per_key = alarms.key_counts(candidates)
-    if materialize:
-        per_key = per_key.checkpoint(eager=True)
+    per_key = alarms.key_counts(candidates).checkpoint(eager=True)
     own = F.col("run_id") == run_id
     when = to_ntz(as_of)
     done = False
@@ -190,11 +190,60 @@ def run_check(
     return outbox
 
 
-def _as_checks(df: DataFrame, run_id: str, when: Column, kind: str) -> DataFrame:
-    given = {"run_id": F.lit(run_id), "checked_at": when, "kind": F.lit(kind), **{c: F.col(c) for c in df.columns}}
+def _as_checks(df: DataFrame, run_id: str | None, when: Column | None, kind: str) -> DataFrame:
+    """Rows to record; without ``run_id`` and ``when``, ``df`` names its checks itself."""
+    check = {} if run_id is None else {"run_id": F.lit(run_id), "checked_at": when}
+    given = {**check, "kind": F.lit(kind), **{c: F.col(c) for c in df.columns}}
     return df.select(*[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in CHECKS])
 
 
+def run_checks(
+    spark: SparkSession, candidates: Callable[[], DataFrame], initial_state: DataFrame, routes: DataFrame,
+    store: str, ticks,
+) -> None:
+    """Run the scheduled checks at ``ticks`` that ``store`` lacks, in order, each
+    knowing the keys of earlier ones.
+
+    ``candidates`` gives the complaints that can become overdue, with their number
+    in ``complaints``; it is called if a check is to be run.  With a column
+    ``received_at``, a check sees those received by then.  A few checks at a time are then computed together and recorded in one
+    step, so a stopped series resumes at the first check that is not recorded.
+    """
+    checkpoint_dir(spark)
+    ticks = sorted({as_datetime(t) for t in ticks})
+    counts = None
+    while True:
+        version = versions.current(spark, store)
+        before = versions.read(spark, store, CHECKS, version)
+        complete = {r.run_id for r in before.filter(F.col("kind") == RUN).select("run_id").collect()}
+        todo = [t for t in ticks if run_id_at(t) not in complete][:CHECKS_AT_ONCE]
+        if not todo:
+            return
+        if counts is None:
+            counts = alarms.subject_counts(_seen_since(candidates(), ticks)).checkpoint(eager=True)
+        checks = F.array(*[F.struct(F.lit(run_id_at(t)).alias("run_id"), to_ntz(t).alias("checked_at")) for t in todo])
+        earlier = before.filter((F.col("kind") == KEY) & (F.col("checked_at") <= to_ntz(todo[-1])))
+        state = initial_state.select("alert_key", to_ntz(todo[0]).alias("checked_at")).unionByName(
+            earlier.select("alert_key", "checked_at")
+        )
+        groups = alarms.groups_by_check(alarms.keys_by_check(counts, checks, state=state))
+        # One row per check and alarming department.
+        outbox = alarms.alarm_outbox(groups, routes, "run_id", "checked_at").checkpoint(eager=True)
+        keys = alarms.keys_by_check(counts, checks).join(F.broadcast(outbox), ["run_id", "checked_at", "dept"], "left_semi")
+        keys = keys.select("run_id", "checked_at", "subject", "alert_key").distinct()
+        runs = spark.range(1).select(F.inline(checks))
+        alarm, key, run = (_as_checks(df, None, None, kind) for df, kind in ((outbox, ALARM), (keys, KEY), (runs, RUN)))
+        versions.commit(spark, store, version, alarm.unionByName(key).unionByName(run), "kind")
+
+
+def _seen_since(candidates: DataFrame, ticks: list[_dt.datetime]) -> DataFrame:
+    """Add ``since``, the first of ``ticks`` that sees a complaint; those that none sees are left out."""
+    if "received_at" not in candidates.columns:
+        return candidates.withColumn("since", to_ntz(ticks[0]))
+    later = F.filter(F.array(*[to_ntz(t) for t in ticks]), lambda t: t >= F.col("received_at"))
+    return candidates.withColumn("since", F.array_min(later)).filter(F.col("since").isNotNull())
+
+
 def alarm_check(
     spark: SparkSession, data_dir: str, as_of=PERIOD_END, run_id: str | None = None,
     store: str | None = None, key_mode: str = "content",
@@ -230,10 +279,10 @@ def daily_ticks(first: _dt.date = REPLAY_FIRST_DAY, last: _dt.date = REPLAY_LAST
         day += _dt.timedelta(days=1)
 
 
-def still_open(decided: DataFrame) -> DataFrame:
-    """Complaints that become overdue once old enough: no action, not
+def is_open() -> Column:
+    """Whether a complaint becomes overdue once old enough: no action, not
     closed or accepted, with a date and a department."""
-    return decided.filter(
+    return (
         F.col("corrective_action").isNull()
         & ~resolved("decision")
         & F.col("dept").isNotNull()
@@ -241,12 +290,25 @@ def still_open(decided: DataFrame) -> DataFrame:
     )
 
 
+def still_open(decided: DataFrame) -> DataFrame:
+    """Complaints that become overdue once old enough."""
+    return decided.filter(is_open())
+
+
 def open_candidates(canonical: DataFrame) -> DataFrame:
-    """The complaints that can become overdue, with their names filled."""
-    open_rows = still_open(canonical.withColumn("decision", normalize_decision("decision_raw")))
-    return fill_names_from(open_rows, canonical).select(
-        "source_id", "sr_no", "customer", "issue", "dept", "registered_at"
-    )
+    """The complaints that can become overdue, with their names filled; equal
+    ones are one row with their number in ``complaints``.
+
+    Whether names are filled depends on all complaints of a source.  One name of
+    its other complaints is kept for that, so the sources are read once only.
+    """
+    facts = ["customer", "issue", "dept", "registered_at"]
+    decided = canonical.withColumn("decision", normalize_decision("decision_raw"))
+    counted = decided.groupBy("source_id", F.when(is_open(), F.struct(*facts)).alias("open")).agg(
+        F.count(F.lit(1)).alias("complaints"), F.max("customer").alias("customer")
+    ).checkpoint(eager=True)
+    rows = fill_names_from(counted.filter(F.col("open").isNotNull()), counted)
+    return rows.select("source_id", "customer", *[f"open.{c}" for c in facts[1:]], "complaints")
 
 
 def keyed_at(candidates: DataFrame, as_of, overdue_after: int = OVERDUE_AFTER_DAYS) -> DataFrame:
@@ -261,23 +323,12 @@ def run_id_at(tick) -> str:
 
 
 def _run_checks(spark: SparkSession, data_dir: str, ticks, store: str) -> None:
-    """Run the checks at ``ticks`` that ``store`` lacks, in order, each knowing
-    the keys of earlier ones.
-
-    The complaints that can become overdue are found once and checkpointed;
-    each check then only ages them.
-    """
+    """Run the checks at ``ticks`` that ``store`` lacks over the complaints of every source."""
     checkpoint_dir(spark)
     routes = read_table(spark, data_dir, "dept_routes")
-    complete = completed_runs(spark, store)
-    todo = [t for t in ticks if run_id_at(t) not in complete]
-    if todo:
-        cand = open_candidates(read_canonical(spark, data_dir)).checkpoint(eager=True)
-    for tick in todo:
-        run_check(
-            spark, keyed_at(cand, tick), _state(spark, data_dir), routes, store, run_id_at(tick), tick,
-            materialize=False, repeat=False,
-        )
+    run_checks(
+        spark, lambda: open_candidates(read_canonical(spark, data_dir)), _state(spark, data_dir), routes, store, ticks
+    )
 
 
 def alarms_at(spark: SparkSession, store: str, ticks) -> DataFrame:
