@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loomwatch.functions import parse_register_date
 from loomwatch.functions.dates import as_datetime
 from loomwatch.operators.enrich import fill_value, normalize_decision
-from loomwatch.plans.alarms import alarms_at, completed_runs, keyed_at, run_check, run_id_at, still_open
+from loomwatch.plans.alarms import alarms_at, is_open, run_checks
 from loomwatch.settings import COMMON, OVERDUE_AFTER_DAYS
 from loomwatch.sources.tables import read_optional
 
@@ -66,7 +66,7 @@ def _keep(batch: DataFrame, store: str, epoch_id: int) -> None:
         parse_register_date("register_date").alias("registered_at"), "received_at",
         normalize_decision("qa_decision").alias("decision"), "corrective_action",
     )
-    waiting = still_open(rows).withColumn("due_on", F.date_add("registered_at", OVERDUE_AFTER_DAYS))
+    waiting = rows.filter(is_open()).withColumn("due_on", F.date_add("registered_at", OVERDUE_AFTER_DAYS))
     waiting.select(*OPEN.names).sortWithinPartitions("due_on").write.mode("overwrite").parquet(f"{store}/open/batch={epoch_id}")
     named = F.when(F.col("customer").isNotNull(), F.col("received_at"))
     batch.agg(F.max("received_at").alias("latest"), F.min(named).alias("first_named")).write.mode(
@@ -75,14 +75,10 @@ def _keep(batch: DataFrame, store: str, epoch_id: int) -> None:
 
 
 def open_complaints(spark: SparkSession, store: str, tick: _dt.datetime) -> DataFrame:
-    """The complaints received up to ``tick`` that can be overdue by then, names filled."""
-    rows = read_optional(spark, f"{store}/open", OPEN).filter(
+    """The complaints received up to ``tick`` that can be overdue by then."""
+    return read_optional(spark, f"{store}/open", OPEN).filter(
         (F.col("received_at") <= F.lit(tick)) & (F.col("due_on") <= F.lit(tick.date()))
     )
-    named = read_optional(spark, f"{store}/arrivals", ARRIVALS).filter(F.col("first_named") <= F.lit(tick))
-    if named.isEmpty():  # no complaint carries a name yet
-        rows = rows.withColumn("customer", fill_value(F.col("source_id")))
-    return rows
 
 
 def run_due_checks(
@@ -90,15 +86,18 @@ def run_due_checks(
     initial_state: DataFrame, routes: DataFrame,
 ) -> None:
     """Run, in order, every check at or before ``now`` not yet complete."""
-    if now is None:
+    due = [] if now is None else sorted(t for t in map(as_datetime, ticks) if t <= now)
+    if not due:
         return
-    complete = completed_runs(spark, f"{store}/alarms")
-    for tick in sorted(as_datetime(t) for t in ticks):
-        if tick <= now and run_id_at(tick) not in complete:
-            candidates = keyed_at(open_complaints(spark, store, tick), tick)
-            run_check(
-                spark, candidates, initial_state, routes, f"{store}/alarms", run_id_at(tick), tick, repeat=False
-            )
+    first_named = read_optional(spark, f"{store}/arrivals", ARRIVALS).agg(F.min("first_named")).first()[0]
+    # Until a complaint carries a name, all names are filled.
+    unnamed = [t for t in due if first_named is None or t < first_named]
+    for part in (unnamed, due[len(unnamed) :]):
+        if part:
+            rows = open_complaints(spark, store, part[-1]).withColumn("complaints", F.lit(1))
+            if part is unnamed:
+                rows = rows.withColumn("customer", fill_value(F.col("source_id")))
+            run_checks(spark, lambda: rows, initial_state, routes, f"{store}/alarms", part)
 
 
 def start_monitor(
