@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomwatch.functions.text import drop_trailing_cr
-from loomwatch.functions import csv_fields
+from loomwatch.functions.text import csv_field, drop_trailing_cr
 from loomwatch.operators import intake
 from loomwatch.plans.complaints import complaints
 from loomwatch.session import checkpoint_dir, work_dir
@@ -47,12 +46,10 @@ def account_serials(lines: DataFrame, registry: DataFrame) -> DataFrame:
     first field of files without a usable header.
     """
     layouts = feed_layouts(lines, registry).select("file_path", "source_id", "sr_no_idx")
-    data = lines.filter(F.col("line_no") > 0).select(
-        "file_path", csv_fields(drop_trailing_cr("line")).alias("fields")
-    )
+    data = lines.filter(F.col("line_no") > 0).select("file_path", drop_trailing_cr("line").alias("text"))
     j = data.join(layouts, "file_path")
     pos = F.coalesce(F.col("sr_no_idx"), F.lit(1))
-    return j.select("source_id", F.try_element_at("fields", pos).alias("serial"))
+    return j.select("source_id", csv_field("text", pos).alias("serial"))
 
 
 def existing_serials(register: DataFrame, serials: DataFrame) -> DataFrame:

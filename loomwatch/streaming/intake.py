@@ -17,20 +17,28 @@ from loomwatch.session import checkpoint_dir
 from loomwatch.sources import registrations
 
 
+def intake_targets(
+    register: DataFrame, account_serials: DataFrame, accounts_with_files: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The largest serial in use per source, and the accounts that can receive complaints.
+
+    Both are computed here, once, from the common ``register``, the existing
+    ``account_serials`` and the valid ``accounts_with_files``.  They have one row
+    per source each and serve every start of the stream on the same deliveries.
+    """
+    checkpoint_dir(register.sparkSession)
+    serials = existing_serials(register, account_serials).checkpoint(eager=True)
+    return serials, accounts_with_files.checkpoint(eager=True)
+
+
 def start_intake(
-    forms_stream: DataFrame, store: str, checkpoint: str, register: DataFrame,
-    account_serials: DataFrame, accounts_with_files: DataFrame, trigger: dict | None = None,
+    forms_stream: DataFrame, store: str, checkpoint: str, serials: DataFrame, accounts: DataFrame,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Register ``forms_stream`` continuously into ``store``.
 
-    ``register`` gives the largest common serial in use, ``account_serials``
-    the existing account serials and ``accounts_with_files`` the valid
-    account targets.  All three are evaluated once, at the start.
+    ``serials`` and ``accounts`` come from :func:`intake_targets`.
     """
-    checkpoint_dir(forms_stream.sparkSession)
-    # One row per source each.
-    serials = existing_serials(register, account_serials).checkpoint(eager=True)
-    accounts = accounts_with_files.checkpoint(eager=True)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         registrations.register_forms(batch, store, serials, accounts)
