@@ -1,12 +1,11 @@
 """Live headline counts of the common register while its rows arrive.
 
 Whether a complaint is a repeat depends on every other complaint of the
-same customer and issue, so the stream keeps one running row per
-(customer, issue) pair: its complaints and how many of them are rejected or
-overdue.  Headline counts follow from that small table at any moment, and
-the final numbers do not depend on arrival order or batch sizes.  Spark's
-state store and checkpoint keep the pair counts across restarts, so no row
-is counted twice.
+same customer and issue, so each micro-batch adds one row per (customer,
+issue) pair that it meets: its complaints and how many of them are rejected or
+overdue.  Headline counts follow from the sums of these rows at any moment, and
+the final numbers do not depend on arrival order or batch sizes.  A replayed
+micro-batch rewrites its own folder, so no row is counted twice.
 """
 
 from __future__ import annotations
@@ -36,7 +35,7 @@ PAIRS = T.StructType(
 
 def pair_counts(register_rows: DataFrame, as_of, overdue_after: int = OVERDUE_AFTER_DAYS) -> DataFrame:
     """Per (customer, issue) pair of raw register rows: complaints, rejected,
-    overdue, and rejected-or-overdue.  Works on a batch or a stream."""
+    overdue, and rejected-or-overdue."""
     canon = register_canonical(register_rows).withColumn("decision", normalize_decision("decision_raw"))
     days = F.coalesce(days_between("registered_at", to_ntz(as_of)), F.lit(0).cast("bigint"))
     overdue = F.col("corrective_action").isNull() & ~resolved("decision") & (days >= overdue_after)
@@ -53,27 +52,22 @@ def start_overview(
     register_stream: DataFrame, store: str, checkpoint: str, as_of,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Keep the pair table of ``register_stream`` current under ``store``.
+    """Keep the pair counts of ``register_stream`` current under ``store``.
 
-    Each micro-batch replaces the stored pair table with the full running
-    state, so a replayed batch rewrites the same table.
+    A micro-batch writes the counts of its own rows only, so its work follows
+    what arrived and not all that was ever received.
     """
-    target = f"{store}/pairs"
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        pair_counts(batch, as_of).write.mode("overwrite").parquet(f"{store}/pairs/batch={epoch_id}")
 
-    w = (
-        pair_counts(register_stream, as_of)
-        .writeStream.outputMode("complete")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-    )
+    w = register_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return w.trigger(**(trigger or {"processingTime": "1 minute"})).start()
 
 
 def overview_kpis(pairs: DataFrame) -> DataFrame:
-    """Headline counts of the register from its pair table.
+    """Headline counts of the register from its pair counts, in any number of
+    rows per pair.
 
     A pair with both parts known and more than one complaint is a repeat,
     so all its complaints are repeats and critical; the complaints of other
@@ -100,6 +94,6 @@ def overview_kpis(pairs: DataFrame) -> DataFrame:
 
 
 def stored_overview(spark: SparkSession, store: str) -> DataFrame:
-    """Headline counts from the pair table kept under ``store``."""
+    """Headline counts from the pair counts kept under ``store``."""
     return overview_kpis(read_optional(spark, f"{store}/pairs", PAIRS))
 
